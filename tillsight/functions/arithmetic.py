@@ -1,0 +1,42 @@
+"""SQL text for wide arithmetic.
+
+A fitted model turns into hundreds of multiplications. Written as SQL they reach the JVM in one call
+instead of one call per operator, and compile to the same code.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+
+
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def double(value: float) -> str:
+    """A literal that parses back to exactly ``value``."""
+    value = float(value)
+    return f"({value!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def finite(name: str) -> str:
+    """The column as a double, with NaN and the infinities turned into null."""
+    value = f"double({quoted(name)})"
+    return f"if(abs({value}) < double('inf'), {value}, null)"
+
+
+def double_array(names: Iterable[str]) -> str:
+    """The columns as one array of doubles."""
+    return "array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")"
+
+
+def weighted_sum(names: Iterable[str], weights: Iterable[float]) -> str:
+    """The dot product of the columns with fixed weights."""
+    return " + ".join(f"{quoted(name)} * {double(weight)}" for name, weight in zip(names, weights, strict=True))
+
+
+def squared_distance(left: Iterable[str], right: Iterable[str]) -> str:
+    """The squared Euclidean distance between two points, each given as one SQL term per coordinate."""
+    return " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in zip(left, right, strict=True))
