@@ -94,7 +94,7 @@ def _gap_changes(moments: DataFrame, past: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("first_moment"), F.max("invoice_date").alias("last_moment")
     )
     same_day = Window.partitionBy("customer_id", "day").orderBy("slice")
-    spans = days.union(past.select(*days.columns)).repartition("customer_id")
+    spans = days.union(past.where("day IS NOT NULL").select(*days.columns)).repartition("customer_id")
     spans = spans.select(
         "customer_id",
         F.col("slice").alias("since"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import double, quoted, squared_distance
 from tillsight.functions.batches import sum_over_batches, to_matrix
+from tillsight.functions.columns import with_costly_columns
 from tillsight.operators.sampling import uniform_draw
 from tillsight.runtime import small_table
 from tillsight.schema import SEED, coordinates, require_columns
@@ -82,7 +83,7 @@ class Centroids:
             scratch = {"_least": self._nearest_udf()(*(F.col(name).cast("double") for name in self.columns))}
             nearest, squared, measured = "_least.id", "_least.squared", points.withColumns(scratch)
         added = {label: F.expr(nearest)} | ({distance: F.sqrt(squared)} if distance else {})
-        return measured.withColumns(added).drop(*scratch, "_least")
+        return with_costly_columns(measured, added).drop(*scratch, "_least")
 
     def _nearest_udf(self):
         def nearest(*columns: pa.Array) -> pa.Array:

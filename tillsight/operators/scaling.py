@@ -79,10 +79,12 @@ class Scaler:
     def transform(self, records: DataFrame, prefix: str = "") -> DataFrame:
         """Fill and standardise the features, in place or as new columns with a ``prefix``."""
         require_columns(records.columns, self.features, "the feature table")
+        # Filling last makes the columns non-nullable, which halves the code generated for all that follows.
+        gaps = (self.fill - self.mean) / self.scale
         return records.withColumns(
             {
-                prefix + name: F.expr(f"(coalesce({finite(name)}, {double(fill)}) - {double(mean)}) / {double(scale)}")
-                for name, fill, mean, scale in zip(self.features, self.fill, self.mean, self.scale, strict=True)
+                prefix + name: F.expr(f"coalesce(({finite(name)} - {double(mean)}) / {double(scale)}, {double(gap)})")
+                for name, gap, mean, scale in zip(self.features, gaps, self.mean, self.scale, strict=True)
             }
         )
 

@@ -28,10 +28,12 @@ fields AS (
     FROM matched),
 exports AS (
     SELECT line_id, file_name, line_text, f[1] AS invoice_no, f[2] AS stock_code, f[3] AS description,
-           if(f[4] ~ '[+-]?\d+', try_cast(f[4] AS BIGINT), NULL) AS quantity,
+           if(regexp_full_match(f[4], '[+-]?\d+'), try_cast(f[4] AS BIGINT), NULL) AS quantity,
            if(length(f[5]) = 19, try_strptime(f[5], '%Y-%m-%d %H:%M:%S'), NULL) AS invoice_date,
-           if(f[6] ~ '[-+.\deE]+' AND isfinite(try_cast(f[6] AS DOUBLE)), try_cast(f[6] AS DOUBLE), NULL) AS unit_price,
-           if(f[7] ~ '[+-]?\d+(\.0)?', try_cast(f[7] AS BIGINT), NULL) AS customer_id, f[8] AS country,
+           if(regexp_full_match(f[6], '[-+.\deE]+') AND isfinite(try_cast(f[6] AS DOUBLE)), f[6]::DOUBLE, NULL)
+               AS unit_price,
+           if(regexp_full_match(f[7], '[+-]?\d+(\.0)?'), try_cast(f[7] AS BIGINT), NULL) AS customer_id,
+           f[8] AS country,
            CASE WHEN NOT well_formed THEN 'bad_fields'
                 WHEN f[4] IS NOT NULL AND quantity IS NULL THEN 'bad_quantity'
                 WHEN f[5] IS NOT NULL AND invoice_date IS NULL THEN 'bad_invoice_date'

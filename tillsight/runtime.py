@@ -43,7 +43,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    # Fresh column identities keep the optimiser from confusing the result with the table it came from.
+    return table.toDF(*table.columns).checkpoint()
 
 
 def checkpoint_measured(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

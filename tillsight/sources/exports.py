@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillsight.functions.columns import with_costly_columns
 from tillsight.schema import INVOICE_FIELDS
 
 # The export format: its header, and the tokens that stand for a missing value.
@@ -49,8 +50,8 @@ def parse_export_lines(text: DataFrame) -> DataFrame:
     reason = F.when(~F.array_size("_fields").eqNullSafe(len(names)), "bad_fields")
     for name in VALUE_PATTERNS:
         reason = reason.when(F.isnotnull(f"_{name}") & F.isnull(name), f"bad_{name}")
-    # Filters are not pushed through a generator. Without it, each one would repeat the whole parse.
-    return typed.select(*text.columns, F.inline(F.array(F.struct(*names, reason.alias("reason")))))
+    parsed = with_costly_columns(typed, {name: F.col(name) for name in names} | {"reason": reason})
+    return parsed.select(*text.columns, *names, "reason")
 
 
 def readable_lines(parsed: DataFrame, *keys: str) -> DataFrame:

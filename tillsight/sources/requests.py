@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillsight.functions.columns import with_costly_columns
 from tillsight.schema import FEATURES
 
 VALID = "ok"
@@ -30,17 +32,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         _first_feature("{} IS NULL") + " AS _absent",
         _first_feature("left(schema_of_variant({}), 7) NOT IN ('VOID', 'BIGINT', 'DECIMAL', 'DOUBLE')") + " AS _wrong",
     )
-    judged = faults.selectExpr(
-        "*",
-        f"""CASE WHEN _is_object IS NOT TRUE THEN 'malformed'
-                 WHEN _absent IS NOT NULL THEN 'missing_feature'
-                 WHEN _wrong IS NOT NULL THEN 'not_numeric'
-                 ELSE '{VALID}' END AS status""",
-        "if(_is_object, coalesce(_absent, _wrong), null) AS bad_feature",
-    )
-    numbers = ", ".join(f"if(status = '{VALID}', try_cast({name} AS double), null) AS {name}" for name in FEATURES)
-    # Filters are not pushed through a generator. Without it, each one would repeat the whole parse.
-    return judged.selectExpr(*requests.columns, f"inline(array(struct(status, bad_feature, {numbers})))")
+    status = f"""CASE WHEN _is_object IS NOT TRUE THEN 'malformed'
+                      WHEN _absent IS NOT NULL THEN 'missing_feature'
+                      WHEN _wrong IS NOT NULL THEN 'not_numeric'
+                      ELSE '{VALID}' END"""
+    added = {"status": "_status", "bad_feature": "if(_is_object, coalesce(_absent, _wrong), null)"}
+    added |= {name: f"if(_status = '{VALID}', try_cast({name} AS double), null)" for name in FEATURES}
+    judged = faults.withColumn("_status", F.expr(status))
+    parsed = with_costly_columns(judged, {name: F.expr(value) for name, value in added.items()})
+    return parsed.selectExpr(*requests.columns, *added)
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:
