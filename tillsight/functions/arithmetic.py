@@ -18,7 +18,7 @@ def quoted(name: str) -> str:
 def double(value: float) -> str:
     """A literal that parses back to exactly ``value``."""
     value = float(value)
-    return f"({value!r}D)" if math.isfinite(value) else f"double('{value}')"
+    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def finite(name: str) -> str:

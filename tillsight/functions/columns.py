@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from tillsight.functions.arithmetic import quoted
 
 
-def with_costly_columns(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Append ``columns`` so that each is computed once, whatever filters or joins follow.
+def with_costly_columns(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Append long SQL expressions, such as a parser or a model, so that they run once and at full speed.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it. For a
-    parser or a model that repeats the work several times over and can stall the optimiser. Filters
-    do not pass a generator, so the columns are handed through one that yields a single row.
+    Two things go wrong if they are simply selected. Spark pushes a later filter below them by
+    copying them into it, which repeats the work and can stall the optimiser; so they pass through
+    a one-row generator, which filters do not cross. And fused with their neighbours they can
+    outgrow the 8,000 bytes up to which the JVM compiles a method, and run ten times slower; so the
+    row count comes from a lambda, which makes Spark compile this step alone, in small methods.
     """
     kept = [quoted(name) for name in table.columns if name not in columns]
-    return table.withColumns(dict(columns)).selectExpr(*kept, f"inline(array(struct({', '.join(map(quoted, columns))})))")
+    fields = ", ".join(f"{value} AS {quoted(name)}" for name, value in columns.items())
+    computed = table.selectExpr(*kept, f"struct({fields}) AS _row", "size(filter(array(0), item -> true)) AS _once")
+    return computed.selectExpr("* EXCEPT (_row, _once)", "inline(array_repeat(_row, _once))")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import double, quoted, squared_distance
@@ -70,27 +70,25 @@ class Centroids:
     def assign(self, points: DataFrame, label: str = "cluster_id", distance: str | None = None) -> DataFrame:
         """Add the id of the nearest centroid, ties going to the lowest, and on request the distance to it."""
         require_columns(points.columns, self.columns, "the points")
-        if 0 < self.positions.size <= MAX_INLINE_TERMS:
-            scratch = {
-                f"_squared_{at}": F.expr(squared_distance(map(quoted, self.columns), map(double, position)))
-                for at, position in enumerate(self.positions)
-            }
-            least = f"least({', '.join(scratch)}, null)"
-            choices = " ".join(f"WHEN {name} THEN {cluster_id}L" for name, cluster_id in zip(scratch, self.ids))
-            nearest, squared = f"CASE _least {choices} END", "_least"
-            measured = points.withColumns(scratch).withColumn("_least", F.expr(least))
+        if len(self.ids) > 1 and self.positions.size <= MAX_INLINE_TERMS:
+            options = ", ".join(
+                f"({squared_distance(map(quoted, self.columns), map(double, position))} AS squared, {number}L AS id)"
+                for number, position in zip(self.ids, self.positions, strict=True)
+            )
+            measured = with_costly_columns(points, {"_nearest": f"least({options})"})
         else:
-            scratch = {"_least": self._nearest_udf()(*(F.col(name).cast("double") for name in self.columns))}
-            nearest, squared, measured = "_least.id", "_least.squared", points.withColumns(scratch)
-        added = {label: F.expr(nearest)} | ({distance: F.sqrt(squared)} if distance else {})
-        return with_costly_columns(measured, added).drop(*scratch, "_least")
+            measured = points.withColumn("_nearest", self._nearest_by_matrix_product())
+        added = {label: F.expr("_nearest.id")} | ({distance: F.expr("sqrt(_nearest.squared)")} if distance else {})
+        return measured.withColumns(added).drop("_nearest")
 
-    def _nearest_udf(self):
+    def _nearest_by_matrix_product(self) -> Column:
         def nearest(*columns: pa.Array) -> pa.Array:
             rows, squared = nearest_position(to_matrix(columns), self.positions)
-            return pa.StructArray.from_arrays([self.ids[rows], squared], ["id", "squared"])
+            return pa.StructArray.from_arrays([squared, self.ids[rows]], ["squared", "id"])
 
-        return F.arrow_udf(nearest, "id long, squared double")
+        # Declared non-deterministic only so that a filter or join on the result does not make Spark compute it twice.
+        function = F.arrow_udf(nearest, "squared double, id long").asNondeterministic()
+        return function(*(F.col(name).cast("double") for name in self.columns))
 
 
 def assign_together(points: DataFrame, models: Sequence[Centroids]) -> DataFrame:

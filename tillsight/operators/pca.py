@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsight.functions.arithmetic import weighted_sum
 from tillsight.functions.columns import with_costly_columns
@@ -37,12 +36,12 @@ class Projection:
         """Add ``pc1`` to ``pcN`` from the standardised features, whose names start with ``prefix``."""
         names = [prefix + name for name in self.features]
         axes = zip(self.components, self.weights.T, strict=True)
-        return with_costly_columns(scaled, {component: F.expr(weighted_sum(names, axis)) for component, axis in axes})
+        return with_costly_columns(scaled, {component: weighted_sum(names, axis) for component, axis in axes})
 
     def inverse(self, points: DataFrame) -> DataFrame:
         """Add the standardised features that the coordinates stand for; dropped axes count as 0."""
         rows = zip(self.features, self.weights, strict=True)
-        return with_costly_columns(points, {name: F.expr(weighted_sum(self.components, row)) for name, row in rows})
+        return with_costly_columns(points, {name: weighted_sum(self.components, row) for name, row in rows})
 
 
 @dataclass(frozen=True)

@@ -6,10 +6,11 @@ are read as text and checked by expressions. Each line is either typed or given
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillsight.functions.arithmetic import finite
 from tillsight.functions.columns import with_costly_columns
 from tillsight.schema import INVOICE_FIELDS
 
@@ -20,7 +21,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None",
 # What each typed field must look like, in the order of checking; the group is the part to convert.
 VALUE_PATTERNS = {
     "quantity": r"([+-]?\d+)",
-    "invoice_date": r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)",
+    "invoice_date": r"(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)",
     "unit_price": r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)",
     "customer_id": r"([+-]?\d+)(?:\.0)?",
 }
@@ -28,6 +29,13 @@ VALUE_PATTERNS = {
 # Possessive quantifiers keep the match linear, and off the call stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# The unquoted fields, or null if a quote is stray or unclosed. Most lines need no regular expression.
+_SPLIT_FIELDS = f"""
+    CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
+         WHEN line_text RLIKE r'{_RECORD}' THEN transform(
+             regexp_extract_all(line_text || ',', r'({_FIELD}),'),
+             field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
+    END"""
 
 
 def read_export_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -42,16 +50,13 @@ def parse_export_lines(text: DataFrame) -> DataFrame:
     Headers and empty lines are dropped.
     """
     names = INVOICE_FIELDS.names
-    records = text.where(~F.col("line_text").isin("", HEADER))
-    split = records.withColumn("_fields", _split_fields(F.col("line_text")))
-    raw = split.withColumns({f"_{name}": _null_if_missing(F.get("_fields", i)) for i, name in enumerate(names)})
-    typed = raw.withColumns({name: _convert(name, F.col(f"_{name}")) for name in names})
-
-    reason = F.when(~F.array_size("_fields").eqNullSafe(len(names)), "bad_fields")
-    for name in VALUE_PATTERNS:
-        reason = reason.when(F.isnotnull(f"_{name}") & F.isnull(name), f"bad_{name}")
-    parsed = with_costly_columns(typed, {name: F.col(name) for name in names} | {"reason": reason})
-    return parsed.select(*text.columns, *names, "reason")
+    split = text.where(~F.col("line_text").isin("", HEADER)).selectExpr("*", f"{_SPLIT_FIELDS} AS _fields")
+    present = "if(get(_fields, {0}) IN {1}, null, get(_fields, {0})) AS _{2}".format
+    raw = split.selectExpr("*", *(present(position, MISSING_TOKENS, name) for position, name in enumerate(names)))
+    typed = with_costly_columns(raw, {name: _convert(name) for name in names})
+    faults = " ".join(f"WHEN _{name} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'" for name in VALUE_PATTERNS)
+    reason = f"CASE WHEN NOT array_size(_fields) <=> {len(names)} THEN 'bad_fields' {faults} END AS reason"
+    return typed.withColumn("unit_price", F.expr(finite("unit_price"))).select(*text.columns, *names, F.expr(reason))
 
 
 def readable_lines(parsed: DataFrame, *keys: str) -> DataFrame:
@@ -64,23 +69,9 @@ def unreadable_lines(parsed: DataFrame, *keys: str) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(*keys, "file_name", "line_text", "reason")
 
 
-def _split_fields(line: Column) -> Column:
-    """The unquoted fields, or null if a quote is stray or unclosed. Most lines need no regular expression."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(fields, _unquote))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _null_if_missing(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_TOKENS), field)
-
-
-def _convert(name: str, field: Column) -> Column:
+def _convert(name: str) -> str:
+    """SQL for the typed value of a field's text; null if it does not fit."""
     if name not in VALUE_PATTERNS:
-        return field
-    value = F.regexp_extract(field, rf"\A{VALUE_PATTERNS[name]}\z", 1).try_cast(INVOICE_FIELDS[name].dataType)
-    return F.when(F.abs(value) < float("inf"), value) if name == "unit_price" else value
+        return f"_{name}"
+    kind = INVOICE_FIELDS[name].dataType.simpleString()
+    return rf"try_cast(regexp_extract(_{name}, r'\A{VALUE_PATTERNS[name]}\z') AS {kind})"

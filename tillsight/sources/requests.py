@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillsight.functions.arithmetic import quoted
 from tillsight.functions.columns import with_costly_columns
 from tillsight.schema import FEATURES
 
@@ -22,25 +22,26 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     # The parser ignores whatever follows the first value. A marker placed behind the payload is
     # found in second place only if nothing else stands between the two.
     marked = requests.selectExpr("*", "try_parse_json('[' || payload || ',' || xxhash64(payload) || ']') AS _json")
-    values = marked.selectExpr(
-        *requests.columns,
-        r"payload RLIKE '^\\s*\\{' AND try_variant_get(_json, '$[1]', 'bigint') <=> xxhash64(payload) AS _is_object",
-        *(f"try_variant_get(_json, '$[0].{name}') AS {name}" for name in FEATURES),
+    layout = "struct<" + ", ".join(f"{name}: variant" for name in FEATURES) + ">"
+    values = marked.selectExpr("*", f"try_variant_get(_json, '$[0]', '{layout}') AS _values")
+    wrong = _first_feature("left(schema_of_variant(_values.{}), 7) NOT IN ('VOID', 'BIGINT', 'DECIMAL', 'DOUBLE')")
+    findings = {
+        "_is_object": "_values IS NOT NULL AND try_variant_get(_json, '$[1]', 'bigint') <=> xxhash64(payload)",
+        "_absent": _first_feature("_values.{} IS NULL"),
+        # Types need no look where no value at all starts as text, a boolean, an array or an object does.
+        "_wrong": rf"""if(payload RLIKE r':\s*["tf\[{{]', {wrong}, null)""",
+    }
+    numbers = {name: f"try_cast(_values.{name} AS double)" for name in FEATURES}
+    checked = with_costly_columns(values, findings | numbers)
+    return checked.selectExpr(
+        *map(quoted, requests.columns),
+        f"""CASE WHEN NOT _is_object THEN 'malformed'
+                 WHEN _absent IS NOT NULL THEN 'missing_feature'
+                 WHEN _wrong IS NOT NULL THEN 'not_numeric'
+                 ELSE '{VALID}' END AS status""",
+        "if(_is_object, coalesce(_absent, _wrong), null) AS bad_feature",
+        *(f"if(_is_object AND coalesce(_absent, _wrong) IS NULL, {name}, null) AS {name}" for name in FEATURES),
     )
-    faults = values.selectExpr(
-        "*",
-        _first_feature("{} IS NULL") + " AS _absent",
-        _first_feature("left(schema_of_variant({}), 7) NOT IN ('VOID', 'BIGINT', 'DECIMAL', 'DOUBLE')") + " AS _wrong",
-    )
-    status = f"""CASE WHEN _is_object IS NOT TRUE THEN 'malformed'
-                      WHEN _absent IS NOT NULL THEN 'missing_feature'
-                      WHEN _wrong IS NOT NULL THEN 'not_numeric'
-                      ELSE '{VALID}' END"""
-    added = {"status": "_status", "bad_feature": "if(_is_object, coalesce(_absent, _wrong), null)"}
-    added |= {name: f"if(_status = '{VALID}', try_cast({name} AS double), null)" for name in FEATURES}
-    judged = faults.withColumn("_status", F.expr(status))
-    parsed = with_costly_columns(judged, {name: F.expr(value) for name, value in added.items()})
-    return parsed.selectExpr(*requests.columns, *added)
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:
