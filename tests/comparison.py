@@ -22,7 +22,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order; doubles may differ by the relative or absolute tolerance."""
     actual, expected = (_sorted(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         left, right = actual[name].combine_chunks(), expected[name].combine_chunks()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -39,7 +41,7 @@ def test_cells_with_several_leaves(spark):
 
 @pytest.mark.parametrize(("vectors", "radius"), [(clumps(900), 0.5), (lattice(), 1.0)], ids=["clumps", "lattice"])
 def test_many_cells_with_scouts(spark, set_limits, monkeypatch, vectors, radius):
-    monkeypatch.setattr(cells, "FEW_CELLS", 2)
+    monkeypatch.setattr(cells, "FEW_POINTS", 0)
     set_limits(cell_points=90, broadcast_bytes=0, group_rows=50)
     assert_exact_clusters(spark, vectors, radius, 6)
 
@@ -61,11 +63,13 @@ def test_noise_summary_counts_copies(spark):
 
 
 def test_components_of_a_graph_too_large_for_one_task(spark, set_limits):
-    set_limits(cell_points=60, broadcast_bytes=0, group_rows=20)
+    set_limits(broadcast_bytes=0, group_rows=50)
     names = np.random.default_rng(0).permutation(400).tolist()
     chain, star, pairs, alone = names[:200], names[200:320], names[320:380], names[380:]
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(pairs[::2], pairs[1::2]), *zip(alone, alone)]
+    edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *((node, node) for node in alone)]
+    edges += zip(pairs[::2], pairs[1::2], strict=True)
     near = np.zeros((400, 400), dtype=bool)
     near[tuple(np.array(edges).T)] = True
     expected = brute_force.flood(near | near.T, np.ones(400, dtype=bool))
-    assert sorted(connected_components(small_table(spark, edges, "a long, b long")).collect()) == list(enumerate(expected))
+    components = connected_components(small_table(spark, edges, "a long, b long"))
+    assert sorted(components.collect()) == list(enumerate(expected))

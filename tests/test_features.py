@@ -73,6 +73,7 @@ def test_the_processed_table_has_its_declared_schema(spark):
 
 def test_hand_checked_sales_reports(lines):
     assert sales.monthly_revenue(lines).collect() == [(1, 150.0)]
+    assert sales.monthly_revenue(lines, by_year=True).collect() == [(2024, 1, 130.0), (2025, 1, 20.0)]
     assert sales.top_products(lines).collect() == [("mug", 14, 1), ("lamp", 2, 2), ("rug", 1, 3)]
     assert sales.top_countries_by_revenue(lines, k=2).collect() == [("UK", 80.0, 1), ("FR", 40.0, 2)]
 

@@ -62,7 +62,8 @@ def test_the_jobs_in_turn_lead_from_exports_to_a_scoring_model(spark, tmp_path):
         predictions.selectExpr("txn_id", "assigned_cluster AS cluster_id", "anomaly_score"),
         clustered.select("txn_id", "cluster_id", "anomaly_score"),
     )
-    assert {row.profile_meaning for row in predictions.collect()} == set(report(out, "cluster_profiles").cluster_profile)
+    names = set(report(out, "cluster_profiles").cluster_profile)
+    assert {row.profile_meaning for row in predictions.collect()} == names
     assert report(out, "cleaning_funnel").lines_out.iloc[-1] == len(set(column(clustered, "txn_id", "pc1")))
     assert report(out, "forest_score_histogram").height.sum() == clustered.count()
     assert spark.read.parquet(str(tables / "quarantine")).drop("file_name").collect() == [("A1,cut off", "bad_fields")]

@@ -69,7 +69,8 @@ def test_hand_checked_outlier_factors(spark):
 def test_outlier_factors_beside_a_pile_of_copies(spark, set_limits):
     set_limits(cell_points=60)
     vectors = clumps(900, seed=2)
-    result, expected = local_outlier_factors(points_table(spark, vectors), "point_id"), brute_force.outlier_factors(vectors)
+    result = local_outlier_factors(points_table(spark, vectors), "point_id")
+    expected = brute_force.outlier_factors(vectors)
     factors = column(result, "lof")
     np.testing.assert_allclose(factors, expected, rtol=1e-9)
     assert (factors == factors[brute_force.first_equal_row(vectors)]).all()

@@ -11,8 +11,18 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 from tillsight.operators.segments import PROFILE_FEATURES
-from tillsight.queries import anomalies, clustering, distributions, embedding, features, ingestion, inputs
-from tillsight.queries import sales, scoring, segments
+from tillsight.queries import (
+    anomalies,
+    clustering,
+    distributions,
+    embedding,
+    features,
+    ingestion,
+    inputs,
+    sales,
+    scoring,
+    segments,
+)
 from tillsight.queries.inputs import statement
 from tillsight.schema import CUSTOMER_FEATURES, FEATURES
 
@@ -208,7 +218,8 @@ def test_ward_from_groups_is_close_to_exact(spark, larger_data_dir, points, ward
 
 def test_density_with_slack_lies_between_the_two_radii(spark, larger_data_dir, points):
     result = frame(clustering.dbscan_approx(spark, larger_data_dir))
-    labels, core, distances = result.cluster_id.to_numpy(), result.is_core.to_numpy(), brute_force.distance_matrix(points)
+    labels, core = result.cluster_id.to_numpy(), result.is_core.to_numpy()
+    distances = brute_force.distance_matrix(points)
     assert core[(distances <= 1.0).sum(axis=1) >= 15].all() and not core[(distances <= 1.1).sum(axis=1) < 15].any()
     tight, loose = (brute_force.flood(distances <= radius, core) for radius in (1.0, 1.1))
     assert pd.Series(labels[core]).groupby(tight[core]).nunique().max() == 1

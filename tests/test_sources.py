@@ -23,8 +23,8 @@ def export_line(description="mug", quantity="2", date="2024-03-10 02:30:00", pri
     return f"A1,007,{description},{quantity},{date},{price},{customer},Ostrania"
 
 
-def parse(spark, lines):
-    parsed = parse_export_lines(small_table(spark, enumerate(lines), "line_id long, line_text string"))
+def parse(spark, lines, date_format=None):
+    parsed = parse_export_lines(small_table(spark, enumerate(lines), "line_id long, line_text string"), date_format)
     return sorted(parsed.collect())
 
 
@@ -33,6 +33,14 @@ def test_a_readable_line_is_typed_and_headers_are_dropped(spark):
     assert row[2:] == ("A1", "007", "mug", 2, at("2024-03-10 02:30"), 1.5, 17, "Ostrania", None)
 
 
+def test_dates_in_another_format(spark):
+    rows = parse(spark, [export_line(date="3/10/2024 2:30"), export_line(date="2/30/2024 8:00")], "M/d/yyyy H:mm")
+    assert [(row.invoice_date, row.reason) for row in rows] == [
+        (at("2024-03-10 02:30"), None),
+        (None, "bad_invoice_date"),
+    ]
+
+
 def test_text_fields_come_through_untouched(spark):
     long_text = '""x,' * 50_000
     cases = {
@@ -59,8 +67,8 @@ def test_each_unreadable_line_gets_its_first_reason(spark):
         ],
         "bad_quantity": [export_line(quantity=text, price="x") for text in ("2.0", " 2", "1e3", "9" * 20, "٢")],
         "bad_invoice_date": [
-            export_line(date=text, customer="x")
-            for text in ("2023-02-29 10:00:00", "2024-01-01", "2024-1-1 10:00:00", "2024-01-01 24:00:00", "0000-01-01 00:00:00")
+            *(export_line(date=f"{day} 10:00:00", customer="x") for day in ("2023-02-29", "2024-1-1", "0000-01-01")),
+            *(export_line(date=f"2024-01-01{time}") for time in ("", " 24:00:00", " 10:00:60", "T10:00:00")),
         ],
         "bad_unit_price": [export_line(price=text) for text in ("inf", "1e999", "1.5d", "0x1p3", '"1,5"', "1.5 ", ".")],
         "bad_customer_id": [export_line(customer=text) for text in ("17.5", "17.00", "17.", "walk-in")],
@@ -129,7 +137,7 @@ def test_tables_fail_clearly(spark, tmp_path):
 
 
 def test_a_saved_model_comes_back_unchanged(spark, data_dir, tmp_path):
-    model = replace(load_model(spark, data_dir), personas={1: "Owner's \\ \"Café\""})
+    model = replace(load_model(spark, data_dir), personas={1: "Owner's \\ \"Café\" ${spark.master}"})
     save_model(spark, model, str(tmp_path))
     records = feature_records(spark, data_dir)
     reloaded = load_model(spark, str(tmp_path)).predict(records, "record_id").toArrow()

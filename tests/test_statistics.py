@@ -38,7 +38,8 @@ def test_quantiles_are_exact_however_the_values_lie(spark, monkeypatch, buckets)
 def test_quantiles_by_group_skip_values_that_are_not_finite(spark):
     rows = [(-1, 1.0), (-1, 2.0), (-1, NAN), (-1, -INF), (7, None), (7, 5.0), (9, INF)]
     table = small_table(spark, rows, "segment long, amount double")
-    assert quantiles.grouped_quantiles(table, ["amount"], [0.5], "segment") == {-1: {"amount": [1.5]}, 7: {"amount": [5]}}
+    medians = quantiles.grouped_quantiles(table, ["amount"], [0.5], "segment")
+    assert medians == {-1: {"amount": [1.5]}, 7: {"amount": [5]}}
 
 
 def test_gaps_take_the_interpolated_median_and_constants_scale_to_zero(spark):
@@ -51,7 +52,8 @@ def test_gaps_take_the_interpolated_median_and_constants_scale_to_zero(spark):
     np.testing.assert_allclose([row.varied for row in scaled.collect()], (filled - filled.mean()) / filled.std())
     assert {row[1:] for row in scaled.collect()} == {(0, 0)}
     np.testing.assert_allclose([row.varied for row in scaler.inverse(scaled).collect()], filled, atol=1e-12)
-    assert {row.correlation for row in profiling.feature_correlations(spark, table.columns, moments).collect()} == {None}
+    correlations = profiling.feature_correlations(spark, table.columns, moments)
+    assert {row.correlation for row in correlations.collect()} == {None}
 
 
 def test_scaling_ignores_a_large_shift_and_a_factor(spark):
@@ -96,7 +98,8 @@ def test_histograms_close_the_last_bin_and_widen_a_constant(spark):
     ]
     assert profiling.line_histograms(table.where("false")).count() == 0
     assert {row.series for row in profiling.score_distribution(table, "unit_price", 50).collect()} == {"histogram"}
-    assert [row.correlation for row in profiling.pairwise_correlations(table, table.columns).collect()] == [1, *[None] * 3]
+    correlations = profiling.pairwise_correlations(table, table.columns)
+    assert [row.correlation for row in correlations.collect()] == [1, None, None, None]
 
 
 def test_a_value_on_the_fence_is_inside(spark):

@@ -96,8 +96,8 @@ def request(request_id: int, sent_at: str | None, customer_id: int | None) -> tu
 # Made-up deliveries: repeats within and across loads, a tie in time, a year-late request and a broken payload.
 BROKEN = (6, at("2024-06-01 09:00"), 7, '{"quantity": 1')
 DELIVERIES = [
-    [request(1, "2024-03-10 02:30", 7), request(1, "2024-03-10 02:30", 7), request(2, None, 8)],
-    [request(3, "2024-03-10 23:59", 7), request(4, "2024-03-10 23:59", 7), request(5, "2024-03-11 00:00", None), BROKEN],
+    [request(1, "2024-03-10 02:30", 7), request(1, "2024-03-10 02:30", 7), request(2, None, 8), BROKEN],
+    [request(3, "2024-03-10 23:59", 7), request(4, "2024-03-10 23:59", 7), request(5, "2024-03-11 00:00", None)],
     [request(1, "2024-03-10 02:30", 7), request(20, "2023-01-01 12:00", 7), request(30, "2024-03-10 12:00", 9)],
 ]
 
@@ -116,7 +116,8 @@ def deliver(job):
 
 def test_every_valid_delivery_is_answered_once(spark, tmp_path, model, answers):
     job = RequestScoring(spark, str(tmp_path), model)
-    assert [(row.request_id, row[2:]) for row in deliver(job)] == [(n, answers[n]) for n in (1, 1, 1, 2, 3, 4, 5, 20, 30)]
+    expected = [(request_id, answers[request_id]) for request_id in (1, 1, 1, 2, 3, 4, 5, 20, 30)]
+    assert [(row.request_id, row[2:]) for row in deliver(job)] == expected
     assert job.rejected.read().collect() == [(*BROKEN, "malformed", None)]
 
 
@@ -124,7 +125,8 @@ def test_the_monitor_counts_each_request_once(spark, tmp_path, model, answers):
     requests = {row for load in DELIVERIES for row in load if row[1] and row != BROKEN}
     keys = [(sent_at.date(), answers[request_id][0], answers[request_id][1]) for request_id, sent_at, *_ in requests]
     counts, flagged = Counter(key[:2] for key in keys), Counter(key[:2] for key in keys if key[2])
-    assert deliver(AnomalyMonitor(spark, str(tmp_path), model)) == sorted((*k, n, flagged[k]) for k, n in counts.items())
+    expected = sorted((*key, count, flagged[key]) for key, count in counts.items())
+    assert deliver(AnomalyMonitor(spark, str(tmp_path), model)) == expected
 
 
 def test_a_late_request_does_not_replace_a_newer_one(spark, tmp_path, model, answers):

@@ -53,6 +53,7 @@ OPTIONS = {
     "source": {"help": "the input table or landing folder"},
     "output": {"help": "the folder for tables, reports and the model"},
     "model": {"help": "the folder of a saved model"},
+    "date_format": {"help": "the pattern of the exports' dates, if not yyyy-MM-dd HH:mm:ss"},
     "key": {"help": "the column that identifies a row"},
     "clustered": {"help": "a table of key and cluster_id"},
     "reports": {"action": argparse.BooleanOptionalAction, "help": "write the distribution reports"},
@@ -62,6 +63,7 @@ OPTIONS = {
     "cluster_counts": {"type": int, "nargs": "+", "help": "the numbers of segments to compare"},
     "radius": {"type": float, "help": "the radius of a dense neighbourhood"},
     "min_points": {"type": int, "help": "the points that make a neighbourhood dense"},
+    "score_noise": {"action": argparse.BooleanOptionalAction, "help": "score noise as one more cluster"},
     "contamination": {"type": float, "help": "the share of rows to flag"},
     "scatter_rows": {"type": int, "help": "the size of the scatter sample"},
     "until": {"choices": training.STAGES, "help": "the last stage to run"},

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsight.functions.arithmetic import quoted
+from tillsight.functions.sql_text import quoted
 
 
 class Block:

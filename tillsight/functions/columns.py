@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillsight.functions.arithmetic import quoted
+from tillsight.functions.sql_text import quoted
 
 
 def with_costly_columns(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:

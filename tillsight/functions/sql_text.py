@@ -1,4 +1,4 @@
-"""SQL text for wide arithmetic.
+"""SQL text for wide expressions.
 
 A fitted model turns into hundreds of multiplications. Written as SQL they reach the JVM in one call
 instead of one call per operator, and compile to the same code.
@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string(value: str) -> str:
+    """A literal for any text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def double(value: float) -> str:
     """A literal that parses back to exactly ``value``."""
     value = float(value)

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Only nodes that occur in an edge are returned, so give an isolated node an edge to itself.
     """
-    limit = Limits.of(edges.sparkSession).cell_points
+    limit = Limits.of(edges.sparkSession).group_rows
     edges, count = checkpoint_counted(edges.toDF("node", "other"))
     moves = []
     while count > limit:

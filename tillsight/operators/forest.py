@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillsight.functions.arithmetic import double
 from tillsight.functions.batches import Block, to_matrix
 from tillsight.functions.display import anomaly_label
+from tillsight.functions.sql_text import double
 from tillsight.operators.sampling import sample_exact, uniform_draw
 from tillsight.operators.thresholds import CONTAMINATION, exact_threshold
 from tillsight.runtime import cached

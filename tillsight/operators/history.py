@@ -24,7 +24,9 @@ from tillsight.operators.features import (
     customer_days,
     customer_facts,
 )
+from tillsight.operators.joins import Lookup
 from tillsight.operators.ranking import range_slice
+from tillsight.runtime import checkpoint
 from tillsight.schema import DOUBLE, INVOICE_FIELDS, LONG, struct
 
 FACTS = struct(
@@ -42,10 +44,14 @@ _OUTPUT_ROWS = 10_000
 
 
 def new_facts(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """What clean ``lines`` with their line features add to ``history``."""
-    known = history.where(_IS_FIRST).selectExpr("customer_id", f"struct({', '.join(FACT_COLUMNS)}) AS fact", "0 AS new")
-    facts = customer_facts(lines).withColumn("fact", F.struct(*FACT_COLUMNS))
-    counted = facts.join(known, ["customer_id", "fact"], "left").withColumns(
+    """What clean ``lines`` with their line features add to ``history``.
+
+    The history is filtered by the facts of the lines, so what is joined is no larger than the lines.
+    """
+    fact = F.struct("customer_id", *FACT_COLUMNS).alias("fact")
+    facts = Lookup(customer_facts(lines).select("*", fact, F.lit(1).alias("once")), "fact", matches="once")
+    repeated = facts.attach(history.where(_IS_FIRST).select(fact), "fact").selectExpr("fact", "0 AS new")
+    counted = facts.table.join(repeated, "fact", "left").withColumns(
         {total: F.coalesce("new", total) for total in DISTINCT_TOTALS}
     )
     return counted.where(f"{_IS_FIRST} OR lines > 0").select(*FACTS.names)
@@ -62,12 +68,12 @@ def add_running_features(lines: DataFrame, line_count: int, added: DataFrame, hi
         added: their :func:`new_facts`.
     """
     slice_no = range_slice(lines, "txn_id", line_count)
-    past = customer_days(history).withColumn("slice", F.lit(-1))
+    past = checkpoint(customer_days(history).withColumn("slice", F.lit(-1)))
     firsts = added.where(_IS_FIRST).withColumnRenamed("first_txn", "txn_id").withColumn("slice", slice_no)
     steps = _stack(
         lines.withColumns({total: F.expr(term) for total, term in LINE_TOTALS.items()} | {"is_line": F.lit(True)}),
         firsts.select("customer_id", "txn_id", *DISTINCT_TOTALS),
-        _gap_changes(firsts.where("moments = 1"), past),
+        checkpoint(_gap_changes(firsts.where("moments = 1"), past)),
     ).withColumn("slice", slice_no)
 
     per_slice = _stack(steps, past).groupBy("customer_id", "slice").agg(*(F.expr(f"sum({t}) AS {t}") for t in _RUNNING))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from tillsight.functions.arithmetic import quoted
+from tillsight.functions.sql_text import quoted
 from tillsight.runtime import checkpoint_measured
 from tillsight.session import Limits
 
@@ -28,11 +28,11 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str, matches: str) -> None:
         self.keys, self.matches, self.limits = list(keys), matches, Limits.of(table.sparkSession)
         self.table, size = checkpoint_measured(
-            table, rows=F.count("*"), bytes=F.sum(_row_bytes(table)), matches=F.sum(matches)
+            table, rows=F.count("*"), bytes=F.expr(f"sum({_row_bytes(table.schema)})"), matches=F.sum(matches)
         )
         self.rows, self.bytes, self.total_matches = size["rows"], size["bytes"] or 0, size["matches"] or 0
 
-    def attach(self, rows: DataFrame, row_id: str | Column) -> DataFrame:
+    def attach(self, rows: DataFrame, row_id: str) -> DataFrame:
         """The ``rows`` whose key is present, with the lookup's columns other than ``matches`` appended.
 
         ``row_id`` should have few repeats. It decides the salt, so a retried task routes its rows as before.
@@ -53,12 +53,15 @@ class Lookup:
         return salted.join(repeated.hint("merge"), [*keys, "_salt"]).select(*columns)
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """Size of a row made of scalars, strings and arrays of numbers."""
-    terms = [str(8 * (1 + len(table.schema)))]
-    for field in table.schema:
+def _row_bytes(fields: StructType, parent: str = "") -> str:
+    """SQL for the size of a row made of scalars, strings, arrays of numbers and structs of those."""
+    terms = [str(8 * (1 + len(fields)))]
+    for field in fields:
+        name = parent + quoted(field.name)
         if isinstance(field.dataType, StringType):
-            terms.append(f"ifnull(octet_length({quoted(field.name)}), 0)")
+            terms.append(f"ifnull(octet_length({name}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            terms.append(f"ifnull(16 + 8 * array_size({quoted(field.name)}), 0)")
-    return F.expr(" + ".join(terms))
+            terms.append(f"ifnull(16 + 8 * array_size({name}), 0)")
+        elif isinstance(field.dataType, StructType):
+            terms.append(_row_bytes(field.dataType, f"{name}."))
+    return " + ".join(terms)

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.arithmetic import double, quoted, squared_distance
 from tillsight.functions.batches import sum_over_batches, to_matrix
 from tillsight.functions.columns import with_costly_columns
+from tillsight.functions.sql_text import double, quoted, squared_distance
 from tillsight.operators.sampling import uniform_draw
 from tillsight.runtime import small_table
 from tillsight.schema import SEED, coordinates, require_columns
@@ -31,7 +31,8 @@ INERTIA_TOLERANCE = 5e-4
 # A refresh stops once the squared moves are below this share of the mean variance of the coordinates.
 MOVE_TOLERANCE = 1e-4
 
-SEEDING_ROWS = 1024
+# The seeding sample grows with the table, where it saves passes, but only between these bounds.
+MIN_SEEDING_ROWS, MAX_SEEDING_ROWS = 1024, 32_768
 SEEDING_ROWS_PER_CLUSTER = 16
 # Above this many centroid coordinates, a matrix product beats generated code.
 MAX_INLINE_TERMS = 256
@@ -172,7 +173,7 @@ def fit_kmeans_together(
 ) -> dict[int, Assignment]:
     """One fit for each of ``cluster_counts``, all advanced by the same passes."""
     columns = list(columns or coordinates(points))
-    sample_size = max(SEEDING_ROWS, SEEDING_ROWS_PER_CLUSTER * max(cluster_counts))
+    sample_size = max(MIN_SEEDING_ROWS, SEEDING_ROWS_PER_CLUSTER * max(cluster_counts))
     sample, weights = _seeding_sample(points, key, columns, sample_size, seed)
     if not len(sample):
         nothing = Assignment(Centroids.numbered(columns, sample), np.zeros(0, dtype=np.int64), np.zeros(0), sample)
@@ -230,7 +231,7 @@ def _farthest_points(points: DataFrame, fit: Assignment, wanted: int) -> np.ndar
 def _seeding_sample(
     points: DataFrame, key: str, columns: Sequence[str], size: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` points with weights that stand for all (a lightweight coreset; Bachem et al., 2018).
+    """About ``size`` points or more, with weights that stand for all (a lightweight coreset; Bachem et al., 2018).
 
     Half of a point's chance is uniform and half grows with its squared distance from the mean, so
     small distant groups are represented.
@@ -239,6 +240,7 @@ def _seeding_sample(
     count, *mean, variance = points.agg(*figures).first()
     if count == 0:
         return np.empty((0, len(columns))), np.empty(0)
+    size = max(size, min(count // 64, MAX_SEEDING_ROWS))
     remoteness = F.expr(squared_distance(map(quoted, columns), map(double, mean))) / variance if variance else F.lit(1)
     chance = F.least(size / (2 * count) * (1 + remoteness), F.lit(1.0))
     drawn = points.select(*columns, chance.alias("_chance"), uniform_draw(key, seed).alias("_draw"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.sql_text import quoted, string
 from tillsight.operators.forest import Forest, fit_forest
 from tillsight.operators.kmeans import CLUSTERS, Centroids, fit_kmeans
 from tillsight.operators.pca import Projection, fit_scaler_and_axes
@@ -59,8 +60,8 @@ class Model:
 
     def persona(self, cluster: str) -> Column:
         """The name of the segment in the column ``cluster``."""
-        names = (F.when(F.col(cluster) == cluster_id, name) for cluster_id, name in self.personas.items())
-        return F.coalesce(*names, F.lit(UNKNOWN_PERSONA))
+        names = (f"if({quoted(cluster)} = {number}, {string(name)}, null)" for number, name in self.personas.items())
+        return F.expr(f"coalesce({', '.join([*names, string(UNKNOWN_PERSONA)])})")
 
     def fit_on_embedding(
         self, points: DataFrame, key: str, clusters: int = CLUSTERS, contamination: float = CONTAMINATION

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.functions.arithmetic import weighted_sum
 from tillsight.functions.columns import with_costly_columns
+from tillsight.functions.sql_text import weighted_sum
 from tillsight.operators.scaling import Scaler, fit_scaler_with_moments, measure_moments
 from tillsight.runtime import small_table
 from tillsight.schema import FEATURES, component_names, require_columns

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.functions.arithmetic import double, double_array, finite, quoted
 from tillsight.functions.batches import sum_over_batches
+from tillsight.functions.sql_text import double, double_array, finite, quoted
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.operators.scaling import Moments, Scaler
 from tillsight.runtime import small_table

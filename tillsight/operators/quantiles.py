@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.arithmetic import double_array, quoted
+from tillsight.functions.sql_text import double_array, quoted
 from tillsight.runtime import collect_bounded, small_table
 
 BUCKETS = 4096

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.arithmetic import quoted
+from tillsight.functions.sql_text import quoted
 from tillsight.runtime import checkpoint_counted
 from tillsight.session import Limits
 

@@ -30,19 +30,19 @@ def estimate_entity_counts(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count("*").alias("line_count"), *estimates)
 
 
-def monthly_revenue(lines: DataFrame) -> DataFrame:
-    """Revenue by month of the year; years are pooled to show the season."""
-    return _trend(lines, "month", REVENUE)
+def monthly_revenue(lines: DataFrame, by_year: bool = False) -> DataFrame:
+    """Revenue by month; unless ``by_year``, the years are pooled to show the season."""
+    return _trend(lines, ["year", "month"] if by_year else ["month"], REVENUE)
 
 
 def hourly_revenue(lines: DataFrame) -> DataFrame:
     """Revenue by hour of the day."""
-    return _trend(lines, "hour", REVENUE)
+    return _trend(lines, ["hour"], REVENUE)
 
 
 def hourly_line_count(lines: DataFrame) -> DataFrame:
     """Lines with an invoice number by hour of the day."""
-    return _trend(lines, "hour", "count(invoice_no) AS line_count")
+    return _trend(lines, ["hour"], "count(invoice_no) AS line_count")
 
 
 def top_countries_by_lines(lines: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -65,10 +65,11 @@ def top_customers(lines: DataFrame, k: int = TOP_K) -> DataFrame:
     return _largest(lines, "customer_id", REVENUE, k)
 
 
-def _trend(lines: DataFrame, part: str, measure: str) -> DataFrame:
+def _trend(lines: DataFrame, parts: list[str], measure: str) -> DataFrame:
+    """The calendar allows only a few groups, so they are put in order by one task instead of a sampled sort."""
     dated = lines.where(F.isnotnull("invoice_date"))
-    totals = dated.groupBy(F.expr(f"{part}(invoice_date) AS invoice_{part}")).agg(F.expr(measure))
-    return totals.coalesce(1).sortWithinPartitions(f"invoice_{part}")
+    totals = dated.groupBy(*(F.expr(f"{part}(invoice_date) AS invoice_{part}") for part in parts)).agg(F.expr(measure))
+    return totals.coalesce(1).sortWithinPartitions(*totals.columns[:-1])
 
 
 def _largest(lines: DataFrame, key: str, measure: str, k: int) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.arithmetic import quoted
+from tillsight.functions.sql_text import quoted
 from tillsight.schema import SEED
 
 

@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.arithmetic import double, finite, quoted
 from tillsight.functions.batches import sum_over_batches
+from tillsight.functions.sql_text import double, finite, quoted
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.schema import FEATURES, require_columns
 

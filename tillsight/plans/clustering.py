@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tillsight.operators.quality import ClusterShapes, calinski_harabasz, davies
 from tillsight.operators.silhouette import estimate_silhouette, overall_silhouette, with_overall_silhouette
 from tillsight.operators.ward import ward_clusters, ward_merge_tree
 from tillsight.runtime import checkpoint, run_together, small_table
-from tillsight.schema import coordinates
+from tillsight.schema import DOUBLE, LONG, TEXT, coordinates, struct
 from tillsight.sources.model_store import save_model
 from tillsight.sources.tables import Source, read_table
 from tillsight.sources.workspace import Workspace
@@ -25,6 +27,8 @@ METHODS = ("K-Means", "DBSCAN", "Hierarchical")
 INDICES = ("silhouette", "davies_bouldin", "calinski_harabasz")
 CLUSTER_COUNTS = range(2, 11)
 
+_METRICS = struct(model=TEXT, valid_clusters=LONG, **dict.fromkeys(INDICES, DOUBLE))
+
 
 def read_points(spark: SparkSession, source: Source, key: str) -> DataFrame:
     """The key and the coordinates of an embedding; an absent column raises."""
@@ -77,11 +81,13 @@ def run_evaluation(
     clusters: int = CLUSTERS,
     radius: float = RADIUS,
     min_points: int = MIN_POINTS,
+    score_noise: bool = True,
 ) -> DataFrame:
     """Fit the three clusterings on the same points and compare them by three quality indices.
 
-    Noise is scored as one more cluster. The indices are null for a method that finds fewer than two
-    real clusters or leaves every point alone. The silhouette is estimated; the others are exact.
+    Noise is scored as one more cluster, or left out without ``score_noise``. The indices are null for
+    a method that finds fewer than two real clusters or leaves every point alone. The silhouette is
+    estimated; the others are exact.
     """
     workspace, points = Workspace(spark, f"{output}/evaluation"), read_points(spark, source, key)
 
@@ -95,21 +101,9 @@ def run_evaluation(
         lambda: workspace.store("ward_labels", ward_clusters(points, key, clusters)),
     )
     stacked = (labels.select(key, "cluster_id", F.lit(at).alias("fit")) for at, labels in enumerate(labellings))
-    shapes = ClusterShapes(checkpoint(reduce(DataFrame.union, stacked).join(points, key)), key, "fit")
-    real = shapes.centres.table.groupBy("fit").agg(F.expr(f"count_if(cluster_id <> {NOISE}) AS valid_clusters"))
-    measures = (real, overall_silhouette(estimate_silhouette(shapes)), davies_bouldin(shapes).drop("cluster_count"))
-    methods = small_table(spark, enumerate(METHODS), "fit long, model string")
-    scores = reduce(lambda left, right: left.join(right, "fit", "left"), measures, calinski_harabasz(shapes))
-    metrics = checkpoint(
-        methods.join(scores, "fit", "left")
-        .repartition(1)
-        .sortWithinPartitions("fit")
-        .selectExpr(
-            "model",
-            "ifnull(valid_clusters, 0) AS valid_clusters",
-            *(f"if(valid_clusters >= 2 AND cluster_count < point_count, {name}, null) AS {name}" for name in INDICES),
-        )
-    )
+    labelled = reduce(DataFrame.union, stacked).where(F.lit(score_noise) | (F.col("cluster_id") != NOISE))
+    scores = _quality_indices(ClusterShapes(checkpoint(labelled.join(points, key)), key, "fit"))
+    metrics = small_table(spark, [(method, *scores[at]) for at, method in enumerate(METHODS)], _METRICS)
     workspace.report(
         clustering_metrics=lambda: metrics,
         clustering_metrics_display=lambda: metrics.withColumns({name: metric_text(name) for name in INDICES}),
@@ -117,6 +111,21 @@ def run_evaluation(
     return metrics
 
 
+def _quality_indices(shapes: ClusterShapes) -> dict[int, tuple]:
+    """For each fit, its number of real clusters and the three indices."""
+    real = shapes.centres.table.groupBy("fit").agg(F.expr(f"count_if(cluster_id <> {NOISE}) AS valid_clusters"))
+    measures = real, calinski_harabasz(shapes), davies_bouldin(shapes), overall_silhouette(estimate_silhouette(shapes))
+    figures: dict[int, dict] = defaultdict(dict)
+    for row in chain(*run_together(real.sparkSession, *(measure.collect for measure in measures))):
+        figures[row.fit] |= row.asDict()
+
+    scores = defaultdict(lambda: (0, None, None, None))
+    for fit, found in figures.items():
+        is_scored = found["valid_clusters"] >= 2 and found["cluster_count"] < found["point_count"]
+        scores[fit] = (found["valid_clusters"], *(found[name] if is_scored else None for name in INDICES))
+    return scores
+
+
 def run_cluster_count_search(
     spark: SparkSession,
     source: Source,

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 def run_detection(
     spark: SparkSession, source: Source, output: str, key: str = "txn_id", contamination: float = CONTAMINATION
 ) -> DataFrame:
-    """Judge all points by an isolation forest and by local outlier factors, and store the table ``verdicts``.
+    """Score all points by an isolation forest and by local outlier factors, and store the table ``verdicts``.
 
     The forest is saved for scoring, and its verdicts are merged into the table ``clustered``.
     """

@@ -21,14 +21,14 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, INVOICE_LINES.names).to(INVOICE_LINES)
 
 
-def run_cleaning(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run_cleaning(spark: SparkSession, source: str, output: str, date_format: str | None = None) -> DataFrame:
     """Read a folder of CSV exports, set unreadable lines aside, and store the lines that count as sales.
 
     The exports are parsed once, into the table ``parsed``. That also fixes each line's ``txn_id``,
     which all later stages use in place of a row position.
     """
     workspace = Workspace(spark, output)
-    parsed = exports.parse_export_lines(exports.read_export_text(spark.read, source)).withColumns(
+    parsed = exports.parse_export_lines(exports.read_export_text(spark.read, source), date_format).withColumns(
         {"txn_id": F.monotonically_increasing_id(), "line_text": F.when(F.isnotnull("reason"), F.col("line_text"))}
     )
     parsed = workspace.store("parsed", parsed)

@@ -10,7 +10,7 @@ from tillsight.operators.scaling import select_features
 from tillsight.plans.preparation import read_lines
 from tillsight.runtime import run_together
 from tillsight.sources.model_store import load_model
-from tillsight.sources.tables import Source, read_table
+from tillsight.sources.tables import Source, read_table, spread_over_cores
 from tillsight.sources.workspace import Workspace
 
 
@@ -22,8 +22,7 @@ def run_scoring(spark: SparkSession, source: Source, output: str, model: str, ke
 
 def run_line_scoring(spark: SparkSession, source: Source, output: str, model: str) -> DataFrame:
     """Clean raw invoice lines, derive their features and store their predictions as ``scored_lines``."""
-    saved, lines = run_together(
-        spark, lambda: load_model(spark, model), lambda: add_features(clean_lines(read_lines(spark, source)))
-    )
-    predictions = saved.predict(lines, "txn_id", "invoice_no", "customer_id", "total_price")
+    lines = spread_over_cores(clean_lines(read_lines(spark, source)), "txn_id")
+    saved, processed = run_together(spark, lambda: load_model(spark, model), lambda: add_features(lines))
+    predictions = saved.predict(processed, "txn_id", "invoice_no", "customer_id", "total_price")
     return Workspace(spark, output).store("scored_lines", predictions)

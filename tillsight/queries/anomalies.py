@@ -89,7 +89,7 @@ def flag_by_contamination_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def anomaly_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histogram and density curve of the saved forest's scores, to judge the decision boundary at 0."""
+    """Histogram and density curve of the saved forest's scores, to check the decision boundary at 0."""
     with cached(modelled_points(spark, data_dir, "forest").select("anomaly_score")) as scores:
         return score_distribution(scores, "anomaly_score", SCORE_BINS)
 

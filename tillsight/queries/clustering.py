@@ -1,4 +1,4 @@
-"""Clustering the embedded lines, and judging the result."""
+"""Clustering the embedded lines, and measuring the result."""
 
 from __future__ import annotations
 

@@ -15,7 +15,8 @@ LINE_AMOUNTS = ("quantity", "unit_price", "total_price")
 # From a step ``charted`` of name, bins and value to all bins with their edges and counts.
 _HISTOGRAM_STEPS = """
 spans AS (
-    SELECT name, bins, if(min(value) = max(value), 0.5, 0) AS margin, min(value) - margin AS lo, max(value) + margin AS hi
+    SELECT name, bins, if(min(value) = max(value), 0.5, 0) AS margin,
+           min(value) - margin AS lo, max(value) + margin AS hi
     FROM charted GROUP BY name, bins),
 counts AS (
     SELECT name, least(floor(bins * (value - lo) / (hi - lo)), bins - 1) AS bin_no, count(*) AS n

@@ -30,7 +30,9 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(records, fit_medians(records))
 
 
-IMPUTE_MEDIAN_SQL = statement(SCALED_STEPS, f"SELECT id AS record_id, {feature_columns('value')} FROM filled GROUP BY id")
+IMPUTE_MEDIAN_SQL = statement(
+    SCALED_STEPS, f"SELECT id AS record_id, {feature_columns('value')} FROM filled GROUP BY id"
+)
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALIDATE_SCORE_REQUESTS_SQL = f"""
 WITH requests AS (
-    SELECT DISTINCT request_id, try_cast(payload AS JSON) AS body, coalesce(json_type(body) = 'OBJECT', false) AS is_object
+    SELECT DISTINCT request_id, try_cast(payload AS JSON) AS body,
+           coalesce(json_type(body) = 'OBJECT', false) AS is_object
     FROM score_requests),
 entries AS (
     SELECT *, json_type(body, '$.' || feature_name) AS kind, try_cast(body ->> feature_name AS DOUBLE) AS x
@@ -131,7 +132,7 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_values(inputs.invoice_lines(spark, data_dir), INVOICE_FIELDS.names)
 
 
-_IS_FILLED = {name: "NOT isnan(unit_price)" if name == "unit_price" else f"{name} NOTNULL" for name in INVOICE_LINES.names}
+_IS_FILLED = {name: f"{name} IS NOT NULL" for name in INVOICE_LINES.names} | {"unit_price": "NOT isnan(unit_price)"}
 MISSING_VALUES_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) - count(*) FILTER ({_IS_FILLED[name]}) AS missing_count,
                100 * missing_count / nullif(count(*), 0) AS missing_pct FROM invoice_lines"""

@@ -9,7 +9,7 @@ from tillsight.operators.features import add_features
 from tillsight.runtime import run_together
 from tillsight.schema import FEATURES, INVOICE_LINES, SCORE_REQUESTS, component_names
 from tillsight.sources.model_store import load_model
-from tillsight.sources.tables import read_table
+from tillsight.sources.tables import read_table, spread_over_cores
 
 EMBEDDING = ("scaler", "projection")
 
@@ -65,7 +65,7 @@ def modelled_lines(spark: SparkSession, data_dir: str, *pieces: str) -> DataFram
     model, lines = run_together(
         spark,
         lambda: load_model(spark, data_dir, EMBEDDING + pieces),
-        lambda: add_features(sales_lines(spark, data_dir)),
+        lambda: add_features(spread_over_cores(sales_lines(spark, data_dir), "txn_id")),
     )
     return model.transform(lines)
 

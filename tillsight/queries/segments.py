@@ -50,9 +50,11 @@ segmented AS (SELECT * FROM processed JOIN clusters ON id = txn_id)"""
 
 
 def interpret_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the interpretation job on the feature records; returns each saved segment's name, size and medians."""
-    records = modelled_records(spark, data_dir, "centroids")
-    return run_interpretation(spark, records, scratch_folder(spark, "interpretation"), "record_id")
+    """Store the records' saved segments and run the interpretation job; returns names, sizes and medians."""
+    workspace = Workspace(spark, scratch_folder(spark, "interpretation"))
+    assigned = modelled_records(spark, data_dir, "centroids")
+    clustered = workspace.store("clustered", assigned.select("record_id", "cluster_id"))
+    return run_interpretation(spark, feature_records(spark, data_dir), workspace.root, "record_id", clustered)
 
 
 INTERPRET_SEGMENTS_SQL = statement(_PROFILE_STEPS, "SELECT * FROM profiles")

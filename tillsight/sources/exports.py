@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillsight.functions.arithmetic import finite
 from tillsight.functions.columns import with_costly_columns
+from tillsight.functions.sql_text import finite, string
 from tillsight.schema import INVOICE_FIELDS
 
 # The export format: its header, and the tokens that stand for a missing value.
@@ -44,16 +44,17 @@ def read_export_text(reader: DataFrameReader | DataStreamReader, path: str) -> D
     return text.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
 
 
-def parse_export_lines(text: DataFrame) -> DataFrame:
+def parse_export_lines(text: DataFrame, date_format: str | None = None) -> DataFrame:
     """Add the eight typed fields of ``line_text`` and a ``reason``, which is null for a readable line.
 
-    Headers and empty lines are dropped.
+    Headers and empty lines are dropped. Dates are ``yyyy-MM-dd HH:mm:ss`` unless ``date_format``
+    gives another Spark pattern, such as ``M/d/yyyy H:mm``.
     """
     names = INVOICE_FIELDS.names
     split = text.where(~F.col("line_text").isin("", HEADER)).selectExpr("*", f"{_SPLIT_FIELDS} AS _fields")
     present = "if(get(_fields, {0}) IN {1}, null, get(_fields, {0})) AS _{2}".format
     raw = split.selectExpr("*", *(present(position, MISSING_TOKENS, name) for position, name in enumerate(names)))
-    typed = with_costly_columns(raw, {name: _convert(name) for name in names})
+    typed = with_costly_columns(raw, {name: _convert(name, date_format) for name in names})
     faults = " ".join(f"WHEN _{name} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'" for name in VALUE_PATTERNS)
     reason = f"CASE WHEN NOT array_size(_fields) <=> {len(names)} THEN 'bad_fields' {faults} END AS reason"
     return typed.withColumn("unit_price", F.expr(finite("unit_price"))).select(*text.columns, *names, F.expr(reason))
@@ -69,9 +70,12 @@ def unreadable_lines(parsed: DataFrame, *keys: str) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(*keys, "file_name", "line_text", "reason")
 
 
-def _convert(name: str) -> str:
+def _convert(name: str, date_format: str | None) -> str:
     """SQL for the typed value of a field's text; null if it does not fit."""
     if name not in VALUE_PATTERNS:
         return f"_{name}"
+    if name == "invoice_date" and date_format:
+        arguments = f"_{name}, {string(date_format)}"
+        return f"if(try_to_timestamp({arguments}) IS NULL, null, to_timestamp_ntz({arguments}))"
     kind = INVOICE_FIELDS[name].dataType.simpleString()
     return rf"try_cast(regexp_extract(_{name}, r'\A{VALUE_PATTERNS[name]}\z') AS {kind})"

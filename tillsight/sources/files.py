@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,16 +18,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file named by ``DataFrame.inputFiles``."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, spelled as ``DataFrame.inputFiles`` spells it."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toString()
 
 
-def committed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders directly below ``parent`` whose Spark write ran to its end, sorted."""
-    system, pattern = _locate(spark, re.sub(r"[][{}*?]", r"\\\g<0>", parent) + "/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ())
+def committed_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The folders that match a glob below ``parent`` and whose Spark write ran to its end; relative and sorted."""
+    system, markers = _locate(spark, re.sub(r"[][{}*?]", r"\\\g<0>", parent) + f"/{pattern}/_SUCCESS")
+    found = (marker.getPath().toString().split("/") for marker in system.globStatus(markers) or ())
+    return sorted("/".join(parts[-pattern.count("/") - 2 : -1]) for parts in found)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillsight.functions.arithmetic import quoted
 from tillsight.functions.columns import with_costly_columns
+from tillsight.functions.sql_text import quoted
 from tillsight.schema import FEATURES
 
 VALID = "ok"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import chain, count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from tillsight.sources import files
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 MAX_PENDING_CHANGES = 16
+_DIGITS = 10
 
 
 class Version(NamedTuple):
@@ -38,15 +40,17 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None):
         self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), list(key), schema
         self._key_path = f"{self.path}/_KEY"
+        self._known: list[Version] = []
 
     def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        versions = []
-        for name in files.committed_folders(self.spark, self.path):
-            match name.split("-"):
-                case [number, kind, _] if number.isdigit() and kind in (SNAPSHOT, CHANGES):
-                    versions.append(Version(int(number), kind, f"{self.path}/{name}"))
-        return versions
+        """The committed versions, oldest first. After one full listing, only the newest numbers are looked at."""
+        if not self._known:
+            self._known = self._list("[0-9]" * _DIGITS)
+        else:
+            last = self._known[-1].number
+            newer = takewhile(bool, (self._list(f"{number:0{_DIGITS}d}") for number in count(last)))
+            self._known = [version for version in self._known if version.number < last] + list(chain(*newer))
+        return self._known
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows; a table never written is empty if its schema is declared.
@@ -101,6 +105,11 @@ class VersionedTable:
         needed = _since_last_snapshot(earlier)
         return [version.path for version in earlier if version not in needed]
 
+    def _list(self, numbers: str) -> list[Version]:
+        names = files.committed_folders(self.spark, self.path, f"{numbers}/{{{CHANGES},{SNAPSHOT}}}-*")
+        parts = (name.replace("/", "-").split("-") for name in names)
+        return [Version(int(number), kind, f"{self.path}/{number}/{kind}-{tag}") for number, kind, tag in parts]
+
     def _scan(self, versions: list[Version]) -> DataFrame:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*(version.path for version in versions))
@@ -110,11 +119,13 @@ class VersionedTable:
         number = last + 1 if version is None else version
         if self.key and not earlier:
             files.write_note(self.spark, self._key_path, "\n".join(self.key))
+        if earlier and number > last + 1:
+            raise ValueError(f"{self.path} ends at version {last}, so version {number} would leave a gap")
         if number > last:
             rows.write.parquet(self._new_folder(number, kind))
 
     def _new_folder(self, number: int, kind: str) -> str:
-        return f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path}/{number:0{_DIGITS}d}/{kind}-{uuid.uuid4().hex[:8]}"
 
 
 def _since_last_snapshot(versions: list[Version]) -> list[Version]:

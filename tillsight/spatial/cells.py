@@ -15,13 +15,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsight.functions.arithmetic import double_array, quoted
 from tillsight.functions.batches import Block, map_blocks
+from tillsight.functions.sql_text import double_array, quoted
 from tillsight.operators.sampling import sample_exact
 from tillsight.schema import DOUBLES, FLAG, INT, LONG, coordinates, struct
 from tillsight.session import Limits
@@ -31,11 +31,12 @@ POINT = struct(id=LONG, vector=DOUBLES, weight=LONG)
 PLACED_POINT = struct(POINT, cell=INT, visiting=FLAG)
 
 # The tree and the sample behind it are bounded by these, whatever the size of the table.
-MAX_DEPTH = 14
+MAX_DEPTH = 16
+MAX_SAMPLE = 2**21
 SAMPLE_PER_CELL = 64
 MIN_CELL_POINTS = 200
-# Up to this many cells, a further pass to narrow down the visits costs more than the visits it saves.
-FEW_CELLS = 16
+# Up to this many points, a further pass to narrow down the visits costs more than the visits it saves.
+FEW_POINTS = 500_000
 
 CellWork = Callable[[Block, Iterator[Block]], Iterable[Block]]
 
@@ -51,6 +52,11 @@ def distinct_positions(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")).select(*POINT.names)
 
 
+def same_position() -> WindowSpec:
+    """A window over the copies of a ``vector``. The leading hash spares the sort most comparisons of arrays."""
+    return Window.partitionBy(F.xxhash64("vector"), "vector")
+
+
 @dataclass(frozen=True)
 class Cells:
     """The leaves of a tree fitted to a sample, much as Spark fits range partitions.
@@ -60,6 +66,7 @@ class Cells:
     """
 
     tree: KdTree
+    point_count: int
     shards: int = 1
 
     @classmethod
@@ -69,19 +76,20 @@ class Cells:
         needed = max(1, math.ceil(count / Limits.of(spark).cell_points))
         wanted = max(needed, min(spark.sparkContext.defaultParallelism, count // MIN_CELL_POINTS))
         if wanted == 1:
-            return cls(KdTree(Block(id=np.empty(0), vector=np.empty((0, 1))), depth=0))
+            return cls(KdTree(Block(id=np.empty(0), vector=np.empty((0, 1))), depth=0), count)
         depth = min(math.ceil(math.log2(wanted)), int(math.log2(count)), MAX_DEPTH)
-        sample = sample_exact(points.select("id", "vector"), "id", SAMPLE_PER_CELL << depth, row_count=count)
+        sample_size = min(SAMPLE_PER_CELL << depth, MAX_SAMPLE)
+        sample = sample_exact(points.select("id", "vector"), "id", sample_size, row_count=count)
         tree = KdTree(Block.from_arrow(sample.toArrow()), depth)
-        return cls(tree, math.ceil(needed / tree.leaves))
+        return cls(tree, count, math.ceil(needed / tree.leaves))
 
     @property
     def count(self) -> int:
         return self.tree.leaves * self.shards
 
     @property
-    def are_many(self) -> bool:
-        return self.count > FEW_CELLS
+    def worth_narrowing(self) -> bool:
+        return self.point_count > FEW_POINTS
 
     def place(self, points: DataFrame) -> DataFrame:
         """Mark every point as a resident of its cell."""
