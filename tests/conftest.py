@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark():
     # A zone with daylight saving time shows up any use of the session zone on zone-less timestamps.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    # Every task gets a second attempt, as it would on a cluster.
+    session = session_builder("tests").master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

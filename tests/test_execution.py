@@ -5,9 +5,15 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests import brute_force
+from tests.samples import clumps, column, points_table
+from tillsight.operators.dbscan import dbscan
 from tillsight.operators.joins import Lookup
+from tillsight.operators.kmeans import fit_kmeans
+from tillsight.operators.ward import ward_clusters
 from tillsight.queries import anomalies, features, inputs, sales
 from tillsight.runtime import CHECKPOINT_SETTING, cached, collect_bounded, shared_folder
 
@@ -60,6 +66,26 @@ def test_a_lookup_is_broadcast_only_while_small_and_otherwise_spreads_a_hot_key(
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_results_survive_tasks_that_die_after_doing_their_work(spark, set_limits, monkeypatch):
+    map_in_arrow = type(spark.range(1)).mapInArrow
+
+    def dying_once(table, function, schema):
+        def run(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2 == 0:
+                raise RuntimeError("executor lost")
+
+        return map_in_arrow(table, run, schema)
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", dying_once)
+    set_limits(cell_points=1000)
+    vectors = clumps(700)
+    points = points_table(spark, vectors)
+    assert list(column(dbscan(points, "point_id"), "cluster_id")) == list(brute_force.dbscan(vectors, 1.0, 15)[0])
+    assert list(column(ward_clusters(points, "point_id"), "cluster_id")) == list(brute_force.ward_labels(vectors, 5))
+    assert fit_kmeans(points, "point_id").counts.sum() == len(vectors)
+
+
 def test_a_table_that_should_be_small_is_not_fetched_if_it_is_large(spark):
     with pytest.raises(ValueError, match="more than 10 rows"):
         collect_bounded(spark.range(1000), 10, "the model")

@@ -14,7 +14,7 @@ from tests.samples import clumps, column, lines_table, points_table, untidy_line
 from tillsight import cli
 from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.features import add_features
-from tillsight.plans.clustering import run_cluster_count_search, run_evaluation
+from tillsight.plans.clustering import run_cluster_count_search, run_evaluation, run_hierarchy, run_hierarchy_cut
 from tillsight.plans.detection import merge_columns
 from tillsight.plans.preparation import run_features, run_load
 from tillsight.plans.reporting import run_dashboard
@@ -139,6 +139,20 @@ def test_merging_columns_adds_no_rows_and_loses_none(spark, tmp_path, caplog):
     assert sorted(table.read().collect()) == [(0, 1.0, 0.5), (1, 1.0, -0.25), (2, 2.0, None)]
 
 
+def test_a_stored_hierarchy_is_cut_again(spark, tmp_path):
+    points = points_table(spark, [0, 1, 4, 7, 7])
+    run_hierarchy(spark, points, str(tmp_path), "point_id")
+    for clusters, expected in ((2, [0, 0, 1, 1, 1]), (3, [0, 0, 1, 2, 2])):
+        labels = run_hierarchy_cut(spark, points, str(tmp_path), "point_id", clusters)
+        assert list(column(labels, "cluster_id")) == expected
+
+
+def test_noise_can_be_left_out_of_the_indices(spark, tmp_path):
+    points = points_table(spark, [0, 1, 4, 5, 50])
+    metrics = run_evaluation(spark, points, str(tmp_path), "point_id", clusters=2, min_points=2, score_noise=False)
+    assert metrics.collect()[1][1:] == pytest.approx((2, (7 / 9 + 5 / 7) / 2, 0.25, 32))
+
+
 def test_methods_without_real_clusters_get_no_indices(spark, tmp_path):
     metrics = run_evaluation(spark, points_table(spark, [0, 10, 20, 30]), str(tmp_path), "point_id")
     assert metrics.collect() == [

@@ -31,6 +31,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "evaluate": clustering.run_evaluation,
     "choose-k": clustering.run_cluster_count_search,
     "hierarchy": clustering.run_hierarchy,
+    "cut": clustering.run_hierarchy_cut,
     "interpret": reporting.run_interpretation,
     "detect": detection.run_detection,
     "train": training.run_training,

@@ -25,7 +25,7 @@ from tillsight.operators.features import (
     customer_facts,
 )
 from tillsight.operators.joins import Lookup
-from tillsight.operators.ranking import range_slice
+from tillsight.operators.ranking import range_slices
 from tillsight.runtime import checkpoint
 from tillsight.schema import DOUBLE, INVOICE_FIELDS, LONG, struct
 
@@ -67,22 +67,27 @@ def add_running_features(lines: DataFrame, line_count: int, added: DataFrame, hi
         lines: ``line_count`` clean lines with their line features, all later than ``history``.
         added: their :func:`new_facts`.
     """
-    slice_no = range_slice(lines, "txn_id", line_count)
+    slice_no, last_slice = range_slices(lines, "txn_id", line_count)
     past = checkpoint(customer_days(history).withColumn("slice", F.lit(-1)))
     firsts = added.where(_IS_FIRST).withColumnRenamed("first_txn", "txn_id").withColumn("slice", slice_no)
     steps = _stack(
         lines.withColumns({total: F.expr(term) for total, term in LINE_TOTALS.items()} | {"is_line": F.lit(True)}),
         firsts.select("customer_id", "txn_id", *DISTINCT_TOTALS),
-        checkpoint(_gap_changes(firsts.where("moments = 1"), past)),
+        checkpoint(_gap_changes(firsts.where("moments = 1"), past, last_slice)),
     ).withColumn("slice", slice_no)
 
-    per_slice = _stack(steps, past).groupBy("customer_id", "slice").agg(*(F.expr(f"sum({t}) AS {t}") for t in _RUNNING))
-    earlier_slices = "PARTITION BY customer_id ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    opening = per_slice.withColumns({t: F.expr(f"sum({t}) OVER ({earlier_slices})") for t in _RUNNING})
+    # Where a slice closes, the customer's next one opens.
+    closing = _stack(steps.where(F.col("slice") < last_slice), past).groupBy("customer_id", "slice")
+    in_turn = "PARTITION BY customer_id ORDER BY slice"
+    opening = closing.agg(*(F.expr(f"sum({total}) AS {total}") for total in _RUNNING)).selectExpr(
+        "customer_id",
+        f"lead(slice, 1, {last_slice}) OVER ({in_turn}) AS slice",
+        *(f"sum({total}) OVER ({in_turn}) AS {total}" for total in _RUNNING),
+    )
 
     # An opening row has no txn_id and sorts first; all steps of one txn_id are summed together.
-    so_far = "PARTITION BY customer_id, slice ORDER BY txn_id"
-    running = _stack(steps, opening).withColumns({t: F.expr(f"ifnull(sum({t}) OVER ({so_far}), 0)") for t in _RUNNING})
+    so_far = "ifnull(sum({}) OVER (PARTITION BY customer_id, slice ORDER BY txn_id), 0)".format
+    running = _stack(steps, opening).withColumns({total: F.expr(so_far(total)) for total in _RUNNING})
     return running.where("is_line").selectExpr(*lines.columns, *FEATURES_FROM_TOTALS)
 
 
@@ -90,13 +95,14 @@ def _stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def _gap_changes(moments: DataFrame, past: DataFrame) -> DataFrame:
+def _gap_changes(moments: DataFrame, past: DataFrame, last_slice: int) -> DataFrame:
     """How each new timestamp changes its customer's ``gap_days``; a late one splits the gap that it falls in.
 
     Gaps within a day are 0, so all that a slice needs from earlier ones is each day's first and
     last moment as they then stood.
     """
-    days = moments.groupBy("customer_id", "slice", F.col("invoice_date").cast("date").alias("day")).agg(
+    followed = moments.where(F.col("slice") < last_slice)
+    days = followed.groupBy("customer_id", "slice", F.col("invoice_date").cast("date").alias("day")).agg(
         F.min("invoice_date").alias("first_moment"), F.max("invoice_date").alias("last_moment")
     )
     same_day = Window.partitionBy("customer_id", "day").orderBy("slice")
@@ -106,7 +112,7 @@ def _gap_changes(moments: DataFrame, past: DataFrame) -> DataFrame:
         F.col("slice").alias("since"),
         F.lead("slice").over(same_day).alias("until"),
         F.array(F.min("first_moment").over(same_day), F.max("last_moment").over(same_day)).alias("ends"),
-        F.collect_set("slice").over(Window.partitionBy("customer_id")).alias("slices"),
+        F.array_append(F.collect_set("slice").over(Window.partitionBy("customer_id")), last_slice).alias("slices"),
     )
     known = spans.selectExpr(
         "customer_id",

@@ -46,11 +46,13 @@ class Lookup:
         salts = F.greatest(F.ceil(F.col(self.matches) / rows_per_salt), F.lit(1))
         lookup = self.table.withColumn("_salts", salts).drop(self.matches)
         hot_keys = lookup.where("_salts > 1").select(*keys, "_salts")
-        salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn(
-            "_salt", F.pmod(F.xxhash64(row_id), F.coalesce("_salts", F.lit(1)))
-        )
+        # The salt is mixed with a hash of the key and compared first, which spares the sort most key comparisons.
+        key_hash = F.xxhash64(*keys)
+        own_salt = F.pmod(F.xxhash64(row_id), F.coalesce("_salts", F.lit(1)))
+        salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", key_hash.bitwiseXOR(own_salt))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-        return salted.join(repeated.hint("merge"), [*keys, "_salt"]).select(*columns)
+        repeated = repeated.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt")))
+        return salted.join(repeated.hint("merge"), ["_salt", *keys]).select(*columns)
 
 
 def _row_bytes(fields: StructType, parent: str = "") -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions.batches import sum_over_batches
-from tillsight.functions.sql_text import double, double_array, finite, quoted
+from tillsight.functions.sql_text import double, double_array, finite, quoted, string
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.operators.scaling import Moments, Scaler
 from tillsight.runtime import small_table
@@ -68,14 +68,8 @@ def _is_filled(field: T.StructField) -> str:
 
 def missing_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count and percentage of null or NaN values per column."""
-    schema = table.schema
-    counts = _per_column(
-        table,
-        [
-            f"'{name}' AS column_name, count_if(NOT {_is_filled(schema[name])}) AS missing_count, count(*) AS total"
-            for name in columns
-        ],
-    )
+    row = "{} AS column_name, count_if(NOT {}) AS missing_count, count(*) AS total".format
+    counts = _per_column(table, [row(string(name), _is_filled(table.schema[name])) for name in columns])
     return counts.selectExpr("column_name", "missing_count", "try_divide(100 * missing_count, total) AS missing_pct")
 
 
@@ -89,7 +83,7 @@ def table_summary(table: DataFrame, stages: Mapping[str, str]) -> DataFrame:
     return _per_column(
         table,
         [
-            f"""'{stage}' AS stage, '{field.name}' AS column_name, {number} AS column_no,
+            f"""{string(stage)} AS stage, {string(field.name)} AS column_name, {number} AS column_no,
                 '{kind(field)}' AS column_kind, count_if({condition}) AS row_count,
                 count_if(({condition}) AND {_is_filled(field)}) AS filled_count"""
             for stage, condition in stages.items()
@@ -244,7 +238,7 @@ def estimate_quartiles(records: DataFrame, features: Sequence[str], rank_error:
     sketched = _per_column(
         records,
         [
-            f"""'{name}' AS feature_name, count({finite(name)}) AS value_count,
+            f"""{string(name)} AS feature_name, count({finite(name)}) AS value_count,
                 approx_percentile({finite(name)}, array{QUARTILES}, {math.ceil(1 / rank_error)}) AS quartiles"""
             for name in features
         ],
@@ -257,7 +251,7 @@ def scaling_check(records: DataFrame, scaler: Scaler) -> DataFrame:
     return _per_column(
         scaler.transform(records, prefix="scaled_"),
         [
-            f"""'{name}' AS feature_name, count_if({finite(name)} IS NULL) AS missing_count,
+            f"""{string(name)} AS feature_name, count_if({finite(name)} IS NULL) AS missing_count,
                 {double(fill)} AS fill_value, {double(mean)} AS mean_value, {double(scale)} AS scale_value,
                 round(avg({quoted("scaled_" + name)}), 6) AS scaled_mean,
                 round(stddev_samp({quoted("scaled_" + name)}), 6) AS scaled_sd"""
@@ -266,6 +260,21 @@ def scaling_check(records: DataFrame, scaler: Scaler) -> DataFrame:
     )
 
 
+def feature_drift(records: DataFrame, scaler: Scaler) -> DataFrame:
+    """How new records differ from those that ``scaler`` was fitted on, as a sign that the model is due for retraining.
+
+    Without drift, ``mean_shift`` (in training deviations) is near 0 and ``spread_ratio`` near 1.
+    """
+    return _per_column(
+        scaler.transform(records, prefix="scaled_"),
+        [
+            f"""{string(name)} AS feature_name, avg(int({finite(name)} IS NULL)) AS missing_share,
+                avg({quoted("scaled_" + name)}) AS mean_shift, stddev_pop({quoted("scaled_" + name)}) AS spread_ratio"""
+            for name in scaler.features
+        ],
+    )
+
+
 def feature_correlations(spark: SparkSession, features: Sequence[str], moments: Moments) -> DataFrame:
     """The lower triangle of the correlation matrix; null where a feature is constant."""
     matrix = moments.correlation
@@ -284,7 +293,5 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
         value = "1D" if a == b else f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
         return f"if(min({a}) < max({a}) AND min({b}) < max({b}), {value}, null)"
 
-    return _per_column(
-        table,
-        [f"'{a}' AS column_a, '{b}' AS column_b, {pearson(a, b)} AS correlation" for a in columns for b in columns],
-    )
+    row = "{} AS column_a, {} AS column_b, {} AS correlation".format
+    return _per_column(table, [row(string(a), string(b), pearson(a, b)) for a in columns for b in columns])

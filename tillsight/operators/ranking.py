@@ -26,14 +26,14 @@ def top_rows(table: DataFrame, order: Sequence[Column | str], k: int = TOP_K, wi
     return table.orderBy(*order).limit(k).withColumn("place", place)
 
 
-def range_slice(table: DataFrame, column: str, row_count: int) -> Column:
-    """A slice number that rises with the integer ``column`` and gives each slice one task's worth of rows."""
+def range_slices(table: DataFrame, column: str, row_count: int) -> tuple[Column, int]:
+    """Cut the integer ``column`` into ranges of one task's worth of rows: a row's slice, from 0, and the last one."""
     slices = math.ceil(row_count / Limits.of(table.sparkSession).group_rows)
     cuts = []
     if slices > 1:
         shares = [step / slices for step in range(1, slices)]
         cuts = table.agg(F.percentile_approx(column, shares, 20 * slices)).first()[0]
-    return F.expr(f"int({_binary_search(quoted(column), cuts, 0)})")
+    return F.expr(f"int({_binary_search(quoted(column), cuts, 0)})"), len(cuts)
 
 
 def _binary_search(value: str, cuts: Sequence[int], first: int) -> str:
@@ -51,7 +51,8 @@ def number_rows(table: DataFrame, order: str, name: str) -> DataFrame:
     Rows are numbered within range slices, and each slice starts where the slices before it end.
     """
     table, row_count = checkpoint_counted(table)
-    sliced = table.withColumn("_slice", range_slice(table, order, row_count))
+    slice_no, _ = range_slices(table, order, row_count)
+    sliced = table.withColumn("_slice", slice_no)
     sizes = sliced.groupBy("_slice").count()
     starts = sizes.select("_slice", (F.sum("count").over(Window.orderBy("_slice")) - F.col("count")).alias("_start"))
     numbered = sliced.withColumn("_position", F.row_number().over(Window.partitionBy("_slice").orderBy(order)))

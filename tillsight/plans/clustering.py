@@ -16,7 +16,7 @@ from tillsight.operators.kmeans import CLUSTERS, assign_together, fit_kmeans, fi
 from tillsight.operators.model import Model
 from tillsight.operators.quality import ClusterShapes, calinski_harabasz, davies_bouldin
 from tillsight.operators.silhouette import estimate_silhouette, overall_silhouette, with_overall_silhouette
-from tillsight.operators.ward import ward_clusters, ward_merge_tree
+from tillsight.operators.ward import cut_merge_tree, ward_clusters, ward_merge_tree
 from tillsight.runtime import checkpoint, run_together, small_table
 from tillsight.schema import DOUBLE, LONG, TEXT, coordinates, struct
 from tillsight.sources.model_store import save_model
@@ -164,3 +164,12 @@ def run_cluster_count_search(
 def run_hierarchy(spark: SparkSession, source: Source, output: str, key: str = "txn_id") -> DataFrame:
     """Store every Ward merge, so that the hierarchy can be drawn, or cut at any number of segments."""
     return Workspace(spark, output).store("ward_merges", ward_merge_tree(read_points(spark, source, key), key))
+
+
+def run_hierarchy_cut(
+    spark: SparkSession, source: Source, output: str, key: str = "txn_id", clusters: int = CLUSTERS
+) -> DataFrame:
+    """Label the points by cutting the stored hierarchy, without building it again."""
+    workspace = Workspace(spark, output)
+    merges = read_table(spark, workspace.table_path("ward_merges"))
+    return workspace.store("ward_labels", cut_merge_tree(merges, read_points(spark, source, key), key, clusters))

@@ -14,12 +14,14 @@ from tillsight.operators.thresholds import estimated_threshold, exact_threshold,
 from tillsight.plans.detection import SCORE_BINS, merge_columns, run_detection
 from tillsight.queries.inputs import (
     CLUSTER_STEP,
+    EMBEDDING,
     LINE_POINT_STEPS,
     PERSONA_STEP,
     POINT_STEP,
     RECORD_POINT_STEPS,
     SCORE_STEPS,
     behavior_points,
+    feature_records,
     modelled_lines,
     modelled_points,
     modelled_records,
@@ -192,6 +194,16 @@ MERGE_ANOMALY_COLUMNS_SQL = statement(
 )
 
 
+def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many embedded lines the saved forest flags; a share far from 1% calls for a new threshold."""
+    return anomalies.anomaly_counts(modelled_points(spark, data_dir, "forest"))
+
+
+_COUNTS = """count(*) FILTER (anomaly_score >= 0) AS normal_count, count(*) FILTER (anomaly_score < 0) AS anomaly_count,
+             avg((anomaly_score < 0)::INT) AS anomaly_share"""
+ANOMALY_COUNTS_SQL = statement(POINT_STEP, SCORE_STEPS, f"SELECT {_COUNTS} FROM scores")
+
+
 def segment_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal and flagged feature records in each named segment."""
     scored = modelled_records(spark, data_dir, "centroids", "forest", "personas")
@@ -203,9 +215,8 @@ SEGMENT_ANOMALY_COUNTS_SQL = statement(
     CLUSTER_STEP,
     SCORE_STEPS,
     PERSONA_STEP,
-    """SELECT cluster_id, profile_meaning, count(*) FILTER (anomaly_score >= 0) AS normal_count,
-              count(*) FILTER (anomaly_score < 0) AS anomaly_count, avg((anomaly_score < 0)::INT) AS anomaly_share
-       FROM clusters JOIN scores USING (id) JOIN personas USING (cluster_id) GROUP BY ALL""",
+    f"""SELECT cluster_id, profile_meaning, {_COUNTS}
+        FROM clusters JOIN scores USING (id) JOIN personas USING (cluster_id) GROUP BY ALL""",
 )
 
 
@@ -228,6 +239,24 @@ TOP_ANOMALIES_SQL = statement(
 )
 
 
+def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every flagged feature record, the three features in which it is most unusual."""
+    model = load_model(spark, data_dir, [*EMBEDDING, "forest"])
+    return anomalies.anomaly_reasons(model.transform(feature_records(spark, data_dir)), "record_id", model.scaler)
+
+
+ANOMALY_REASONS_SQL = statement(
+    RECORD_POINT_STEPS,
+    SCORE_STEPS,
+    """SELECT id AS record_id,
+              (row_number() OVER (PARTITION BY id ORDER BY abs(deviations) DESC, feature_name))::INT AS reason_no,
+              feature_name, x AS feature_value, deviations
+       FROM (SELECT *, (coalesce(x, fill_value) - mean_value) / scale_value AS deviations
+             FROM feature_values JOIN saved_scaler USING (feature_name)) JOIN scores USING (id)
+       WHERE anomaly_score < 0 QUALIFY reason_no <= 3""",
+)
+
+
 def flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers behind flagged invoice lines, with the revenue involved, to check for fraud or bulk buying."""
     return anomalies.flagged_customers(modelled_lines(spark, data_dir, "forest"))

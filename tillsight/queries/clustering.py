@@ -111,6 +111,23 @@ CLUSTER_NOISE_SUMMARY_SQL = " UNION ALL ".join(
 )
 
 
+def density_radius_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The radius at which given shares of the embedded lines have 15 points in reach, to tune the density setting."""
+    return density.radius_profile(behavior_points(spark, data_dir), KEY)
+
+
+DENSITY_RADIUS_PROFILE_SQL = statement(
+    POINT_STEP,
+    """
+reach AS (
+    SELECT list_distance(a.v, b.v) AS distance FROM points a, points b
+    QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY distance) = 15)""",
+    f"""SELECT unnest({list(density.CORE_SHARES)}::DOUBLE[]) AS core_share,
+               unnest(quantile_cont(distance, {list(density.CORE_SHARES)})) AS radius
+        FROM reach HAVING count(*) > 0""",
+)
+
+
 def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All embedded lines cut into five segments by exact Ward clustering."""
     return ward.ward_clusters(behavior_points(spark, data_dir), KEY)

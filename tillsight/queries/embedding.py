@@ -17,6 +17,7 @@ from tillsight.queries.inputs import (
     behavior_points,
     feature_columns,
     feature_records,
+    feature_values_step,
     statement,
 )
 from tillsight.runtime import scratch_folder
@@ -56,6 +57,20 @@ SCALING_CHECK_SQL = statement(
 )
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's mean and spread have moved since the saved model was trained."""
+    return profiling.feature_drift(feature_records(spark, data_dir), load_model(spark, data_dir, ["scaler"]).scaler)
+
+
+FEATURE_DRIFT_SQL = statement(
+    feature_values_step("feature_records", "record_id"),
+    """SELECT feature_name, 1 - count(x) / count(*) AS missing_share,
+              (avg(coalesce(x, fill_value)) - mean_value) / scale_value AS mean_shift,
+              stddev_pop(coalesce(x, fill_value)) / scale_value AS spread_ratio
+       FROM feature_values JOIN saved_scaler USING (feature_name) GROUP BY feature_name, mean_value, scale_value""",
+)
+
+
 def embed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the records and run the embedding job; returns their coordinates on the axes with 95% of the variance."""
     records = feature_records(spark, data_dir)

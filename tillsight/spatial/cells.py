@@ -2,7 +2,7 @@
 
 A task holds the *residents* of its cell in memory. Points from other cells that may have a
 neighbour there are sent to it as *visitors* and streamed past the residents, so memory stays
-bounded however many arrive.
+bounded however many arrive; a cell with very many is given several tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tillsight.functions.batches import Block, map_blocks
 from tillsight.functions.sql_text import double_array, quoted
 from tillsight.operators.sampling import sample_exact
+from tillsight.runtime import checkpoint, small_table
 from tillsight.schema import DOUBLES, FLAG, INT, LONG, coordinates, struct
 from tillsight.session import Limits
 from tillsight.spatial.kdtree import Enters, KdTree
@@ -35,7 +36,7 @@ MAX_DEPTH = 16
 MAX_SAMPLE = 2**21
 SAMPLE_PER_CELL = 64
 MIN_CELL_POINTS = 200
-# Up to this many points, a further pass to narrow down the visits costs more than the visits it saves.
+# Up to this many points, a further pass to narrow down or even out the visits costs more than it saves.
 FEW_POINTS = 500_000
 
 CellWork = Callable[[Block, Iterator[Block]], Iterable[Block]]
@@ -88,7 +89,7 @@ class Cells:
         return self.tree.leaves * self.shards
 
     @property
-    def worth_narrowing(self) -> bool:
+    def is_large(self) -> bool:
         return self.point_count > FEW_POINTS
 
     def place(self, points: DataFrame) -> DataFrame:
@@ -118,8 +119,25 @@ class Cells:
                     yield points[leaving].with_columns(cell=cell, visiting=True)
 
     def apply(self, placed: DataFrame, work: CellWork, schema: StructType) -> DataFrame:
+        """One task per cell."""
         return apply_in_cells(placed, self.count, work, schema)
 
+    def receive(self, placed: DataFrame, work: CellWork, schema: StructType) -> DataFrame:
+        """Like :meth:`apply`, but a cell that draws a crowd shares its visitors among several tasks.
+
+        Each of those *lanes* gets a copy of the residents, told apart by ``lane``, which counts from 0.
+        """
+        if not self.is_large:
+            return self.apply(placed.withColumn("lane", F.lit(0)), work, schema)
+        spark, placed = placed.sparkSession, checkpoint(placed)
+        sizes = Block.from_arrow(placed.groupBy("cell").agg(F.count_if("visiting").alias("visitors")).toArrow())
+        lanes = 1 + sizes.visitors // Limits.of(spark).group_rows
+        layout = zip(sizes.cell, lanes, np.cumsum(lanes) - lanes, strict=True)
+        sized = placed.join(F.broadcast(small_table(spark, layout, "cell int, lanes int, first int")), "cell")
+        lane = F.expr("explode(if(visiting, array(int(pmod(hash(id), lanes))), sequence(0, lanes - 1)))")
+        addressed = sized.withColumn("lane", lane).withColumn("cell", F.expr("first + lane")).drop("lanes", "first")
+        return apply_in_cells(addressed, max(1, int(lanes.sum())), work, schema)
+
 
 def apply_in_cells(rows: DataFrame, cell_count: int, work: CellWork, schema: StructType) -> DataFrame:
     """Shuffle rows to their ``cell`` and run ``work(residents, visitors)`` in each cell that has residents.

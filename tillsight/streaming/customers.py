@@ -31,9 +31,13 @@ class _HistoryJob(StreamJob):
         return add_line_features(clean_lines(stream)).drop("description")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        customers = Lookup(batch.groupBy("customer_id").count(), "customer_id", matches="count")
-        earlier = customers.attach(self.history.read(before=number), "first_txn")
-        self.history.add(new_facts(batch, earlier), number)
+        history = self.history.read(before=number)
+        customers, _ = run_together(
+            self.spark,
+            lambda: Lookup(batch.groupBy("customer_id").count(), "customer_id", matches="count"),
+            lambda: self.history.add(new_facts(batch, history), number),
+        )
+        earlier = customers.attach(history, "first_txn")
         self.table.add(self.outcome(batch, customers.total_matches, self.history.added_by(number), earlier), number)
 
     @abstractmethod
