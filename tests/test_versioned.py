@@ -30,10 +30,13 @@ def test_later_rows_replace_earlier_ones_for_any_reader(spark, table):
     assert table.read().collect() == [("lamp", 9)]
 
 
-def test_a_repeated_version_is_skipped(spark, tmp_path):
+def test_the_last_version_may_repeat_but_a_writer_out_of_step_is_refused(spark, tmp_path):
     appended = VersionedTable(spark, str(tmp_path))
-    for version, pieces in ((0, 1), (1, 2), (1, 5), (0, 5)):
+    for version, pieces in ((0, 1), (1, 2), (1, 5)):
         appended.add(stock(spark, mug=pieces), version)
+    for version in (0, 3):
+        with pytest.raises(ValueError, match="is at version 1"):
+            appended.add(stock(spark, mug=5), version)
     assert sorted(appended.read().collect()) == [("mug", 1), ("mug", 2)]
 
 

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods, so Spark should not fuse operators into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job generates more classes than the default cache holds, and its steps repeat them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

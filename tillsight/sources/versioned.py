@@ -57,8 +57,8 @@ class VersionedTable:
 
         Args:
             before: leave out this version and later ones.
-            narrow: a filter on the key, applied before the versions are reconciled so that only
-                the rows it keeps are shuffled.
+            narrow: a filter on columns that never change for a key. It is applied before the
+                versions are reconciled, so that only the rows it keeps are shuffled.
         """
         live = _since_last_snapshot([v for v in self.versions() if before is None or v.number < before])
         if not live:
@@ -88,7 +88,7 @@ class VersionedTable:
         self._write(rows, SNAPSHOT, version, self.versions())
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
-        """Upsert ``rows`` by key, or append them. A ``version`` already committed is skipped."""
+        """Upsert ``rows`` by key, or append them. A repeat of the last ``version`` is skipped."""
         earlier = self.versions()
         self._write(rows, CHANGES, version, earlier)
         if self.key and len(_since_last_snapshot(earlier)) >= MAX_PENDING_CHANGES:
@@ -96,7 +96,7 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Fold the pending changes into a snapshot, so that readers need not reconcile them."""
-        self.read().write.parquet(self._new_folder(self.versions()[-1].number, SNAPSHOT))
+        self._commit(self.read(), self.versions()[-1].number, SNAPSHOT)
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last write needs, for a retention job to remove."""
@@ -119,13 +119,14 @@ class VersionedTable:
         number = last + 1 if version is None else version
         if self.key and not earlier:
             files.write_note(self.spark, self._key_path, "\n".join(self.key))
-        if earlier and number > last + 1:
-            raise ValueError(f"{self.path} ends at version {last}, so version {number} would leave a gap")
+        if earlier and number not in (last, last + 1):
+            raise ValueError(f"{self.path} is at version {last}, which version {number} neither repeats nor follows")
         if number > last:
-            rows.write.parquet(self._new_folder(number, kind))
+            self._commit(rows, number, kind)
 
-    def _new_folder(self, number: int, kind: str) -> str:
-        return f"{self.path}/{number:0{_DIGITS}d}/{kind}-{uuid.uuid4().hex[:8]}"
+    def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{number:0{_DIGITS}d}/{kind}-{uuid.uuid4().hex[:8]}")
 
 
 def _since_last_snapshot(versions: list[Version]) -> list[Version]:

@@ -41,26 +41,25 @@ class CentroidTracking(StreamJob):
         saved_weight: float = SAVED_WEIGHT,
     ) -> None:
         super().__init__(spark, output)
-        self.saved, self.half_life = saved, half_life
+        self.saved, self.half_life, self.saved_weight = saved, half_life, saved_weight
         self.table = self.workspace.versioned("tracked_centroids", schema=_STATE)
-        self._store(0, saved.positions, np.full(len(saved.ids), saved_weight), np.zeros_like(saved.ids))
 
     def centroids(self) -> Centroids:
         """The current centroids, to be saved as part of a model."""
         return self.saved.moved_to(self._state().centroid)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        state = self._state(before=number + 1)
+        state = self._state(before=number)
         (fit,) = measure_assignments(batch, [self.saved.moved_to(state.centroid)])
         weight = state.weight * 0.5 ** (fit.counts.sum() / self.half_life) + fit.counts
         pull = fit.counts / np.where(fit.counts > 0, weight, 1)
         positions = state.centroid + pull[:, None] * (fit.means - state.centroid)
-        self._store(number + 1, positions, weight, state.point_count + fit.counts)
+        drift = np.linalg.norm(positions - self.saved.positions, axis=1)
+        rows = zip(self.saved.ids, positions.tolist(), weight, state.point_count + fit.counts, drift, strict=True)
+        self.table.replace(small_table(self.spark, rows, _STATE).coalesce(1), number)
 
     def _state(self, before: int | None = None) -> Block:
-        return Block.from_arrow(self.table.read(before).toArrow().sort_by("cluster_id"))
-
-    def _store(self, version: int, positions: np.ndarray, weight: np.ndarray, seen: np.ndarray) -> None:
-        drift = np.linalg.norm(positions - self.saved.positions, axis=1)
-        rows = zip(self.saved.ids, positions.tolist(), weight, seen, drift, strict=True)
-        self.table.replace(small_table(self.spark, rows, _STATE).coalesce(1), version)
+        stored = self.table.read(before).toArrow().sort_by("cluster_id")
+        if len(stored):
+            return Block.from_arrow(stored)
+        return Block(centroid=self.saved.positions).with_columns(weight=self.saved_weight, point_count=0)
