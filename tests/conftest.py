@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
+from tests.samples import copy_with_odd_rows
 from tillsight.session import SETTING_PREFIX, session_builder
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -23,13 +25,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir(tmp_path_factory):
+    return copy_with_odd_rows(Path(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path_factory.mktemp("data"))
 
 
 @pytest.fixture(scope="session")
-def larger_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def larger_data_dir(tmp_path_factory):
+    return copy_with_odd_rows(Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("data"))
 
 
 @pytest.fixture

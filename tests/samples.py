@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import shutil
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tillsight.runtime import small_table
-from tillsight.schema import INVOICE_LINES, component_names, numeric_table
+from tillsight.schema import FEATURES, INVOICE_LINES, component_names, numeric_table
+from tillsight.sources.model_store import PIECES
 
 at = datetime.fromisoformat
 
@@ -88,6 +94,34 @@ def lattice(count: int = 500, side: int = 9, dimensions: int = 3, seed: int = 0)
     return np.random.default_rng(seed).integers(side, size=(count, dimensions)).astype(float)
 
 
+def odd_rows() -> dict[str, list[tuple]]:
+    """For each input table, rows that are null, damaged, extreme or repeated, under keys of their own."""
+    width, nan, inf = len(FEATURES), float("nan"), float("inf")
+    features = [[None] * width, [nan] * width, [inf, -inf, nan] * 5, [-3.0] * width, *[[2.0] * width] * 60]
+    points = [[0.0] * 10, [-0.0] * 10, [40.0] * 10, *[[0.5] * 10] * 45]
+    exports = ['1,2,"open,4', '1,2,9" mug,4,,1,7,UK', ",,,,,,,", '1,007," ""a"", b ",+4,NA,1e-05,7.0,"<NA>"', " "]
+    nulls = json.dumps(dict.fromkeys(FEATURES))
+    payloads = [None, "", "null", "{}", f"[{nulls}]", nulls + "x", nulls, nulls.replace("null", '"1"')]
+    return {
+        "invoice_lines": [(10**12 + txn_id, *rest) for txn_id, *rest in untidy_lines()],
+        "export_lines": [(-number, "odd.csv", text) for number, text in enumerate(exports)],
+        "feature_records": [(-number, None, *values) for number, values in enumerate(features)],
+        "score_requests": 2 * [(-number, None, None, payload) for number, payload in enumerate(payloads)],
+        "behavior_points": [(-(10**12) * number, *vector) for number, vector in enumerate(points)],
+    }
+
+
+def copy_with_odd_rows(source: Path, target: Path) -> str:
+    """A data folder with the saved model of ``source``, and its input tables followed by :func:`odd_rows`."""
+    for name, _ in PIECES.values():
+        shutil.copyfile(source / f"{name}.parquet", target / f"{name}.parquet")
+    for name, rows in odd_rows().items():
+        given = pq.read_table(source / f"{name}.parquet")
+        added = pa.table(list(zip(*rows, strict=True)), schema=given.schema)
+        pq.write_table(pa.concat_tables([given, added]), target / f"{name}.parquet")
+    return str(target)
+
+
 def column(table: DataFrame, name: str, key: str = "point_id") -> np.ndarray:
     """One column in key order."""
     return np.array(table.select(key, name).toArrow().sort_by(key)[name].to_pylist())

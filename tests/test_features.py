@@ -6,9 +6,9 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import HAND_CHECKED_LINES, at, lines_table, untidy_lines
-from tillsight.operators import sales
 from tillsight.operators.cleaning import clean_lines, cleaning_funnel
 from tillsight.operators.features import add_features, add_order_features, customer_features
+from tillsight.operators.sales import SalesReports, estimate_entity_counts
 from tillsight.queries.features import BUILD_FEATURES_SQL, EXPLORE_ORDER_FEATURES_SQL
 from tillsight.schema import CUSTOMER_FEATURES, PROCESSED_LINES
 from tillsight.sources.tables import write_table
@@ -71,15 +71,21 @@ def test_the_processed_table_has_its_declared_schema(spark):
     assert add_features(lines_table(spark, [])).schema.simpleString() == PROCESSED_LINES.simpleString()
 
 
-def test_hand_checked_sales_reports(lines):
-    assert sales.monthly_revenue(lines).collect() == [(1, 150.0)]
-    assert sales.monthly_revenue(lines, by_year=True).collect() == [(2024, 1, 130.0), (2025, 1, 20.0)]
-    assert sales.top_products(lines).collect() == [("mug", 14, 1), ("lamp", 2, 2), ("rug", 1, 3)]
-    assert sales.top_countries_by_revenue(lines, k=2).collect() == [("UK", 80.0, 1), ("FR", 40.0, 2)]
+@pytest.mark.parametrize(
+    "shared", [[], ["stock_code", "description", "customer_id", "country", "invoice_month"]], ids=["alone", "one scan"]
+)
+def test_hand_checked_sales_reports(lines, shared):
+    sales = SalesReports(lines, shared)
+    assert sales.entity_counts().collect() == [(3, 3, 3)]
+    assert sales.monthly_revenue().collect() == [(1, 150.0)]
+    assert sales.monthly_revenue(by_year=True).collect() == [(2024, 1, 130.0), (2025, 1, 20.0)]
+    assert sales.top_products().collect() == [("mug", 14, 1), ("lamp", 2, 2), ("rug", 1, 3)]
+    assert sales.top_countries_by_revenue(k=2).collect() == [("UK", 80.0, 1), ("FR", 40.0, 2)]
 
 
 def test_tied_products_are_ranked_by_code_point(spark):
     rows = [(number, "A", "S", name, 1, None, 1.0, 1, None) for number, name in enumerate(["é", "b", "", "Z"])]
-    assert [row.description for row in sales.top_products(lines_table(spark, rows)).collect()] == ["", "Z", "b", "é"]
-    assert sales.top_countries_by_lines(lines_table(spark, rows)).count() == 0
-    assert sales.estimate_entity_counts(lines_table(spark, rows)).collect() == [(4, 1, 1, 0)]
+    sales = SalesReports(lines_table(spark, rows))
+    assert [row.description for row in sales.top_products().collect()] == ["", "Z", "b", "é"]
+    assert sales.top_countries_by_lines().count() == 0
+    assert estimate_entity_counts(lines_table(spark, rows)).collect() == [(4, 1, 1, 0)]

@@ -45,7 +45,7 @@ def expected_embedding(records: pd.DataFrame) -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def points(larger_data_dir):
-    """The embedded lines; a point's row is its id minus one."""
+    """The embedded lines in the order of their ids."""
     return frame(run_sql("FROM behavior_points", larger_data_dir)).drop(columns="point_id").to_numpy()
 
 

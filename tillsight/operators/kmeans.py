@@ -19,7 +19,7 @@ from tillsight.functions.batches import sum_over_batches, to_matrix
 from tillsight.functions.columns import with_costly_columns
 from tillsight.functions.sql_text import double, quoted, squared_distance
 from tillsight.operators.sampling import uniform_draw
-from tillsight.runtime import small_table
+from tillsight.runtime import collect_bounded, small_table
 from tillsight.schema import SEED, coordinates, require_columns
 from tillsight.spatial.index import distance_tile, squared_distances, true_entries
 from tillsight.spatial.kdtree import SLACK
@@ -181,16 +181,18 @@ def fit_kmeans_together(
 
     moving = {k: Centroids.numbered(columns, _starting_positions(sample, weights, k, seed)) for k in cluster_counts}
     fits: dict[int, Assignment] = {}
-    complete: set[int] = set()
+    # For a fit whose clusters were all occupied: the inertia that the next pass must fall below to be worth keeping.
+    targets: dict[int, float] = {}
     for _ in range(MAX_PASSES):
         for k, fit in zip(list(moving), measure_assignments(points, list(moving.values())), strict=True):
-            if k in complete and fits[k].inertia - fit.inertia <= tolerance * fits[k].inertia:
+            if fit.inertia >= targets.pop(k, np.inf):
                 del moving[k]
                 continue
             occupied = fit.means[fit.counts > 0]
-            spare = _farthest_points(points, fit, k - len(occupied))
-            fits[k], moving[k] = fit, Centroids.numbered(columns, np.vstack([occupied, spare]))
-            (complete.add if fit.counts.all() and not len(spare) else complete.discard)(k)
+            restarts = _farthest_points(points, fit, k - len(occupied))
+            fits[k], moving[k] = fit, Centroids.numbered(columns, np.vstack([occupied, restarts]))
+            if fit.counts.all() and not len(restarts):
+                targets[k] = (1 - tolerance) * fit.inertia
         if not moving:
             break
     return fits
@@ -244,7 +246,8 @@ def _seeding_sample(
     remoteness = F.expr(squared_distance(map(quoted, columns), map(double, mean))) / variance if variance else F.lit(1)
     chance = F.least(size / (2 * count) * (1 + remoteness), F.lit(1.0))
     drawn = points.select(*columns, chance.alias("_chance"), uniform_draw(key, seed).alias("_draw"))
-    rows = to_matrix(drawn.where("_draw < _chance").toArrow().sort_by("_draw").columns)
+    sample = collect_bounded(drawn.where("_draw < _chance"), 4 * size, "the seeding sample")
+    rows = to_matrix(sample.sort_by("_draw").columns)
     return rows[:, :-2], 1 / rows[:, -2]
 
 

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a column in one task. Here a pass counts the
 values into ordered buckets instead, and the counts say which bucket holds a wanted rank. The next
-pass looks only inside that bucket. Two passes settle most tables and four settle 10^12 rows;
-nothing but bucket counts is shuffled or fetched, however the values are skewed.
+pass looks only inside that bucket, and reads only the columns that are still open. Two passes settle
+most tables and four settle 10^12 rows; only bucket counts are shuffled or fetched.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.sql_text import double_array, quoted
+from tillsight.functions.sql_text import quoted
 from tillsight.runtime import collect_bounded, small_table
 
 BUCKETS = 4096
@@ -56,19 +56,21 @@ def grouped_quantiles(
     table: DataFrame, columns: Sequence[str], shares: Sequence[float], by: str | None
 ) -> dict[int, dict[str, list[float]]]:
     """:func:`exact_quantiles` for each value of ``by``, a non-null integer column with few values."""
-    values = table.selectExpr(
-        f"bigint({quoted(by) if by else 0}) AS group", f"posexplode({double_array(columns)}) AS (column_no, value)"
-    ).where("abs(value) < double('inf')")
+
+    def values(column_nos: Iterable[int]) -> DataFrame:
+        cells = ", ".join(f"({no} AS column_no, double({quoted(columns[no])}) AS value)" for no in sorted(column_nos))
+        stacked = table.selectExpr(f"bigint({quoted(by) if by else 0}) AS group", f"inline(array({cells}))")
+        return stacked.where("abs(value) < double('inf')")
 
     sizes: dict[tuple[int, int], int] = {}
     brackets: dict[_Rank, _Bracket] = {}
-    for (group, column_no), buckets in _histograms(values, ["group", "column_no"], _FIRST_BUCKET):
+    for (group, column_no), buckets in _histograms(values(range(len(columns))), ["group", "column_no"], _FIRST_BUCKET):
         sizes[group, column_no] = size = int(buckets["rows"].sum())
         positions = {step(share * (size - 1)) for share in shares for step in (math.floor, math.ceil)}
         brackets |= _locate([_Rank(group, column_no, position) for position in positions], buckets, 0)
 
     while unsettled := {rank: bracket for rank, bracket in brackets.items() if _value_at(rank, bracket) is None}:
-        brackets |= _refine(values, unsettled)
+        brackets |= _refine(values({rank.column_no for rank in unsettled}), unsettled)
 
     found = {rank: _value_at(rank, bracket) for rank, bracket in brackets.items()}
     result: dict[int, dict[str, list[float]]] = {}

@@ -2,76 +2,97 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.ranking import TOP_K, top_rows
-
-REVENUE = "sum(quantity * unit_price) AS revenue"
+from tillsight.runtime import checkpoint
+
+MEASURES = {
+    "line_count": "count(*)",
+    "invoiced_lines": "count(invoice_no)",
+    "quantity_sold": "sum(quantity)",
+    "revenue": "sum(quantity * unit_price)",
+}
 ENTITIES = {"product_count": "stock_code", "customer_count": "customer_id", "country_count": "country"}
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def estimate_distinct(name: str) -> Column:
-    """An estimate of the distinct non-null values. They are hashed because the sketch skips empty text."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS))
+class SalesReports:
+    """Trends, rankings and counts.
 
+    On its own, each report scans the columns that it needs. A job that writes many names their
+    grouping columns as ``shared``; all of those are then totalled at once, in a single scan.
+    """
 
-def entity_counts(lines: DataFrame) -> DataFrame:
-    """Exact numbers of distinct products, customers and countries."""
-    return lines.agg(*(F.count_distinct(column).alias(name) for name, column in ENTITIES.items()))
+    def __init__(self, lines: DataFrame, shared: Sequence[str] = ()) -> None:
+        parts = (f"{part}(invoice_date) AS invoice_{part}" for part in ("year", "month", "hour"))
+        self._lines, self._shared = lines.selectExpr("*", *parts), set(shared)
+        if shared:
+            grouped = self._lines.groupingSets([[name] for name in shared], *shared)
+            self._totals = checkpoint(grouped.agg(*map(_measure, MEASURES)))
 
+    def entity_counts(self) -> DataFrame:
+        """Exact numbers of distinct products, customers and countries."""
+        if self._shared.issuperset(ENTITIES.values()):
+            return self._totals.agg(*(F.count(column).alias(name) for name, column in ENTITIES.items()))
+        return self._lines.agg(*(F.count_distinct(column).alias(name) for name, column in ENTITIES.items()))
 
-def estimate_entity_counts(lines: DataFrame) -> DataFrame:
-    """The line count and sketched entity counts; only one row per partition is shuffled."""
-    estimates = (estimate_distinct(column).alias(name) for name, column in ENTITIES.items())
-    return lines.agg(F.count("*").alias("line_count"), *estimates)
-
+    def monthly_revenue(self, by_year: bool = False) -> DataFrame:
+        """Revenue by month; unless ``by_year``, the years are pooled to show the season."""
+        return self._trend("revenue", ["invoice_year", "invoice_month"] if by_year else ["invoice_month"])
 
-def monthly_revenue(lines: DataFrame, by_year: bool = False) -> DataFrame:
-    """Revenue by month; unless ``by_year``, the years are pooled to show the season."""
-    return _trend(lines, ["year", "month"] if by_year else ["month"], REVENUE)
+    def hourly_revenue(self) -> DataFrame:
+        """Revenue by hour of the day."""
+        return self._trend("revenue", ["invoice_hour"])
 
+    def hourly_line_count(self) -> DataFrame:
+        """Lines with an invoice number by hour of the day."""
+        return self._trend("invoiced_lines", ["invoice_hour"]).withColumnRenamed("invoiced_lines", "line_count")
 
-def hourly_revenue(lines: DataFrame) -> DataFrame:
-    """Revenue by hour of the day."""
-    return _trend(lines, ["hour"], REVENUE)
+    def top_countries_by_lines(self, k: int = TOP_K) -> DataFrame:
+        """The countries with the most lines."""
+        return self._largest("line_count", "country", k)
 
+    def top_countries_by_revenue(self, k: int = TOP_K) -> DataFrame:
+        """The countries with the most revenue."""
+        return self._largest("revenue", "country", k)
 
-def hourly_line_count(lines: DataFrame) -> DataFrame:
-    """Lines with an invoice number by hour of the day."""
-    return _trend(lines, ["hour"], "count(invoice_no) AS line_count")
+    def top_products(self, k: int = TOP_K) -> DataFrame:
+        """The products, told apart by description, with the most pieces sold."""
+        return self._largest("quantity_sold", "description", k)
 
+    def top_customers(self, k: int = TOP_K) -> DataFrame:
+        """The customers with the most revenue."""
+        return self._largest("revenue", "customer_id", k)
 
-def top_countries_by_lines(lines: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The countries with the most lines."""
-    return _largest(lines, "country", "count(*) AS line_count", k)
+    def _total(self, measure: str, keys: list[str]) -> DataFrame:
+        if len(keys) == 1 and keys[0] in self._shared:
+            return self._totals.select(*keys, measure).dropna(subset=keys)
+        return self._lines.dropna(subset=keys).groupBy(*keys).agg(_measure(measure))
 
+    def _trend(self, measure: str, keys: list[str]) -> DataFrame:
+        """The calendar allows only a few groups, so one task puts them in order instead of a sampled sort."""
+        return self._total(measure, keys).repartition(1).sortWithinPartitions(*keys)
 
-def top_countries_by_revenue(lines: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The countries with the most revenue."""
-    return _largest(lines, "country", REVENUE, k)
+    def _largest(self, measure: str, key: str, k: int) -> DataFrame:
+        return top_rows(self._total(measure, [key]), [F.desc(measure), key], k)
 
 
-def top_products(lines: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The products, told apart by description, with the most pieces sold."""
-    return _largest(lines, "description", "sum(quantity) AS quantity_sold", k)
-
-
-def top_customers(lines: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The customers with the most revenue."""
-    return _largest(lines, "customer_id", REVENUE, k)
+def estimate_distinct(name: str) -> Column:
+    """An estimate of the distinct non-null values. They are hashed because the sketch skips empty text."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS))
 
 
-def _trend(lines: DataFrame, parts: list[str], measure: str) -> DataFrame:
-    """The calendar allows only a few groups, so they are put in order by one task instead of a sampled sort."""
-    dated = lines.where(F.isnotnull("invoice_date"))
-    totals = dated.groupBy(*(F.expr(f"{part}(invoice_date) AS invoice_{part}") for part in parts)).agg(F.expr(measure))
-    return totals.coalesce(1).sortWithinPartitions(*totals.columns[:-1])
+def estimate_entity_counts(lines: DataFrame) -> DataFrame:
+    """The line count and sketched entity counts; only one row per partition is shuffled."""
+    estimates = (estimate_distinct(column).alias(name) for name, column in ENTITIES.items())
+    return lines.agg(_measure("line_count"), *estimates)
 
 
-def _largest(lines: DataFrame, key: str, measure: str, k: int) -> DataFrame:
-    totals = lines.where(F.isnotnull(key)).groupBy(key).agg(F.expr(measure))
-    return top_rows(totals, [F.desc(totals.columns[-1]), key], k)
+def _measure(name: str) -> Column:
+    return F.expr(MEASURES[name]).alias(name)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import profiling, sales
+from tillsight.operators import profiling
 from tillsight.operators.cleaning import clean_lines, cleaning_funnel
 from tillsight.operators.features import add_features, add_order_features
 from tillsight.operators.joins import Lookup
-from tillsight.runtime import checkpoint
+from tillsight.operators.sales import SalesReports
+from tillsight.runtime import checkpoint, run_together
 from tillsight.schema import INVOICE_FIELDS, INVOICE_LINES, PROCESSED_LINES
 from tillsight.sources import exports
 from tillsight.sources.tables import Source, read_table
@@ -41,21 +42,25 @@ def run_cleaning(spark: SparkSession, source: str, output: str, date_format: str
         missing_values=lambda: profiling.missing_values(raw, INVOICE_FIELDS.names),
         cleaning_funnel=lambda: cleaning_funnel(raw),
         quantity_price_histograms=lambda: profiling.line_histograms(lines),
-        top_countries_by_lines=lambda: sales.top_countries_by_lines(lines),
+        top_countries_by_lines=SalesReports(lines).top_countries_by_lines,
     )
 
 
 def run_features(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Store every clean line with its line and customer features, and write the sales reports."""
-    lines = clean_lines(read_lines(spark, source))
-    return Workspace(spark, output).store_and_report(
-        "processed",
-        add_features(lines),
-        top_products=lambda: sales.top_products(lines),
-        top_countries_by_revenue=lambda: sales.top_countries_by_revenue(lines),
-        monthly_revenue=lambda: sales.monthly_revenue(lines),
-        hourly_revenue=lambda: sales.hourly_revenue(lines),
-    )
+    workspace, lines = Workspace(spark, output), clean_lines(read_lines(spark, source))
+
+    def write_reports() -> None:
+        sales = SalesReports(lines, shared=["description", "country", "invoice_month", "invoice_hour"])
+        workspace.report(
+            top_products=sales.top_products,
+            top_countries_by_revenue=sales.top_countries_by_revenue,
+            monthly_revenue=sales.monthly_revenue,
+            hourly_revenue=sales.hourly_revenue,
+        )
+
+    processed, _ = run_together(spark, lambda: workspace.store("processed", add_features(lines)), write_reports)
+    return processed
 
 
 def run_exploration(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -63,20 +68,25 @@ def run_exploration(spark: SparkSession, source: Source, output: str) -> DataFra
 
     Three features have other meanings here than in the model, so everything goes to ``exploration/``.
     """
-    raw = read_lines(spark, source)
+    workspace, raw = Workspace(spark, f"{output}/exploration"), read_lines(spark, source)
     lines = clean_lines(raw)
-    return Workspace(spark, f"{output}/exploration").store_and_report(
-        "processed",
-        add_order_features(lines),
-        missing_values=lambda: profiling.missing_values(raw, INVOICE_FIELDS.names),
-        entity_counts=lambda: sales.entity_counts(lines),
-        top_countries_by_lines=lambda: sales.top_countries_by_lines(lines),
-        top_countries_by_revenue=lambda: sales.top_countries_by_revenue(lines),
-        top_products=lambda: sales.top_products(lines),
-        top_customers=lambda: sales.top_customers(lines),
-        monthly_revenue=lambda: sales.monthly_revenue(lines),
-        hourly_line_count=lambda: sales.hourly_line_count(lines),
-    )
+
+    def write_reports() -> None:
+        groupings = ["stock_code", "description", "customer_id", "country", "invoice_month", "invoice_hour"]
+        sales = SalesReports(lines, shared=groupings)
+        workspace.report(
+            missing_values=lambda: profiling.missing_values(raw, INVOICE_FIELDS.names),
+            entity_counts=sales.entity_counts,
+            top_countries_by_lines=sales.top_countries_by_lines,
+            top_countries_by_revenue=sales.top_countries_by_revenue,
+            top_products=sales.top_products,
+            top_customers=sales.top_customers,
+            monthly_revenue=sales.monthly_revenue,
+            hourly_line_count=sales.hourly_line_count,
+        )
+
+    processed, _ = run_together(spark, lambda: workspace.store("processed", add_order_features(lines)), write_reports)
+    return processed
 
 
 def run_load(spark: SparkSession, source: Source, output: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import sales
+from tillsight.operators.sales import SalesReports, estimate_entity_counts
 from tillsight.queries.inputs import CLEAN_STEP, LINE_STEPS, sales_lines, statement
 
 
@@ -19,7 +19,7 @@ def _top_ten_sql(key: str, measure: str, name: str) -> str:
 
 def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of distinct products, customers and countries."""
-    return sales.entity_counts(sales_lines(spark, data_dir))
+    return SalesReports(sales_lines(spark, data_dir)).entity_counts()
 
 
 ENTITY_COUNTS_SQL = statement(
@@ -31,12 +31,12 @@ ENTITY_COUNTS_SQL = statement(
 
 def entity_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines, and those of products, customers and countries to within a few percent."""
-    return sales.estimate_entity_counts(sales_lines(spark, data_dir))
+    return estimate_entity_counts(sales_lines(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal trend: revenue by month of the year."""
-    return sales.monthly_revenue(sales_lines(spark, data_dir))
+    return SalesReports(sales_lines(spark, data_dir)).monthly_revenue()
 
 
 MONTHLY_REVENUE_SQL = _totals_sql("invoice_month", "sum(total_price) AS revenue")
@@ -44,7 +44,7 @@ MONTHLY_REVENUE_SQL = _totals_sql("invoice_month", "sum(total_price) AS revenue"
 
 def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by hour of the day."""
-    return sales.hourly_revenue(sales_lines(spark, data_dir))
+    return SalesReports(sales_lines(spark, data_dir)).hourly_revenue()
 
 
 HOURLY_REVENUE_SQL = _totals_sql("invoice_hour", "sum(total_price) AS revenue")
@@ -52,7 +52,7 @@ HOURLY_REVENUE_SQL = _totals_sql("invoice_hour", "sum(total_price) AS revenue")
 
 def hourly_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order traffic, in lines, by hour of the day."""
-    return sales.hourly_line_count(sales_lines(spark, data_dir))
+    return SalesReports(sales_lines(spark, data_dir)).hourly_line_count()
 
 
 HOURLY_LINE_COUNT_SQL = _totals_sql("invoice_hour", "count(invoice_no) AS line_count")
@@ -60,7 +60,7 @@ HOURLY_LINE_COUNT_SQL = _totals_sql("invoice_hour", "count(invoice_no) AS line_c
 
 def top_countries_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most lines."""
-    return sales.top_countries_by_lines(sales_lines(spark, data_dir))
+    return SalesReports(sales_lines(spark, data_dir)).top_countries_by_lines()
 
 
 TOP_COUNTRIES_BY_LINES_SQL = _top_ten_sql("country", "count(*)", "line_count")
@@ -68,7 +68,7 @@ TOP_COUNTRIES_BY_LINES_SQL = _top_ten_sql("country", "count(*)", "line_count")
 
 def top_countries_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most revenue."""
-    return sales.top_countries_by_revenue(sales_lines(spark, data_dir))
+    return SalesReports(sales_lines(spark, data_dir)).top_countries_by_revenue()
 
 
 TOP_COUNTRIES_BY_REVENUE_SQL = _top_ten_sql("country", "sum(total_price)", "revenue")
@@ -76,7 +76,7 @@ TOP_COUNTRIES_BY_REVENUE_SQL = _top_ten_sql("country", "sum(total_price)", "reve
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most pieces sold."""
-    return sales.top_products(sales_lines(spark, data_dir))
+    return SalesReports(sales_lines(spark, data_dir)).top_products()
 
 
 TOP_PRODUCTS_SQL = _top_ten_sql("description", "sum(quantity)::BIGINT", "quantity_sold")
@@ -84,7 +84,7 @@ TOP_PRODUCTS_SQL = _top_ten_sql("description", "sum(quantity)::BIGINT", "quantit
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most revenue."""
-    return sales.top_customers(sales_lines(spark, data_dir))
+    return SalesReports(sales_lines(spark, data_dir)).top_customers()
 
 
 TOP_CUSTOMERS_SQL = _top_ten_sql("customer_id", "sum(total_price)", "revenue")

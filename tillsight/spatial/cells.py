@@ -131,7 +131,7 @@ class Cells:
             return self.apply(placed.withColumn("lane", F.lit(0)), work, schema)
         spark, placed = placed.sparkSession, checkpoint(placed)
         sizes = Block.from_arrow(placed.groupBy("cell").agg(F.count_if("visiting").alias("visitors")).toArrow())
-        lanes = 1 + sizes.visitors // Limits.of(spark).group_rows
+        lanes = 1 + sizes.visitors // Limits.of(spark).cell_points
         layout = zip(sizes.cell, lanes, np.cumsum(lanes) - lanes, strict=True)
         sized = placed.join(F.broadcast(small_table(spark, layout, "cell int, lanes int, first int")), "cell")
         lane = F.expr("explode(if(visiting, array(int(pmod(hash(id), lanes))), sequence(0, lanes - 1)))")
