@@ -145,6 +145,12 @@ def test_a_saved_model_comes_back_unchanged(spark, data_dir, tmp_path):
     assert set(reloaded["profile_meaning"].to_pylist()) == {model.personas[1], "Unknown Profile"}
 
 
+def test_pieces_from_different_runs_are_refused(spark, data_dir):
+    model = load_model(spark, data_dir)
+    with pytest.raises(ValueError, match="another embedding"):
+        replace(model, projection=replace(model.projection, weights=model.projection.weights[:, :4]))
+
+
 def test_a_model_with_a_missing_piece_is_refused(spark, tmp_path):
     save_model(spark, Model(personas={}), str(tmp_path))
     with pytest.raises(FileNotFoundError, match="saved_scaler.*saved_forest"):

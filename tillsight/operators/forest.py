@@ -8,14 +8,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillsight.functions.batches import Block, to_matrix
 from tillsight.functions.display import anomaly_label
 from tillsight.functions.sql_text import double
-from tillsight.operators.sampling import sample_exact, uniform_draw
+from tillsight.operators.sampling import numbered_sample
 from tillsight.operators.thresholds import CONTAMINATION, exact_threshold
 from tillsight.runtime import cached
 from tillsight.schema import DOUBLE, INT, LONG, SEED, component_names, require_columns, struct
@@ -138,10 +138,9 @@ def fit_forest(
     spark, vectors = points.sparkSession, as_vectors(points, key)
     count, random = vectors.count(), np.random.default_rng(seed)
     size = min(points_per_tree, count)
-    drawn, slots = np.unique([random.choice(count, size, replace=False) for _ in range(trees)], return_inverse=True)
-    draws = spark.createDataFrame(pa.table({"tree_no": np.arange(trees).repeat(size), "slot": slots.ravel() + 1}))
-    sample = sample_exact(vectors, "id", len(drawn), seed, count)
-    sample = sample.withColumn("slot", F.row_number().over(Window.orderBy(uniform_draw("id", seed), "id")))
+    drawn, places = np.unique([random.choice(count, size, replace=False) for _ in range(trees)], return_inverse=True)
+    draws = spark.createDataFrame(pa.table({"tree_no": np.arange(trees).repeat(size), "place": places.ravel() + 1}))
+    sample = numbered_sample(vectors, "id", len(drawn), seed, count)
     layout = to_arrow_schema(NODES)
 
     def grow(group: pa.Table) -> pa.Table:
@@ -151,7 +150,7 @@ def fit_forest(
         return pa.table(list(zip(*((tree_no, *node) for node in nodes), strict=True)), schema=layout)
 
     lanes = min(trees, spark.sparkContext.defaultParallelism)
-    members = sample.join(F.broadcast(draws), "slot").select("tree_no", "vector").repartition(lanes, "tree_no")
+    members = sample.join(F.broadcast(draws), "place").select("tree_no", "vector").repartition(lanes, "tree_no")
     forest = Forest(members.groupBy("tree_no").applyInArrow(grow, NODES).toArrow())
     with cached(forest.transform(points).select("raw_score")) as scores:
         return replace(forest, offset=exact_threshold(scores, "raw_score", contamination))

@@ -31,6 +31,14 @@ class Model:
     forest: Forest | None = None
     personas: Mapping[int, str] | None = None
 
+    def __post_init__(self) -> None:
+        if self.projection is None:
+            return
+        if self.scaler is not None and set(self.scaler.features) != set(self.projection.features):
+            raise ValueError("the scaler and the projection were fitted on different features")
+        if self.centroids is not None and list(self.centroids.columns) != self.projection.components:
+            raise ValueError("the centroids were fitted on another embedding than the projection gives")
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Apply the pieces that are present, without a shuffle; the features themselves stay unscaled.
 

@@ -4,26 +4,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.sql_text import quoted
-from tillsight.runtime import checkpoint_counted
+from tillsight.runtime import checkpoint_counted, small_table
 from tillsight.session import Limits
 
 TOP_K = 10
 
 
 def top_rows(table: DataFrame, order: Sequence[Column | str], k: int = TOP_K, within: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows by ``order``, overall or ``within`` each group, with their ``place`` from 1.
+    """The first ``k`` rows in ascending ``order``, overall or ``within`` each group, with their ``place`` from 1.
 
     Either way Spark cuts every partition down to ``k`` rows per group before it shuffles.
     """
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     if within:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
         return table.withColumn("place", place).where(F.col("place") <= k)
-    return table.orderBy(*order).limit(k).withColumn("place", place)
+    entry = F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row"))
+    ranked = table.orderBy(*order).limit(k).select(F.posexplode(F.sort_array(F.collect_list(entry))))
+    return ranked.selectExpr("col.row.*", "pos + 1 AS place")
 
 
 def range_slices(table: DataFrame, column: str, row_count: int) -> tuple[Column, int]:
@@ -53,7 +56,9 @@ def number_rows(table: DataFrame, order: str, name: str) -> DataFrame:
     table, row_count = checkpoint_counted(table)
     slice_no, _ = range_slices(table, order, row_count)
     sliced = table.withColumn("_slice", slice_no)
-    sizes = sliced.groupBy("_slice").count()
-    starts = sizes.select("_slice", (F.sum("count").over(Window.orderBy("_slice")) - F.col("count")).alias("_start"))
+    sizes = sorted(sliced.groupBy("_slice").count().collect())
+    ends = accumulate(size for _, size in sizes)
+    starts = [(number, end - size) for (number, size), end in zip(sizes, ends, strict=True)]
     numbered = sliced.withColumn("_position", F.row_number().over(Window.partitionBy("_slice").orderBy(order)))
-    return numbered.join(starts, "_slice").selectExpr(*table.columns, f"_start + _position - 1 AS {name}")
+    placed = numbered.join(small_table(table.sparkSession, starts, "_slice int, _start long"), "_slice")
+    return placed.select(*table.columns, F.expr("_start + _position - 1").alias(name))

@@ -80,7 +80,7 @@ class SalesReports:
         return self._total(measure, keys).repartition(1).sortWithinPartitions(*keys)
 
     def _largest(self, measure: str, key: str, k: int) -> DataFrame:
-        return top_rows(self._total(measure, [key]), [F.desc(measure), key], k)
+        return top_rows(self._total(measure, [key]), [-F.col(measure), key], k)
 
 
 def estimate_distinct(name: str) -> Column:

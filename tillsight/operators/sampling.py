@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.sql_text import quoted
+from tillsight.operators.ranking import top_rows
 from tillsight.schema import SEED
 
 
@@ -17,17 +18,27 @@ def uniform_draw(key: str, seed: int = SEED) -> Column:
 
 
 def sample_exact(table: DataFrame, key: str, size: int, seed: int = SEED, row_count: int | None = None) -> DataFrame:
-    """The ``size`` rows with the lowest draws, in that order, or all rows if there are no more.
-
-    A plain top-k would send ``size`` rows from every partition to one task. So draws that cannot
-    be among the lowest are filtered out first, which leaves little more than ``size`` rows in all.
-    The margin makes the chance of leaving too few smaller than 1e-40 (Chernoff bound).
+    """The ``size`` rows with the lowest draws, or all rows if there are no more.
 
     Args:
         key: a unique column.
         row_count: the number of rows, if known; saves counting them.
     """
-    row_count = table.count() if row_count is None else row_count
-    share = (size + 15 * math.sqrt(size) + 200) / max(row_count, 1)
     draw = uniform_draw(key, seed)
-    return table.where(draw < share).orderBy(draw, key).limit(size)
+    return _contenders(table, draw, size, row_count).orderBy(draw, key).limit(size)
+
+
+def numbered_sample(table: DataFrame, key: str, size: int, seed: int = SEED, row_count: int | None = None) -> DataFrame:
+    """The same rows with a ``place`` from 1, in random order."""
+    draw = uniform_draw(key, seed)
+    return top_rows(_contenders(table, draw, size, row_count), [draw, key], size)
+
+
+def _contenders(table: DataFrame, draw: Column, size: int, row_count: int | None) -> DataFrame:
+    """The rows whose draw can be among the ``size`` lowest, which are little more than ``size`` in all.
+
+    Without this filter, every partition would send ``size`` rows to one task. The margin makes the
+    chance of keeping too few smaller than 1e-40 (Chernoff bound).
+    """
+    row_count = table.count() if row_count is None else row_count
+    return table.where(draw < (size + 15 * math.sqrt(size) + 200) / max(row_count, 1))

@@ -36,6 +36,7 @@ MAX_DEPTH = 16
 MAX_SAMPLE = 2**21
 SAMPLE_PER_CELL = 64
 MIN_CELL_POINTS = 200
+VISITORS_PER_BLOCK = 50_000
 # Up to this many points, a further pass to narrow down or even out the visits costs more than it saves.
 FEW_POINTS = 500_000
 
@@ -156,8 +157,21 @@ def apply_in_cells(rows: DataFrame, cell_count: int, work: CellWork, schema: Str
                 break
         if any(map(len, resident_batches)):
             residents = Block.from_arrow(pa.concat_batches(resident_batches))
-            for result in work(residents[np.argsort(residents.id)], map(Block.from_arrow, later)):
+            for result in work(residents[np.argsort(residents.id)], _in_large_blocks(later)):
                 yield result.to_arrow(layout)
         deque(later, maxlen=0)
 
     return rows.repartitionById(cell_count, "cell").sortWithinPartitions("visiting").mapInArrow(run, schema)
+
+
+def _in_large_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """Every block costs a walk over the cell's leaves, so several Arrow batches share one."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= VISITORS_PER_BLOCK:
+            yield Block.from_arrow(pa.concat_batches(held))
+            held, rows = [], 0
+    if rows:
+        yield Block.from_arrow(pa.concat_batches(held))
