@@ -39,6 +39,11 @@ def test_one_cluster_per_distinct_point_if_there_are_few(spark, values):
     assert fit.centroids.positions.ravel().tolist() == sorted(set(values)) and fit.inertia == 0
 
 
+def test_a_large_table_of_one_position(spark):
+    points = spark.range(0, 300_000, numPartitions=7).selectExpr("id AS point_id", "0.1D AS pc1", "0.7D AS pc2")
+    assert list(fit_kmeans(points, "point_id").counts) == [300_000]
+
+
 def test_points_that_the_seeding_sample_misses_still_fill_every_cluster(spark):
     values = [0.0] * 30_000 + [1e9, 1.0, 2.0, 3.0]
     assert sorted(fit_kmeans(points_table(spark, values), "point_id").counts) == [1, 1, 1, 1, 30_000]

@@ -145,6 +145,13 @@ def test_a_saved_model_comes_back_unchanged(spark, data_dir, tmp_path):
     assert set(reloaded["profile_meaning"].to_pylist()) == {model.personas[1], "Unknown Profile"}
 
 
+def test_a_single_record_is_scored_like_a_row_of_a_table(spark, data_dir):
+    model, records = load_model(spark, data_dir), feature_records(spark, data_dir).where("record_id = 1")
+    assert model.predict_record(spark, records.first().asDict()) == model.predict(records).first().asDict()
+    with pytest.raises(ValueError, match="unit_price"):
+        model.predict_record(spark, {"quantity": 5})
+
+
 def test_pieces_from_different_runs_are_refused(spark, data_dir):
     model = load_model(spark, data_dir)
     with pytest.raises(ValueError, match="another embedding"):

@@ -19,6 +19,7 @@ from tillsight.operators.features import add_line_features, customer_features
 from tillsight.operators.kmeans import Centroids
 from tillsight.runtime import small_table
 from tillsight.schema import CUSTOMER_FEATURES, FEATURES, PROCESSED_LINES, SCORE_REQUESTS, numeric_table
+from tillsight.sources import versioned
 from tillsight.sources.exports import HEADER
 from tillsight.sources.model_store import load_model
 from tillsight.streaming.centroids import CentroidTracking
@@ -53,7 +54,8 @@ def model(spark, data_dir):
     return load_model(spark, data_dir)
 
 
-def test_customer_features_do_not_depend_on_the_arrival_order(spark, set_limits, tmp_path):
+def test_customer_features_do_not_depend_on_the_arrival_order(spark, set_limits, monkeypatch, tmp_path):
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 1)
     set_limits(broadcast_bytes=0, group_rows=10)
     rows = untidy_lines()
     loads = [lines_table(spark, load) for load in (rows[2::3], rows[::3], [], rows[1::3])]

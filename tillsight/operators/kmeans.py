@@ -243,6 +243,8 @@ def _seeding_sample(
     if count == 0:
         return np.empty((0, len(columns))), np.empty(0)
     size = max(size, min(count // 64, MAX_SEEDING_ROWS))
+    # Without a floor, the floating-point error of the mean would make identical points all look remote.
+    variance += 1e-14 * sum(value**2 for value in mean)
     remoteness = F.expr(squared_distance(map(quoted, columns), map(double, mean))) / variance if variance else F.lit(1)
     chance = F.least(size / (2 * count) * (1 + remoteness), F.lit(1.0))
     drawn = points.select(*columns, chance.alias("_chance"), uniform_draw(key, seed).alias("_draw"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.sql_text import quoted, string
@@ -14,7 +15,8 @@ from tillsight.operators.kmeans import CLUSTERS, Centroids, fit_kmeans
 from tillsight.operators.pca import Projection, fit_scaler_and_axes
 from tillsight.operators.scaling import Scaler
 from tillsight.operators.thresholds import CONTAMINATION
-from tillsight.runtime import cached, run_together
+from tillsight.runtime import cached, run_together, small_table
+from tillsight.schema import DOUBLE, require_columns, struct
 
 UNKNOWN_PERSONA = "Unknown Profile"
 
@@ -62,6 +64,13 @@ class Model:
         answer = [F.expr("cluster_id AS assigned_cluster"), F.expr("anomaly_score < 0 AS is_anomaly"), "anomaly_score"]
         return self.transform(records).select(*keep, *answer, *persona)
 
+    def predict_record(self, spark: SparkSession, features: Mapping[str, float | None]) -> dict[str, Any]:
+        """The answer for one record, for trying a model out; extra keys are ignored and an absent feature raises."""
+        names = self.scaler.features
+        require_columns(features, names, "the record")
+        record = small_table(spark, [[features[name] for name in names]], struct(**dict.fromkeys(names, DOUBLE)))
+        return self.predict(record).first().asDict()
+
     def in_business_units(self, points: DataFrame) -> DataFrame:
         """Add the unscaled features that the coordinates of ``points`` stand for; nothing is clipped."""
         return self.scaler.inverse(self.projection.inverse(points))

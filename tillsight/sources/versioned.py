@@ -85,18 +85,19 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, SNAPSHOT, version, self.versions())
+        self._write(rows, SNAPSHOT, version)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Upsert ``rows`` by key, or append them. A repeat of the last ``version`` is skipped."""
-        earlier = self.versions()
-        self._write(rows, CHANGES, version, earlier)
-        if self.key and len(_since_last_snapshot(earlier)) >= MAX_PENDING_CHANGES:
-            self.compact()
+        self._write(rows, CHANGES, version)
+        if self.key:
+            self.compact_if_due()
 
-    def compact(self) -> None:
-        """Fold the pending changes into a snapshot, so that readers need not reconcile them."""
-        self._commit(self.read(), self.versions()[-1].number, SNAPSHOT)
+    def compact_if_due(self) -> None:
+        """Fold the changes into a snapshot once there are many, so that readers have few folders to combine."""
+        live = _since_last_snapshot(self.versions())
+        if len(live) > MAX_PENDING_CHANGES:
+            self._commit(self.read(), live[-1].number, SNAPSHOT)
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last write needs, for a retention job to remove."""
@@ -114,7 +115,8 @@ class VersionedTable:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*(version.path for version in versions))
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None, earlier: list[Version]) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        earlier = self.versions()
         last = earlier[-1].number if earlier else -1
         number = last + 1 if version is None else version
         if self.key and not earlier:

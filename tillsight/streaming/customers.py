@@ -40,6 +40,7 @@ class _HistoryJob(StreamJob):
         )
         earlier = customers.attach(history, "first_txn")
         self.table.add(self.outcome(batch, customers.total_matches, self.history.added_by(number), earlier), number)
+        self.history.compact_if_due()
 
     @abstractmethod
     def outcome(self, lines: DataFrame, line_count: int, added: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -23,14 +23,15 @@ class ExportCleaning(StreamJob):
 
     name = "export_cleaning"
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, date_format: str | None = None) -> None:
         super().__init__(spark, output)
+        self.date_format = date_format
         self.table = self.workspace.versioned("arrived_lines", schema=INVOICE_LINES)
         rejected = struct(file_name=TEXT, line_text=TEXT, reason=TEXT)
         self.quarantine = self.workspace.versioned("arrived_quarantine", schema=rejected)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return exports.parse_export_lines(stream)
+        return exports.parse_export_lines(stream, self.date_format)
 
     def process(self, batch: DataFrame, number: int) -> None:
         placed = batch.selectExpr(
