@@ -17,6 +17,7 @@ from tillsight import cli
 from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.features import add_line_features, customer_features
 from tillsight.operators.kmeans import Centroids
+from tillsight.operators.model import Model
 from tillsight.runtime import small_table
 from tillsight.schema import CUSTOMER_FEATURES, FEATURES, PROCESSED_LINES, SCORE_REQUESTS, numeric_table
 from tillsight.sources import versioned
@@ -25,7 +26,6 @@ from tillsight.sources.model_store import load_model
 from tillsight.streaming.centroids import CentroidTracking
 from tillsight.streaming.customers import CustomerFeatures, LineScoring
 from tillsight.streaming.exports import ExportCleaning
-from tillsight.streaming.job import arriving_files
 from tillsight.streaming.requests import AnomalyMonitor, LatestPrediction, RequestScoring
 
 
@@ -39,13 +39,12 @@ def feed(job, loads):
 
     for number, load in enumerate(loads):
         load.coalesce(2).write.mode("append").parquet(landing)
-        stream = arriving_files(job.spark).schema(load.schema).parquet(landing)
         if number == 1:
             job.process = process_and_die
             with pytest.raises(StreamingQueryException, match="stopped before the commit"):
-                job.start(stream).awaitTermination()
+                job.watch(landing).awaitTermination()
             job.process = process
-        job.start(stream).awaitTermination()
+        job.watch(landing).awaitTermination()
     return job.table.read()
 
 
@@ -139,7 +138,7 @@ def test_a_late_request_does_not_replace_a_newer_one(spark, tmp_path, model, ans
 
 
 def test_centroids_follow_new_points_while_old_ones_fade(spark, tmp_path):
-    saved = Centroids(("pc1",), np.array([3, 8]), np.array([[0.0], [100.0]]))
+    saved = Model(centroids=Centroids(("pc1",), np.array([3, 8]), np.array([[0.0], [100.0]])))
     job = CentroidTracking(spark, str(tmp_path), saved, half_life=2, saved_weight=4)
     table = feed(job, [points_table(spark, load) for load in ([3.0, 5.0], [10.0, 10.0], [])])
     assert sorted(table.collect()) == [(3, [6.0], 4.0, 4, 6.0), (8, [100.0], 1.0, 0, 0.0)]

@@ -10,14 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.plans import clustering, detection, embedding, preparation, reporting, scoring, training
-from tillsight.schema import DOUBLE, INVOICE_LINES, SCORE_REQUESTS, struct
 from tillsight.session import session_builder
-from tillsight.sources.exports import read_export_text
-from tillsight.sources.model_store import load_model
 from tillsight.streaming.centroids import CentroidTracking
 from tillsight.streaming.customers import CustomerFeatures, LineScoring
 from tillsight.streaming.exports import ExportCleaning
-from tillsight.streaming.job import FILES_PER_BATCH, StreamJob, arriving_files
+from tillsight.streaming.job import FILES_PER_BATCH, StreamJob
 from tillsight.streaming.requests import AnomalyMonitor, LatestPrediction, RequestScoring
 
 BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -84,20 +81,8 @@ def run_stream(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Run a streaming job on the files that land in ``source``, and return the table that it keeps."""
-    kind, reader = STREAM_JOBS[job], arriving_files(spark, files_per_batch)
-    model = model or f"{output}/model"
-    if kind is ExportCleaning:
-        running, stream = kind(spark, output), read_export_text(reader, source)
-    elif kind is CustomerFeatures:
-        running, stream = kind(spark, output), reader.schema(INVOICE_LINES).parquet(source)
-    elif kind is CentroidTracking:
-        saved = load_model(spark, model, ["centroids"]).centroids
-        schema = struct(**dict.fromkeys(saved.columns, DOUBLE))
-        running, stream = kind(spark, output, saved), reader.schema(schema).parquet(source)
-    else:
-        schema = INVOICE_LINES if kind is LineScoring else SCORE_REQUESTS
-        running, stream = kind(spark, output, load_model(spark, model)), reader.schema(schema).parquet(source)
-    running.start(stream, interval).awaitTermination()
+    running = STREAM_JOBS[job].with_saved_model(spark, output, model or f"{output}/model")
+    running.watch(source, interval, files_per_batch).awaitTermination()
     return running.table.read()
 
 

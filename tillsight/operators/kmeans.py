@@ -35,7 +35,7 @@ MOVE_TOLERANCE = 1e-4
 MIN_SEEDING_ROWS, MAX_SEEDING_ROWS = 1024, 32_768
 SEEDING_ROWS_PER_CLUSTER = 16
 # Above this many centroid coordinates, a matrix product beats generated code.
-MAX_INLINE_TERMS = 256
+MAX_INLINE_TERMS = 128
 
 
 def nearest_position(vectors: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

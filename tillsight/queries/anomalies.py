@@ -14,7 +14,6 @@ from tillsight.operators.thresholds import estimated_threshold, exact_threshold,
 from tillsight.plans.detection import SCORE_BINS, merge_columns, run_detection
 from tillsight.queries.inputs import (
     CLUSTER_STEP,
-    EMBEDDING,
     LINE_POINT_STEPS,
     PERSONA_STEP,
     POINT_STEP,
@@ -28,7 +27,7 @@ from tillsight.queries.inputs import (
     statement,
 )
 from tillsight.runtime import cached, checkpoint, run_together, scratch_folder
-from tillsight.sources.model_store import load_model, save_model
+from tillsight.sources.model_store import EMBEDDING, load_model, save_model
 from tillsight.sources.workspace import Workspace
 
 KEY = "point_id"

@@ -21,7 +21,8 @@ from tillsight.queries.inputs import (
     sales_lines,
     statement,
 )
-from tillsight.runtime import cached, scratch_folder
+from tillsight.runtime import cached, checkpoint, scratch_folder
+from tillsight.schema import coordinates
 from tillsight.sources.model_store import load_model, save_model
 
 KEY = "point_id"
@@ -180,7 +181,9 @@ widths AS (
 
 def silhouette_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette of the saved segments on all feature records, estimated in linear time."""
-    shapes = quality.ClusterShapes(modelled_records(spark, data_dir, "centroids"), "record_id")
+    records = modelled_records(spark, data_dir, "centroids")
+    points = checkpoint(records.select("record_id", "cluster_id", *coordinates(records)))
+    shapes = quality.ClusterShapes(points, "record_id")
     return with_overall_silhouette(estimate_silhouette(shapes)).drop("fit")
 
 

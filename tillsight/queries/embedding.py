@@ -10,7 +10,6 @@ from tillsight.operators.pca import fit_scaler_and_axes
 from tillsight.operators.scaling import fill_gaps, fit_medians, fit_scaler, select_features
 from tillsight.plans.embedding import run_embedding, run_scaling
 from tillsight.queries.inputs import (
-    EMBEDDING,
     POINT_STEP,
     SCALED_STEPS,
     VECTOR,
@@ -22,7 +21,7 @@ from tillsight.queries.inputs import (
 )
 from tillsight.runtime import scratch_folder
 from tillsight.schema import FEATURES, coordinates
-from tillsight.sources.model_store import load_model
+from tillsight.sources.model_store import EMBEDDING, load_model
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,9 @@ from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.features import add_features
 from tillsight.runtime import run_together
 from tillsight.schema import FEATURES, INVOICE_LINES, SCORE_REQUESTS, component_names
-from tillsight.sources.model_store import load_model
+from tillsight.sources.model_store import EMBEDDING, load_model
 from tillsight.sources.tables import read_table, spread_over_cores
 
-EMBEDDING = ("scaler", "projection")
-
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw invoice log, typed but not cleaned."""

@@ -11,7 +11,6 @@ from tillsight.operators.segments import PROFILE_FEATURES
 from tillsight.plans.reporting import SCATTER_ROWS, run_dashboard, run_interpretation
 from tillsight.queries.inputs import (
     CLUSTER_STEP,
-    EMBEDDING,
     LINE_POINT_STEPS,
     PERSONA_STEP,
     RECORD_POINT_STEPS,
@@ -22,7 +21,7 @@ from tillsight.queries.inputs import (
     statement,
 )
 from tillsight.runtime import run_together, scratch_folder
-from tillsight.sources.model_store import load_model
+from tillsight.sources.model_store import UNNAMED_MODEL, load_model
 from tillsight.sources.workspace import Workspace
 
 _MEDIANS = ", ".join(
@@ -129,7 +128,7 @@ def embedding_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """5,000 records with three coordinates, segment and status, for scatter plots. Only the drawn ones are scored."""
     model, drawn = run_together(
         spark,
-        lambda: load_model(spark, data_dir, [*EMBEDDING, "centroids", "forest"]),
+        lambda: load_model(spark, data_dir, UNNAMED_MODEL),
         lambda: sample_exact(feature_records(spark, data_dir), "record_id", SCATTER_ROWS),
     )
     return scatter_points(model.transform(drawn), "record_id")

@@ -30,6 +30,9 @@ PIECES = {
     "forest": ("saved_forest", (*NODES.names, "score_offset")),
     "personas": ("persona_names", ("cluster_id", "persona_name")),
 }
+EMBEDDING = ("scaler", "projection")
+UNNAMED_MODEL = (*EMBEDDING, "centroids", "forest")
+WHOLE_MODEL = tuple(PIECES)
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> dict[str, DataFrame]:
@@ -43,7 +46,7 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> dict[str, Data
     return dict(zip(present, run_together(spark, *(partial(save, piece) for piece in present)), strict=True))
 
 
-def load_model(spark: SparkSession, folder: str, pieces: Sequence[str] = tuple(PIECES)) -> Model:
+def load_model(spark: SparkSession, folder: str, pieces: Sequence[str] = WHOLE_MODEL) -> Model:
     """Read the named pieces, by default all. A missing or incomplete piece raises."""
     missing = [PIECES[piece][0] for piece in pieces if not files.exists(spark, _location(folder, piece))]
     if missing:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.batches import Block
 from tillsight.operators.kmeans import Centroids, measure_assignments
+from tillsight.operators.model import Model
 from tillsight.runtime import small_table
 from tillsight.schema import DOUBLE, DOUBLES, LONG, struct
 from tillsight.streaming.job import StreamJob
@@ -31,17 +32,19 @@ class CentroidTracking(StreamJob):
     """
 
     name = "centroid_tracking"
+    model_pieces = ("centroids",)
 
     def __init__(
         self,
         spark: SparkSession,
         output: str,
-        saved: Centroids,
+        model: Model,
         half_life: float = HALF_LIFE,
         saved_weight: float = SAVED_WEIGHT,
     ) -> None:
         super().__init__(spark, output)
-        self.saved, self.half_life, self.saved_weight = saved, half_life, saved_weight
+        self.saved, self.half_life, self.saved_weight = model.centroids, half_life, saved_weight
+        self.input_schema = struct(**dict.fromkeys(self.saved.columns, DOUBLE))
         self.table = self.workspace.versioned("tracked_centroids", schema=_STATE)
 
     def centroids(self) -> Centroids:

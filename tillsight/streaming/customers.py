@@ -17,13 +17,18 @@ from tillsight.operators.history import FACTS, add_running_features, new_facts
 from tillsight.operators.joins import Lookup
 from tillsight.operators.model import Model
 from tillsight.runtime import run_together
-from tillsight.schema import CUSTOMER_FEATURES, DOUBLE, FLAG, LONG, PROCESSED_LINES, struct
+from tillsight.schema import CUSTOMER_FEATURES, DOUBLE, FLAG, INVOICE_LINES, LONG, PROCESSED_LINES, struct
+from tillsight.sources.model_store import UNNAMED_MODEL
 from tillsight.streaming.job import StreamJob
 
 _CUSTOMER = struct(customer_id=LONG, **{name: PROCESSED_LINES[name].dataType for name in CUSTOMER_FEATURES})
 
 
 class _HistoryJob(StreamJob):
+    """Extends the history by each batch, and stores what follows from it for the batch's customers."""
+
+    input_schema = INVOICE_LINES
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.history = self.workspace.versioned(f"{self.name}_history", schema=FACTS)
@@ -67,6 +72,7 @@ class LineScoring(_HistoryJob):
     """
 
     name = "line_scoring"
+    model_pieces = UNNAMED_MODEL
 
     def __init__(self, spark: SparkSession, output: str, model: Model) -> None:
         super().__init__(spark, output)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillsight.operators.cleaning import clean_lines
 from tillsight.runtime import cached, run_together
@@ -18,7 +19,7 @@ _PARTITION_BITS, _POSITION_BITS = 14, 26
 class ExportCleaning(StreamJob):
     """Appends the clean lines of a stream of export text to ``arrived_lines``, and the unreadable ones aside.
 
-    Keys ascend from batch to batch, so the table can feed the jobs that depend on arrival order.
+    Keys ascend from batch to batch, so they record the order of arrival.
     """
 
     name = "export_cleaning"
@@ -30,6 +31,9 @@ class ExportCleaning(StreamJob):
         rejected = struct(file_name=TEXT, line_text=TEXT, reason=TEXT)
         self.quarantine = self.workspace.versioned("arrived_quarantine", schema=rejected)
 
+    def read(self, reader: DataStreamReader, source: str) -> DataFrame:
+        return exports.read_export_text(reader, source)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return exports.parse_export_lines(stream, self.date_format)
 

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillsight.sources.model_store import load_model
 from tillsight.sources.versioned import VersionedTable
 from tillsight.sources.workspace import Workspace
 
 FILES_PER_BATCH = 1000
 
 
-def arriving_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader of a landing folder whose batches stay bounded, also when it catches up on a backlog."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-
-
 class StreamJob(ABC):
     """A stream that keeps ``table`` current.
 
@@ -26,12 +24,25 @@ class StreamJob(ABC):
     """
 
     name: str
+    input_schema: StructType
+    model_pieces: tuple[str, ...] = ()
     output_mode = "append"
     table: VersionedTable
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark, self.workspace = spark, Workspace(spark, output)
 
+    @classmethod
+    def with_saved_model(cls, spark: SparkSession, output: str, model: str) -> Self:
+        """The job with the pieces that it needs, if any, from the model saved in the folder ``model``."""
+        if not cls.model_pieces:
+            return cls(spark, output)
+        return cls(spark, output, load_model(spark, model, cls.model_pieces))
+
+    def read(self, reader: DataStreamReader, source: str) -> DataFrame:
+        """The files in a landing folder as this job's input."""
+        return reader.schema(self.input_schema).parquet(source)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming plan."""
         return stream
@@ -41,7 +52,14 @@ class StreamJob(ABC):
         """Store one batch of the prepared stream."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run every ``interval``, such as "1 minute", or without one until what has arrived is done."""
+        """Run on any stream every ``interval``, such as "1 minute", or without one until what has arrived is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.foreachBatch(self.process).start(checkpointLocation=f"{self.workspace.root}/streams/{self.name}")
+
+    def watch(
+        self, source: str, interval: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
+    ) -> StreamingQuery:
+        """:meth:`start` on a landing folder. The limit keeps batches bounded while a backlog is worked off."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self.start(self.read(self.spark.readStream.options(**limit), source), interval)

@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType
 from tillsight.operators.model import Model
 from tillsight.runtime import cached, run_together
 from tillsight.schema import DOUBLE, FEATURES, FLAG, LONG, SCORE_REQUESTS, TEXT, TIME, struct
+from tillsight.sources.model_store import UNNAMED_MODEL, WHOLE_MODEL
 from tillsight.sources.requests import invalid_requests, parse_requests, valid_requests
 from tillsight.streaming.job import StreamJob
 
@@ -25,6 +26,8 @@ class RequestScoring(StreamJob):
     """Appends an answer to every valid delivery to ``answers``, and sets invalid ones aside. It keeps no state."""
 
     name = "request_scoring"
+    input_schema = SCORE_REQUESTS
+    model_pieces = WHOLE_MODEL
 
     def __init__(self, spark: SparkSession, output: str, model: Model) -> None:
         super().__init__(spark, output)
@@ -48,9 +51,11 @@ class RequestScoring(StreamJob):
 class _AggregatingJob(StreamJob):
     """Aggregates in Spark's state store and upserts the rows that changed, so a batch costs what it brings."""
 
+    input_schema = SCORE_REQUESTS
     output_mode = "update"
 
     def finish(self, changed: DataFrame) -> DataFrame:
+        """The rows to upsert, given the aggregates that a batch changed."""
         return changed
 
     def process(self, batch: DataFrame, number: int) -> None:
@@ -69,6 +74,7 @@ class AnomalyMonitor(_AggregatingJob):
     """
 
     name = "anomaly_monitor"
+    model_pieces = UNNAMED_MODEL
 
     def __init__(self, spark: SparkSession, output: str, model: Model) -> None:
         super().__init__(spark, output)
@@ -100,6 +106,7 @@ class LatestPrediction(_AggregatingJob):
     """
 
     name = "latest_prediction"
+    model_pieces = WHOLE_MODEL
 
     def __init__(self, spark: SparkSession, output: str, model: Model) -> None:
         super().__init__(spark, output)
