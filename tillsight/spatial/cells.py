@@ -93,15 +93,15 @@ class Cells:
     def is_large(self) -> bool:
         return self.point_count > FEW_POINTS
 
-    def place(self, points: DataFrame) -> DataFrame:
-        """Mark every point as a resident of its cell."""
+    def place(self, points: DataFrame, *carried: str) -> DataFrame:
+        """Mark every point as a resident of its cell, keeping the ``carried`` columns too."""
 
         def locate(block: Block) -> Iterator[Block]:
             leaf = self.tree.locate(block) - self.tree.leaves
             yield block.with_columns(cell=leaf * self.shards + block.shard, visiting=False)
 
-        sharded = points.selectExpr(*POINT.names, f"pmod(xxhash64(id), {self.shards}) AS shard")
-        return map_blocks(sharded, locate, PLACED_POINT)
+        sharded = points.selectExpr(*POINT.names, *carried, f"pmod(xxhash64(id), {self.shards}) AS shard")
+        return map_blocks(sharded, locate, struct(PLACED_POINT, points.select(*carried).schema))
 
     def least(self, placed: DataFrame, column: str) -> np.ndarray:
         """The least value of an integer column below each tree node; the greatest integer if there are no rows."""
