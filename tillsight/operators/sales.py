@@ -71,13 +71,16 @@ class SalesReports:
         return self._largest("revenue", "customer_id", k)
 
     def _total(self, measure: str, keys: list[str]) -> DataFrame:
+        has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
         if len(keys) == 1 and keys[0] in self._shared:
-            return self._totals.select(*keys, measure).dropna(subset=keys)
-        return self._lines.dropna(subset=keys).groupBy(*keys).agg(_measure(measure))
+            return self._totals.where(has_keys).select(*keys, measure)
+        return self._lines.where(has_keys).groupBy(*keys).agg(_measure(measure))
 
     def _trend(self, measure: str, keys: list[str]) -> DataFrame:
         """The calendar allows only a few groups, so one task puts them in order instead of a sampled sort."""
-        return self._total(measure, keys).repartition(1).sortWithinPartitions(*keys)
+        totals = self._total(measure, keys)
+        # Shared totals also hold the large groupings, which that one task should not have to read past.
+        return (totals.repartition(1) if self._shared else totals.coalesce(1)).sortWithinPartitions(*keys)
 
     def _largest(self, measure: str, key: str, k: int) -> DataFrame:
         return top_rows(self._total(measure, [key]), [-F.col(measure), key], k)
