@@ -32,15 +32,16 @@ class Lookup:
         )
         self.rows, self.bytes, self.total_matches = size["rows"], size["bytes"] or 0, size["matches"] or 0
 
-    def attach(self, rows: DataFrame, row_id: str) -> DataFrame:
+    def attach(self, rows: DataFrame, row_id: str, how: str = "inner") -> DataFrame:
         """The ``rows`` whose key is present, with the lookup's columns other than ``matches`` appended.
 
+        With ``how="left"`` the other rows stay too, and get nulls.
         ``row_id`` should have few repeats. It decides the salt, so a retried task routes its rows as before.
         """
         keys = self.keys
         columns = rows.columns + [name for name in self.table.columns if name not in (*keys, self.matches)]
         if self.bytes <= self.limits.broadcast_bytes:
-            return rows.join(F.broadcast(self.table.drop(self.matches)), keys).select(*columns)
+            return rows.join(F.broadcast(self.table.drop(self.matches)), keys, how).select(*columns)
 
         rows_per_salt = max(self.limits.group_rows, self.total_matches / MAX_HOT_KEYS)
         salts = F.greatest(F.ceil(F.col(self.matches) / rows_per_salt), F.lit(1))
@@ -52,7 +53,7 @@ class Lookup:
         salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", key_hash.bitwiseXOR(own_salt))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
         repeated = repeated.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt")))
-        return salted.join(repeated.hint("merge"), ["_salt", *keys]).select(*columns)
+        return salted.join(repeated.hint("merge"), ["_salt", *keys], how).select(*columns)
 
 
 def _row_bytes(fields: StructType, parent: str = "") -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.sql_text import quoted
-from tillsight.runtime import checkpoint_counted, small_table
+from tillsight.runtime import checkpoint, small_table
 from tillsight.session import Limits
 
 TOP_K = 10
@@ -49,16 +49,22 @@ def _binary_search(value: str, cuts: Sequence[int], first: int) -> str:
 
 
 def number_rows(table: DataFrame, order: str, name: str) -> DataFrame:
-    """Number the rows from 0 by the unique integer column ``order``.
+    """Number the rows from 0 by the unique column ``order``."""
+    return running_totals(checkpoint(table), [order], F.lit(1), name)
 
-    Rows are numbered within range slices, and each slice starts where the slices before it end.
+
+def running_totals(table: DataFrame, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
+    """Append ``name``: the sum of the integer ``amount`` over all rows that come earlier in ``order``.
+
+    The table is range-partitioned and stored, which fixes the ranges. Rows are summed within their
+    range, and a range starts where those before it end, so one number per shuffle partition is
+    fetched. Finding the ranges reads ``table`` a second time; store it first if it is costly.
     """
-    table, row_count = checkpoint_counted(table)
-    slice_no, _ = range_slices(table, order, row_count)
-    sliced = table.withColumn("_slice", slice_no)
-    sizes = sorted(sliced.groupBy("_slice").count().collect())
-    ends = accumulate(size for _, size in sizes)
-    starts = [(number, end - size) for (number, size), end in zip(sizes, ends, strict=True)]
-    numbered = sliced.withColumn("_position", F.row_number().over(Window.partitionBy("_slice").orderBy(order)))
-    placed = numbered.join(small_table(table.sparkSession, starts, "_slice int, _start long"), "_slice")
-    return placed.select(*table.columns, F.expr("_start + _position - 1").alias(name))
+    ranged = checkpoint(table.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect())
+    ends = accumulate(total for _, total in totals)
+    starts = [(number, end - total) for (number, total), end in zip(totals, ends, strict=True)]
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn("_within", F.sum(amount).over(so_far) - amount)
+    placed = summed.join(F.broadcast(small_table(table.sparkSession, starts, "_range int, _start long")), "_range")
+    return placed.select(*table.columns, F.expr("_start + _within").alias(name))
