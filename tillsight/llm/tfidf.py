@@ -10,12 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import bounds_of, hash_strings, positions_in
+from tillsight.llm.arrays import bounds_of, hash_strings, positions_in, segment_sums
 from tillsight.llm.block_max import SparseVectors
 from tillsight.llm.text import LOWER_ALPHANUMERIC, map_texts, split_words, text_of
 
 # A word also counts under its first characters, so that its inflected and compound forms meet.
 STEM_CHARACTERS = 4
+# A word outside the vocabulary counts as a term of this weight that no other text has. It matches
+# nothing, but it makes one stray term in a long text weigh less than the same term in a short one.
+OTHER_WORD_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
@@ -26,18 +29,27 @@ class Vocabulary:
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> SparseVectors:
-        """Unit vectors of ``(1 + ln count) * idf``; a text without any of the terms has no entries."""
-        _, owners, terms, counts = count_terms(texts, self.terms)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        lengths = np.sqrt(np.bincount(owners, weights * weights))
-        return SparseVectors(bounds_of(np.bincount(owners, minlength=len(texts))), terms, weights / lengths[owners])
+        """The entries that the texts' unit vectors of ``(1 + ln count) * idf`` have for the terms."""
+        found = count_terms(texts, self.terms)
+        weights = (1 + np.log(found.counts)) * self.idf[found.numbers]
+        squares = np.bincount(found.owners, weights**2, len(texts)) + OTHER_WORD_WEIGHT**2 * found.other_words
+        bounds = bounds_of(np.bincount(found.owners, minlength=len(texts)))
+        return SparseVectors(bounds, found.numbers, weights / np.sqrt(squares)[found.owners])
 
 
-def count_terms(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Count lower-case words and their stems: those with the ascending hashes ``terms``, or else all.
+@dataclass(frozen=True)
+class TermCounts:
+    """Text ``owners[i]`` has ``terms[numbers[i]]`` ``counts[i]`` times; ``other_words`` counts the rest of each text."""
 
-    Returns those hashes, and the text, the position among them and the count of every term of a text.
-    """
+    terms: np.ndarray
+    owners: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+    other_words: np.ndarray
+
+
+def count_terms(texts: pa.Array, terms: np.ndarray | None = None) -> TermCounts:
+    """Count lower-case words and their stems: those with the ascending hashes ``terms``, or else all."""
     words = split_words(pc.utf8_lower(texts), LOWER_ALPHANUMERIC)
     codes, distinct = words.coded()
     stems = pc.utf8_slice_codeunits(distinct, 0, STEM_CHARACTERS).dictionary_encode()
@@ -47,7 +59,7 @@ def count_terms(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[np.nd
     as_word, as_stem = positions_in(terms, word_hashes), positions_in(terms, stem_hashes)[stems.indices.to_numpy()]
     numbers = np.stack([as_word, np.where(as_stem == as_word, -1, as_stem)]).take(codes, axis=1)
     keys, counts = np.unique(((words.owners() << 32) | numbers)[numbers >= 0], return_counts=True)
-    return terms, keys >> 32, keys & 0xFFFFFFFF, counts
+    return TermCounts(terms, keys >> 32, keys & 0xFFFFFFFF, counts, segment_sums((numbers < 0).all(0), words.bounds))
 
 
 def select_terms(
@@ -62,9 +74,9 @@ def select_terms(
         return np.empty(0, np.uint64)
 
     def tally(texts: pa.Array, labels: pa.Array) -> dict:
-        terms, owners, numbers, _ = count_terms(texts)
-        counts = np.bincount(2 * numbers + labels.to_numpy()[owners], minlength=2 * len(terms))
-        return {"term": terms.view(np.int64), "negative": counts[0::2], "positive": counts[1::2]}
+        found = count_terms(texts)
+        counts = np.bincount(2 * found.numbers + labels.to_numpy()[found.owners], minlength=2 * len(found.terms))
+        return {"term": found.terms.view(np.int64), "negative": counts[0::2], "positive": counts[1::2]}
 
     tallies = map_texts(examples.select("text", "label"), tally, "term long, negative long, positive long")
     counts = tallies.groupBy("term").agg(*(F.sum(name).cast("double").alias(name) for name in ("positive", "negative")))
@@ -81,7 +93,7 @@ def weigh_terms(docs: DataFrame, terms: np.ndarray, text: str = "text") -> Vocab
     """Give the ``terms`` their smoothed inverse document frequency over all of ``docs``."""
 
     def tally(texts: pa.Array) -> dict:
-        counts = np.append(np.bincount(count_terms(texts, terms)[2], minlength=len(terms)), len(texts))
+        counts = np.append(np.bincount(count_terms(texts, terms).numbers, minlength=len(terms)), len(texts))
         return {"slot": np.flatnonzero(counts), "docs": counts[counts > 0]}
 
     tallies = map_texts(docs.select(text_of(text).alias("text")), tally, "slot long, docs long")

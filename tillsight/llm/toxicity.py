@@ -1,7 +1,7 @@
 """Toxicity scores from the votes of the nearest labelled examples.
 
 Abuse is a few words in a long text, so over all words the nearest documents share a topic, not a
-label. Vectors are therefore limited to the terms that the labels single out. Over those, the search
+label. Texts therefore match only on the terms that the labels single out. Over those, the search
 is exact: a document gets the examples with the largest TF-IDF cosine, from a broadcast block-max
 index. Their votes become a probability, and they are returned as the evidence for it.
 """
@@ -23,10 +23,8 @@ from tillsight.llm.tfidf import Vocabulary, select_terms, weigh_terms
 from tillsight.operators.ranking import running_totals
 from tillsight.runtime import checkpoint, checkpoint_measured, share
 
-# A vote weighs 1 / (cosine distance + SOFTENING), less what it would weigh at the largest distance.
-SOFTENING = 0.1
 # The weight of a standing vote for "not toxic", which a few distant neighbours cannot outvote.
-DOUBT = 1.0
+DOUBT = 0.5
 # One example in so many stays out of the choice of terms, so that its vote is like that of a new text.
 CALIBRATION_EVERY = 5
 # An example is left out if an earlier one has the same least shingle hash under any of so many seeds.
@@ -48,9 +46,9 @@ class Fitting:
     max_examples: int = 30_000
     max_postings: int = 1_000_000
     max_terms: int = 20_000
-    min_evidence: float = 24.0
-    min_odds_ratio: float = 10.0
-    neighbours: int = 15
+    min_evidence: float = 12.0
+    min_odds_ratio: float = 20.0
+    neighbours: int = 24
 
 
 @dataclass(frozen=True)
@@ -87,9 +85,9 @@ class ToxicityModel:
         }
 
     def votes(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """The share of the weight that is for label 1, given each text's neighbours."""
-        weights = 1 / (1 - cosines + SOFTENING) - 1 / (1 + SOFTENING)
-        return (weights * np.append(self.labels, 0)[rows]).sum(1) / (weights.sum(1) + DOUBT)
+        """The root of the share of the weight that is for label 1. A neighbour at distance d weighs (1 - d)²."""
+        weights = cosines**2
+        return np.sqrt((weights * np.append(self.labels, 0)[rows]).sum(1) / (weights.sum(1) + DOUBT))
 
 
 def fit_toxicity_model(
@@ -104,7 +102,7 @@ def fit_toxicity_model(
 
     Null and repeated keys and labels are treated as in :func:`labelled_examples`. Copies and near
     copies count once, or every word of a much-copied text would seem to predict its label. If no
-    term stands out, all texts score about the share of label 1, and 0.5 without any example.
+    term stands out, all texts score about the share of label 1, and 0.1 without any example.
     """
     examples = _thin_copies(labelled_examples(docs, labels, label, fitting.max_examples, key, text))
     examples, seen = checkpoint_measured(
