@@ -51,8 +51,8 @@ class Rules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.25
-    max_word_distance: float = 0.25
-    chance_factor: float = 1.0
+    max_word_distance: float = 0.2
+    chance_factor: float = 1.5
     common_words: int = 16
     max_languages: int = 256
 
