@@ -12,7 +12,7 @@ import numpy as np
 # The size and link density of a block and of its two neighbours, then what the markup says of it.
 FEATURES = (
     *("words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density"),
-    *("is_title", "is_paragraph", "in_furniture", "in_article", "outside_article", "in_bulk"),
+    *("is_title", "is_paragraph", "in_furniture", "in_article", "outside_article", "in_bulk", "outside_bulk"),
 )
 
 # HTML elements by what they mean for the text.
@@ -26,6 +26,7 @@ UNSEEN_TAGS = frozenset(
     " title video".split()
 )
 PARAGRAPH_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+PART_TAGS = frozenset("blockquote dl ol section ul".split())
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 # Elements whose end tag may be left out before a sibling of these kinds.
 SIBLING_TAGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -57,11 +58,12 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     blocks = parser.blocks
     _mark_regions(parser.elements, blocks)
     has_article = any(block.element.article and not block.element.furniture for block in blocks)
+    has_bulk = any(block.element.bulk for block in blocks)
     features = np.zeros((len(blocks), len(FEATURES)))
     if blocks:
         features[:, :2] = [(block.words, block.link_density) for block in blocks]
         features[1:, 2:4], features[:-1, 4:6] = features[:-1, :2], features[1:, :2]
-        features[:, 6:] = [block.element.flags(has_article) for block in blocks]
+        features[:, 6:] = [block.element.flags(has_article, has_bulk) for block in blocks]
     return [block.text for block in blocks], features
 
 
@@ -77,11 +79,16 @@ class _Element:
     bulk: bool = False
     holds_lead: bool = False
     prose: float = 0
-    direct_prose: float = 0
+    near_prose: float = 0
 
-    def flags(self, page_has_article: bool) -> tuple[bool, ...]:
-        outside = page_has_article and not self.article
-        return self.tag == "h1", self.tag in PARAGRAPH_TAGS, self.furniture, self.article, outside, self.bulk
+    def is_part_of_article(self) -> bool:
+        if self.article and self.parent.article:
+            return self.tag != "article"
+        return self.tag in PART_TAGS and not self.holds_lead and not self.article
+
+    def flags(self, page_has_article: bool, page_has_bulk: bool) -> tuple[bool, ...]:
+        kind = self.tag == "h1", self.tag in PARAGRAPH_TAGS, self.furniture
+        return *kind, self.article, page_has_article and not self.article, self.bulk, page_has_bulk and not self.bulk
 
 
 @dataclass
@@ -169,7 +176,11 @@ def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
 
 
 def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Hand the marks of elements down to their descendants. The bulk is the container with the most prose."""
+    """Hand the marks of elements down to their descendants.
+
+    The bulk is the container with the most prose close below it, widened to the article that it is a
+    part of. A page whose prose lies directly in its body has no bulk.
+    """
     root, *inner = elements
     for block in blocks:
         block.element.prose += block.words * (1 - block.link_density)
@@ -180,13 +191,21 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
         # A form or a "content-sidebar" box around the title and most of the prose is the page itself.
         wraps_page = element.holds_lead and element.tag not in FURNITURE_TAGS and 2 * element.prose > root.prose
         element.furniture = element.parent.furniture or element.furniture and not wraps_page
+        if element.tag == "h1" and element.parent.article and element.parent.furniture:
+            # An article's title stays with the article even if it stands in that article's header.
+            element.furniture, element.parent = element.parent.parent.furniture, element.parent.parent
         element.article = element.parent.article or element.article and not element.furniture
     for block in blocks:
         element, prose = block.element, block.words * (1 - block.link_density)
         if not element.furniture:
             is_paragraph = element.tag in PARAGRAPH_TAGS or element.prose == prose
-            ((element.parent or root).box if is_paragraph else element).direct_prose += prose
-    bulk = max(elements, key=lambda element: element.direct_prose)
-    bulk.bulk = bulk.direct_prose > 0
+            container = (element.parent or root).box if is_paragraph else element
+            container.near_prose += prose
+            if container is not root:
+                container.parent.box.near_prose += prose / 2
+    bulk = max(elements, key=lambda element: element.near_prose)
+    while bulk.is_part_of_article():
+        bulk = bulk.parent
+    bulk.bulk = bulk.tag not in ("", "html", "body")
     for element in inner:
         element.bulk |= element.parent.bulk

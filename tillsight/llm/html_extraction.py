@@ -36,7 +36,7 @@ def label_blocks(pages: DataFrame, html: str = "html", main_text: str = "main_te
 
 
 def fit_block_tree(
-    blocks: DataFrame, max_depth: int = 8, min_leaf: int = 5, max_blocks: int = MAX_TRAINING_BLOCKS
+    blocks: DataFrame, max_depth: int = 10, min_leaf: int = 6, max_blocks: int = MAX_TRAINING_BLOCKS
 ) -> Tree:
     """Grow the tree on at most ``max_blocks`` labelled ``blocks``, drawn by a hash of their values.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.runtime import small_table
 
-PAGES = 300
+PAGES = 600
 # "nested" pages put their parts in nameless boxes; "flat" pages put every block directly in the body.
 STYLES = ("tags", "classes", "mixed", "nested", "flat")
 
@@ -29,43 +29,47 @@ def starter_pages(spark: SparkSession, pages: int = PAGES, seed: int = 42) -> Da
 class _PageWriter:
     def __init__(self, random: Random, style: str) -> None:
         self.random, self.style, self.numbers, self.main_text = random, style, count(), []
+        self.is_named = style in ("tags", "classes")
         self.paragraph_tag = random.choice(["p", "p", "p", "div"])
 
     def page(self) -> tuple[str, str]:
+        site_name = self.maybe(0.5 * self.is_named, f"<h1>{self.words(1, 3)}</h1>")
         top = [
-            self.maybe(0.3, self.part("dialog", "cookie-notice", self.remark(8, 30))),
-            self.maybe(0.7, self.part("header", "masthead", self.remark(1, 6))),
-            self.part("nav", "menu", self.links(1, 2)),
+            self.maybe(0.3, self.part("dialog", "cookie-notice", self.remark(8, 200 if self.is_named else 30))),
+            self.maybe(0.5, self.part("header", "masthead", site_name + self.remark(1, 6))),
+            self.maybe(0.7, self.part("nav", "menu", self.links(1, 2))),
             self.maybe(0.5, self.part("aside", "advert", self.remark(3, 18))),
         ]
-        article = self.part("article", "post", self.article()) if self.random.random() < 0.95 else ""
+        article = self.article() if self.style == "nested" or self.random.random() < 0.95 else ""
         comments = "".join(self.part("div", "comment", self.comment()) for _ in range(self.random.randint(1, 3)))
         bottom = [
             self.maybe(0.4 * (self.style != "flat"), self.part("div", "comments", comments)),
             self.maybe(0.6, self.part("aside", "sidebar", f"<h3>{self.words(1, 3)}</h3>{self.links(2, 9)}")),
             self.maybe(0.2, self.part("form", "newsletter", self.remark(4, 16) + "<input>")),
-            self.part("footer", "footer", self.maybe(0.5, self.links(1, 2)) + self.remark(4, 20)),
+            self.maybe(0.7, self.part("footer", "footer", self.maybe(0.5, self.links(1, 2)) + self.remark(4, 20))),
         ]
-        return f"<html><body>{''.join(top)}{article}{''.join(bottom)}</body></html>", "\n".join(self.main_text)
+        body = self.maybe(0.7, "".join(top)) + article + self.maybe(0.7, "".join(bottom))
+        return f"<html><body>{body}</body></html>", "\n".join(self.main_text)
 
     def article(self) -> str:
-        title, is_named = self.kept("h1", 1, 14), self.style in ("tags", "classes")
-        parts = [f"<header>{title}{self.remark(2, 8)}</header>" if is_named and self.random.random() < 0.3 else title]
-        for _ in range(self.random.randint(1, 12)):
+        title = self.kept("h1", 1, 14) if self.random.random() < 0.8 else ""
+        place = self.random.choices(["above", "header", "inside"], [1, self.is_named, 3])[0]
+        parts = [{"above": "", "header": f"<header>{title}{self.remark(2, 8)}</header>", "inside": title}[place]]
+        for _ in range(self.random.randint(1, 16)):
             kind = self.random.choices(["long", "short", "heading", "list", "inset", "links"], [12, 4, 1, 1, 1, 1])[0]
             if kind == "long":
-                parts.append(self.kept(self.paragraph_tag, 15, 150, linked=self.random.choice([0, 0, 0, 2, 5, 9])))
+                parts.append(self.kept(self.paragraph_tag, 15, 150, linked=self.random.choice([0, 0, 0, 2, 5, 14])))
             elif kind == "short":
-                parts.append(self.kept(self.paragraph_tag, 1, 14, linked=self.random.choice([0, 0, 0, 0, 1])))
+                parts.append(self.kept(self.paragraph_tag, 1, 14, linked=self.random.choice([0, 0, 0, 0, 1, 2])))
             elif kind == "heading":
                 parts.append(self.kept("h2", 1, 8) + self.kept(self.paragraph_tag, 15, 150))
             elif kind == "list":
                 parts.append(f"<ul>{''.join(self.kept('li', 1, 20) for _ in range(3))}</ul>")
             elif kind == "links":
                 parts.append(self.links(1, 8))
-            elif is_named:
-                parts.append(self.part("aside", "promo", self.remark(3, 60)))
-        return "".join(parts)
+            elif self.is_named:
+                parts.append(self.part("aside", "promo", self.remark(3, 200)))
+        return title * (place == "above") + self.part("article", "post", "".join(parts))
 
     def kept(self, tag: str, least: int, most: int, linked: int = 0) -> str:
         """A block of the main text, which ends in a link of ``linked`` words."""
@@ -80,11 +84,13 @@ class _PageWriter:
         return {"nested": f"<div>{inner}</div>", "flat": inner}.get(style, f'<div class="{name}">{inner}</div>')
 
     def remark(self, least: int, most: int) -> str:
-        tag, link = self.random.choice(["div", "div", "p"]), f' <a href="/">{self.words(1, 3)}</a>'
+        tag = "div" if self.style == "flat" else self.random.choice(["div", "p"])
+        link = f' <a href="/">{self.words(1, 3)}</a>'
         return f"<{tag}>{self.words(least, most)}{self.maybe(0.4, link)}</{tag}>"
 
     def comment(self) -> str:
-        return f'<div><a href="/">{self.words(1, 2)}</a> {self.words(0, 4)}</div><p>{self.words(3, 60)}</p>'
+        author = self.maybe(0.5, f'<div><a href="/">{self.words(1, 2)}</a> {self.words(0, 4)}</div>')
+        return author + "".join(self.remark(3, self.random.choice([30, 150])) for _ in range(self.random.randint(1, 2)))
 
     def links(self, least: int, most: int) -> str:
         links = [f'<a href="/">{self.words(least, most)}</a>' for _ in range(self.random.randint(2, 6))]
