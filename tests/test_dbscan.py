@@ -40,8 +40,7 @@ def test_cells_with_several_leaves(spark):
 
 
 @pytest.mark.parametrize(("vectors", "radius"), [(clumps(900), 0.5), (lattice(), 1.0)], ids=["clumps", "lattice"])
-def test_many_cells_with_scouts(spark, set_limits, monkeypatch, vectors, radius):
-    monkeypatch.setattr(cells, "FEW_POINTS", 0)
+def test_many_cells_with_scouts(spark, set_limits, vectors, radius):
     set_limits(cell_points=90, broadcast_bytes=0, group_rows=50)
     assert_exact_clusters(spark, vectors, radius, 6)
 

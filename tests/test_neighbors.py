@@ -36,8 +36,7 @@ def test_search_inside_a_cell_is_exact(seed, k, shift, with_ties):
 
 
 @pytest.mark.parametrize("vectors", [clumps(), lattice()], ids=["clumps", "lattice"])
-def test_cells_smaller_than_k_with_crowds_of_visitors(spark, set_limits, monkeypatch, vectors):
-    monkeypatch.setattr(cells, "FEW_POINTS", 0)
+def test_cells_smaller_than_k_with_crowds_of_visitors(spark, set_limits, vectors):
     set_limits(cell_points=16, broadcast_bytes=0, group_rows=150)
     assert_exact_neighbors(spark, vectors, 20)
 

@@ -141,7 +141,8 @@ def ward_clusters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ward_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole Ward hierarchy; one row per merge."""
-    return run_hierarchy(spark, behavior_points(spark, data_dir), scratch_folder(spark, "hierarchy"), KEY).drop("step")
+    merges = run_hierarchy(spark, behavior_points(spark, data_dir), scratch_folder(spark, "hierarchy"), KEY)
+    return merges.select(*ward.MERGE.names)
 
 
 def cluster_embedding(spark: SparkSession, data_dir: str) -> DataFrame:

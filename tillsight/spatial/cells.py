@@ -37,8 +37,6 @@ MAX_SAMPLE = 2**21
 SAMPLE_PER_CELL = 64
 MIN_CELL_POINTS = 200
 VISITORS_PER_BLOCK = 50_000
-# Up to this many points, a further pass to narrow down or even out the visits costs more than it saves.
-FEW_POINTS = 500_000
 
 CellWork = Callable[[Block, Iterator[Block]], Iterable[Block]]
 
@@ -68,31 +66,26 @@ class Cells:
     """
 
     tree: KdTree
-    point_count: int
     shards: int = 1
 
     @classmethod
-    def fit(cls, points: DataFrame, count: int) -> Cells:
-        """Enough cells to keep each within ``Limits.cell_points`` and every core busy."""
+    def fit(cls, points: DataFrame, count: int, least_points: int = MIN_CELL_POINTS) -> Cells:
+        """Enough cells to keep each within ``Limits.cell_points``, and one per core if each gets ``least_points``."""
         spark = points.sparkSession
         needed = max(1, math.ceil(count / Limits.of(spark).cell_points))
-        wanted = max(needed, min(spark.sparkContext.defaultParallelism, count // MIN_CELL_POINTS))
+        wanted = max(needed, min(spark.sparkContext.defaultParallelism, count // least_points))
         if wanted == 1:
-            return cls(KdTree(Block(id=np.empty(0), vector=np.empty((0, 1))), depth=0), count)
+            return cls(KdTree(Block(id=np.empty(0), vector=np.empty((0, 1))), depth=0))
         depth = min(math.ceil(math.log2(wanted)), int(math.log2(count)), MAX_DEPTH)
         sample_size = min(SAMPLE_PER_CELL << depth, MAX_SAMPLE)
         sample = sample_exact(points.select("id", "vector"), "id", sample_size, row_count=count)
         tree = KdTree(Block.from_arrow(sample.toArrow()), depth)
-        return cls(tree, count, math.ceil(needed / tree.leaves))
+        return cls(tree, math.ceil(needed / tree.leaves))
 
     @property
     def count(self) -> int:
         return self.tree.leaves * self.shards
 
-    @property
-    def is_large(self) -> bool:
-        return self.point_count > FEW_POINTS
-
     def place(self, points: DataFrame, *carried: str) -> DataFrame:
         """Mark every point as a resident of its cell, keeping the ``carried`` columns too."""
 
@@ -128,8 +121,6 @@ class Cells:
 
         Each of those *lanes* gets a copy of the residents, told apart by ``lane``, which counts from 0.
         """
-        if not self.is_large:
-            return self.apply(placed.withColumn("lane", F.lit(0)), work, schema)
         spark, placed = placed.sparkSession, checkpoint(placed)
         sizes = Block.from_arrow(placed.groupBy("cell").agg(F.count_if("visiting").alias("visitors")).toArrow())
         lanes = 1 + sizes.visitors // Limits.of(spark).cell_points
