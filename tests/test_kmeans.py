@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.samples import clumps, column, lattice, points_table
+from tillsight.operators import kmeans
 from tillsight.operators.kmeans import Centroids, fit_kmeans, fit_kmeans_together, refresh_kmeans
 
 
@@ -44,11 +45,17 @@ def test_a_large_table_of_one_position(spark):
     assert list(fit_kmeans(points, "point_id").counts) == [300_000]
 
 
-def test_points_that_the_seeding_sample_misses_still_fill_every_cluster(spark):
+def test_rare_points_beside_a_pile_fill_every_cluster(spark):
     values = [0.0] * 30_000 + [1e9, 1.0, 2.0, 3.0]
     assert sorted(fit_kmeans(points_table(spark, values), "point_id").counts) == [1, 1, 1, 1, 30_000]
 
 
+def test_a_fit_that_has_not_settled_is_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="has not settled"):
+        fit_kmeans(points_table(spark, clumps()), "point_id")
+
+
 def test_refresh_keeps_ids_and_leaves_an_unused_centroid(spark):
     vectors = clumps(300, dimensions=2)
     start = np.array([[0.0, 0.0], [1.0, 1.0], [900.0, 900.0]])

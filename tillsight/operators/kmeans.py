@@ -1,8 +1,8 @@
 """K-means segments: fitting, refreshing and assignment.
 
-Every Lloyd pass reads all points and shuffles only per-cluster sums. Passes are the cost, so the
-starting centroids are first polished on a bounded, weighted sample, and fits with different numbers
-of clusters share their passes. Unlike MLlib's start, this one does not depend on the partitioning.
+Every pass reads all points and shuffles only per-cluster sums. The start is k-means|| (Bahmani et al.,
+2012) with hashes in place of random numbers, so unlike MLlib's it does not depend on the partitioning.
+Passes are the cost, so fits with different numbers of clusters share them.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.batches import sum_over_batches, to_matrix
 from tillsight.functions.columns import with_costly_columns
 from tillsight.functions.sql_text import double, quoted, squared_distance
-from tillsight.operators.sampling import uniform_draw
-from tillsight.runtime import collect_bounded, small_table
+from tillsight.operators.sampling import sample_exact, uniform_draw
+from tillsight.runtime import small_table
 from tillsight.schema import SEED, coordinates, require_columns
 from tillsight.spatial.index import distance_tile, squared_distances, true_entries
 from tillsight.spatial.kdtree import SLACK
@@ -31,9 +31,9 @@ INERTIA_TOLERANCE = 5e-4
 # A refresh stops once the squared moves are below this share of the mean variance of the coordinates.
 MOVE_TOLERANCE = 1e-4
 
-# The seeding sample grows with the table, where it saves passes, but only between these bounds.
-MIN_SEEDING_ROWS, MAX_SEEDING_ROWS = 1024, 32_768
-SEEDING_ROWS_PER_CLUSTER = 16
+# Every seeding round draws as many candidates as there are clusters, and at least this many.
+CANDIDATES_PER_ROUND = 64
+SEEDING_ROUNDS = 3
 # Above this many centroid coordinates, a matrix product beats generated code.
 MAX_INLINE_TERMS = 128
 
@@ -171,15 +171,14 @@ def fit_kmeans_together(
     seed: int = SEED,
     tolerance: float = INERTIA_TOLERANCE,
 ) -> dict[int, Assignment]:
-    """One fit for each of ``cluster_counts``, all advanced by the same passes."""
+    """One fit for each of ``cluster_counts``, all advanced by the same passes. A fit that does not settle raises."""
     columns = list(columns or coordinates(points))
-    sample_size = max(MIN_SEEDING_ROWS, SEEDING_ROWS_PER_CLUSTER * max(cluster_counts))
-    sample, weights = _seeding_sample(points, key, columns, sample_size, seed)
-    if not len(sample):
-        nothing = Assignment(Centroids.numbered(columns, sample), np.zeros(0, dtype=np.int64), np.zeros(0), sample)
+    means, weights = _seed_candidates(points, key, columns, max(CANDIDATES_PER_ROUND, *cluster_counts), seed)
+    if not len(means):
+        nothing = Assignment(Centroids.numbered(columns, means), np.zeros(0, dtype=np.int64), np.zeros(0), means)
         return dict.fromkeys(cluster_counts, nothing)
 
-    moving = {k: Centroids.numbered(columns, _starting_positions(sample, weights, k, seed)) for k in cluster_counts}
+    moving = {k: Centroids.numbered(columns, _starting_positions(means, weights, k, seed)) for k in cluster_counts}
     fits: dict[int, Assignment] = {}
     # For a fit whose clusters were all occupied: the inertia that the next pass must fall below to be worth keeping.
     targets: dict[int, float] = {}
@@ -194,8 +193,8 @@ def fit_kmeans_together(
             if fit.counts.all() and not len(restarts):
                 targets[k] = (1 - tolerance) * fit.inertia
         if not moving:
-            break
-    return fits
+            return fits
+    raise RuntimeError(f"k-means with {min(moving)} clusters has not settled after {MAX_PASSES} passes")
 
 
 def refresh_kmeans(points: DataFrame, centroids: Centroids) -> tuple[Assignment, int]:
@@ -230,40 +229,40 @@ def _farthest_points(points: DataFrame, fit: Assignment, wanted: int) -> np.ndar
     return to_matrix(apart.orderBy(F.desc("_distance"), *columns).limit(wanted).select(*columns).toArrow().columns)
 
 
-def _seeding_sample(
-    points: DataFrame, key: str, columns: Sequence[str], size: int, seed: int
+def _seed_candidates(
+    points: DataFrame, key: str, columns: Sequence[str], per_round: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` points or more, with weights that stand for all (a lightweight coreset; Bachem et al., 2018).
+    """The means and sizes of small groups that cover all points.
 
-    Half of a point's chance is uniform and half grows with its squared distance from the mean, so
-    small distant groups are represented.
+    The first round draws points uniformly. In each later one, every point's chance grows with its
+    squared distance from the candidates so far, so small distant groups are found. A last pass
+    gives each candidate the points nearest to it.
     """
-    figures = [F.count("*"), *map(F.avg, columns), sum(map(F.var_pop, columns))]
-    count, *mean, variance = points.agg(*figures).first()
-    if count == 0:
+    drawn = sample_exact(points, key, per_round, seed).select(*columns).toArrow()
+    if not len(drawn):
         return np.empty((0, len(columns))), np.empty(0)
-    size = max(size, min(count // 64, MAX_SEEDING_ROWS))
-    # Without a floor, the floating-point error of the mean would make identical points all look remote.
-    variance += 1e-14 * sum(value**2 for value in mean)
-    remoteness = F.expr(squared_distance(map(quoted, columns), map(double, mean))) / variance if variance else F.lit(1)
-    chance = F.least(size / (2 * count) * (1 + remoteness), F.lit(1.0))
-    drawn = points.select(*columns, chance.alias("_chance"), uniform_draw(key, seed).alias("_draw"))
-    sample = collect_bounded(drawn.where("_draw < _chance"), 4 * size, "the seeding sample")
-    rows = to_matrix(sample.sort_by("_draw").columns)
-    return rows[:, :-2], 1 / rows[:, -2]
-
-
-def _starting_positions(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of a few k-means++ starts (Arthur and Vassilvitskii, 2007), each polished on the sample."""
+    candidates = np.unique(to_matrix(drawn.columns).astype(float), axis=0)
+    for round_no in range(1, SEEDING_ROUNDS):
+        apart = Centroids.numbered(columns, candidates).assign(points.select(key, *columns), "_nearby", "_distance")
+        # The least of these exponential waits are a draw without replacement, weighted by squared distance.
+        wait = F.sqrt(-F.log1p(-uniform_draw(key, seed + round_no))) / F.col("_distance")
+        drawn = apart.where("_distance > 0").orderBy(wait, key).limit(per_round).select(*columns).toArrow()
+        candidates = np.unique(np.vstack([candidates, to_matrix(drawn.columns)]), axis=0)
+    (groups,) = measure_assignments(points, [Centroids.numbered(columns, candidates)])
+    return groups.means, groups.counts.astype(float)
+
+
+def _starting_positions(means: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Reduce the weighted candidates to ``k``: the best of a few k-means++ runs (Arthur and Vassilvitskii, 2007)."""
     random, starts = np.random.default_rng([seed, k]), []
     for _ in range(max(1, 32 // max(k, 8))):
         chosen, odds, squared = [], weights, np.inf
         while len(chosen) < k and odds.any():
-            chosen.append(sample[random.choice(len(sample), p=odds / odds.sum())])
-            squared = np.minimum(squared, squared_distances(sample, chosen[-1]))
+            chosen.append(means[random.choice(len(means), p=odds / odds.sum())])
+            squared = np.minimum(squared, squared_distances(means, chosen[-1]))
             odds = weights * squared
         positions, inertia = np.array(chosen), np.inf
-        while (sums := _cluster_sums(sample, positions, weights))[:, 1].sum() < inertia * (1 - INERTIA_TOLERANCE / 10):
+        while (sums := _cluster_sums(means, positions, weights))[:, 1].sum() < inertia * (1 - INERTIA_TOLERANCE / 10):
             positions, inertia = _means(positions, sums), sums[:, 1].sum()
         starts.append((inertia, positions))
     return min(starts, key=lambda start: start[0])[1]
