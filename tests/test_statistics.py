@@ -8,6 +8,7 @@ import pytest
 from tests.samples import column, points_table
 from tillsight.operators import profiling, quantiles
 from tillsight.operators.pca import PrincipalAxes, fit_scaler_and_axes
+from tillsight.operators.medians import grouped_medians
 from tillsight.operators.ranking import number_rows
 from tillsight.operators.sampling import sample_exact
 from tillsight.operators.scaling import fit_scaler, fit_scaler_with_moments, select_features
@@ -38,8 +39,18 @@ def test_quantiles_are_exact_however_the_values_lie(spark, monkeypatch, buckets)
 def test_quantiles_by_group_skip_values_that_are_not_finite(spark):
     rows = [(-1, 1.0), (-1, 2.0), (-1, NAN), (-1, -INF), (7, None), (7, 5.0), (9, INF)]
     table = small_table(spark, rows, "segment long, amount double")
-    medians = quantiles.grouped_quantiles(table, ["amount"], [0.5], "segment")
-    assert medians == {-1: {"amount": [1.5]}, 7: {"amount": [5]}}
+    assert dict(grouped_medians(table, ["amount"], "segment").collect()) == {-1: 1.5, 7: 5}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**25, 0])
+def test_medians_of_thousands_of_groups_beside_a_large_one(spark, set_limits, broadcast_bytes):
+    set_limits(broadcast_bytes=broadcast_bytes, group_rows=5000)
+    random = np.random.default_rng(0)
+    groups = np.maximum(random.integers(-2500, 5000, 60_000), 0)
+    values = np.column_stack([1e9 + random.random(len(groups)), random.normal(size=len(groups)).round(1)])
+    found = grouped_medians(points_table(spark, np.column_stack([groups, values])), ["pc2", "pc3"], "pc1")
+    expected = [(group, *np.median(values[groups == group], axis=0)) for group in np.unique(groups)]
+    assert sorted(found.collect()) == expected
 
 
 def test_gaps_take_the_interpolated_median_and_constants_scale_to_zero(spark):

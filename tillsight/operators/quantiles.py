@@ -18,28 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.sql_text import quoted
-from tillsight.runtime import collect_bounded, small_table
+from tillsight.runtime import small_table
 
 BUCKETS = 4096
-MAX_BUCKET_ROWS = 5_000_000
 
 # Rises with the value and maps all doubles to 2 * BUCKETS + 1 buckets, so the first pass needs no bounds.
-_FIRST_BUCKET = f"signum(value) * floor({BUCKETS} * (1 - 1 / (1 + sqrt(abs(value)))))"
-_FINER_BUCKET = "floor((value - low) / (high - low) * buckets)"
+FIRST_BUCKET = f"signum(value) * floor({BUCKETS} * (1 - 1 / (1 + sqrt(abs(value)))))"
+# Splits a range of ``size`` values; one with few is split so finely that each stands alone.
+FINER_BUCKET = f"floor((value - low) / (high - low) * if(size <= {4 * BUCKETS}, {2**52}, {BUCKETS}))"
 
 
 class _Rank(NamedTuple):
-    """The value at ``position``, from 0, among the sorted values of one column in one group."""
+    """The value at ``position``, from 0, among the sorted values of one column."""
 
-    group: int
     column_no: int
     position: int
 
 
 class _Bracket(NamedTuple):
-    """A closed range of ``size`` values of one column in one group, the least of which has ``first`` position."""
+    """A closed range of ``size`` values of one column, the least of which has ``first`` position."""
 
-    group: int
     column_no: int
     low: float
     high: float
@@ -49,46 +47,38 @@ class _Bracket(NamedTuple):
 
 def exact_quantiles(table: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
     """Linearly interpolated quantiles of each column's finite values; a column without any is left out."""
-    return grouped_quantiles(table, columns, shares, None).get(0, {})
-
-
-def grouped_quantiles(
-    table: DataFrame, columns: Sequence[str], shares: Sequence[float], by: str | None
-) -> dict[int, dict[str, list[float]]]:
-    """:func:`exact_quantiles` for each value of ``by``, a non-null integer column with few values."""
-
-    def values(column_nos: Iterable[int]) -> DataFrame:
-        cells = ", ".join(f"({no} AS column_no, double({quoted(columns[no])}) AS value)" for no in sorted(column_nos))
-        stacked = table.selectExpr(f"bigint({quoted(by) if by else 0}) AS group", f"inline(array({cells}))")
-        return stacked.where("abs(value) < double('inf')")
-
-    sizes: dict[tuple[int, int], int] = {}
+    sizes: dict[int, int] = {}
     brackets: dict[_Rank, _Bracket] = {}
-    for (group, column_no), buckets in _histograms(values(range(len(columns))), ["group", "column_no"], _FIRST_BUCKET):
-        sizes[group, column_no] = size = int(buckets["rows"].sum())
+    for column_no, buckets in _histograms(stacked_values(table, columns, range(len(columns))), "column_no", FIRST_BUCKET):
+        sizes[column_no] = size = int(buckets["rows"].sum())
         positions = {step(share * (size - 1)) for share in shares for step in (math.floor, math.ceil)}
-        brackets |= _locate([_Rank(group, column_no, position) for position in positions], buckets, 0)
+        brackets |= _locate([_Rank(column_no, position) for position in positions], buckets, 0)
 
     while unsettled := {rank: bracket for rank, bracket in brackets.items() if _value_at(rank, bracket) is None}:
-        brackets |= _refine(values({rank.column_no for rank in unsettled}), unsettled)
+        brackets |= _refine(stacked_values(table, columns, {rank.column_no for rank in unsettled}), unsettled)
 
     found = {rank: _value_at(rank, bracket) for rank, bracket in brackets.items()}
-    result: dict[int, dict[str, list[float]]] = {}
-    for (group, column_no), size in sizes.items():
-        result.setdefault(group, {})[columns[column_no]] = [
-            _interpolate(found[group, column_no, math.floor(at)], found[group, column_no, math.ceil(at)], at % 1)
+    return {
+        columns[column_no]: [
+            _interpolate(found[column_no, math.floor(at)], found[column_no, math.ceil(at)], at % 1)
             for at in (share * (size - 1) for share in shares)
         ]
-    return result
+        for column_no, size in sizes.items()
+    }
+
+
+def stacked_values(table: DataFrame, columns: Sequence[str], column_nos: Iterable[int], *carried: str) -> DataFrame:
+    """One row per finite ``value`` of the chosen ``columns``, with its ``column_no`` and the ``carried`` terms."""
+    cells = ", ".join(f"({no} AS column_no, double({quoted(columns[no])}) AS value)" for no in sorted(column_nos))
+    return table.selectExpr(*carried, f"inline(array({cells}))").where("abs(value) < double('inf')")
 
 
-def _histograms(values: DataFrame, keys: list[str], bucket: str) -> Iterable[tuple[tuple[int, ...], pd.DataFrame]]:
-    """For each combination of ``keys``, its non-empty buckets in ascending order."""
-    counts = values.groupBy(*keys, F.expr(bucket).alias("bucket")).agg(
+def _histograms(values: DataFrame, key: str, bucket: str) -> Iterable[tuple[int, pd.DataFrame]]:
+    """For each value of ``key``, its non-empty buckets in ascending order: ``4 * BUCKETS`` at most."""
+    counts = values.groupBy(key, F.expr(bucket).alias("bucket")).agg(
         F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    fetched = collect_bounded(counts, MAX_BUCKET_ROWS, "the histogram behind the quantiles").to_pandas()
-    return ((tuple(map(int, key)), buckets) for key, buckets in fetched.sort_values("bucket").groupby(keys))
+    return ((int(number), buckets) for number, buckets in counts.toArrow().sort_by("bucket").to_pandas().groupby(key))
 
 
 def _locate(ranks: Iterable[_Rank], buckets: pd.DataFrame, first: int) -> dict[_Rank, _Bracket]:
@@ -98,24 +88,21 @@ def _locate(ranks: Iterable[_Rank], buckets: pd.DataFrame, first: int) -> dict[_
     located = {}
     for rank in ranks:
         at = np.searchsorted(ends, rank.position, side="right")
-        located[rank] = _Bracket(rank.group, rank.column_no, low[at], high[at], int(ends[at]) - rows[at], rows[at])
+        located[rank] = _Bracket(rank.column_no, low[at], high[at], int(ends[at]) - rows[at], rows[at])
     return located
 
 
 def _refine(values: DataFrame, unsettled: dict[_Rank, _Bracket]) -> dict[_Rank, _Bracket]:
-    """Split every open bracket in one pass. One with few values is split so finely that each stands alone."""
+    """Split every open bracket in one pass."""
     brackets = sorted(set(unsettled.values()))
     ranges = small_table(
         values.sparkSession,
-        [
-            (number, each.group, each.column_no, each.low, each.high, 2**52 if each.size <= 4 * BUCKETS else BUCKETS)
-            for number, each in enumerate(brackets)
-        ],
-        "bracket_no int, group long, column_no int, low double, high double, buckets long",
+        [(number, *bracket) for number, bracket in enumerate(brackets)],
+        "bracket_no int, column_no int, low double, high double, first long, size long",
     )
-    inside = values.join(F.broadcast(ranges), ["group", "column_no"]).where("value BETWEEN low AND high")
+    inside = values.join(F.broadcast(ranges), "column_no").where("value BETWEEN low AND high")
     refined = {}
-    for (number,), buckets in _histograms(inside, ["bracket_no"], _FINER_BUCKET):
+    for number, buckets in _histograms(inside, "bracket_no", FINER_BUCKET):
         ranks = [rank for rank, bracket in unsettled.items() if bracket == brackets[number]]
         refined |= _locate(ranks, buckets, brackets[number].first)
     if len(refined) < len(unsettled):
