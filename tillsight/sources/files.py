@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,12 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named by ``DataFrame.inputFiles``."""
-    system, location = _locate(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, spelled as ``DataFrame.inputFiles`` spells it."""
     system, location = _locate(spark, path)

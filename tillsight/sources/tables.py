@@ -25,8 +25,6 @@ CSV_OPTIONS = {
 }
 # A file whose fields may hold line breaks cannot be split between tasks, so files are kept small.
 CSV_ROWS_PER_FILE = 1_000_000
-# By default Spark gives a task at least this much of a file.
-SPLIT_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, source: Source, required: Iterable[str] = ()) -> DataFrame:
@@ -41,17 +39,6 @@ def read_table(spark: SparkSession, source: Source, required: Iterable[str] = ()
     return table
 
 
-def spread_over_cores(table: DataFrame, key: str) -> DataFrame:
-    """Deal runs of keys to all cores if ``table`` is stored too compactly for Spark to split it that far.
-
-    A few megabytes of Parquet can hold a million lines. Larger tables are never shuffled for this.
-    """
-    spark, names = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    splits = sum(files.size(spark, name) for name in names) / SPLIT_BYTES if len(names) < cores else cores
-    return table.repartition(cores, F.shiftright(key, 10)) if 0.5 < splits < cores / 2 else table
-
-
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Store ``table`` as Parquet in place of an earlier one, and return the stored table."""
     _refuse_own_input(table, path)
