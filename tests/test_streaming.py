@@ -8,8 +8,10 @@ from itertools import pairwise
 from statistics import mean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.samples import at, lines_table, points_table, untidy_lines
@@ -21,6 +23,7 @@ from tillsight.operators.model import Model
 from tillsight.runtime import small_table
 from tillsight.schema import CUSTOMER_FEATURES, FEATURES, PROCESSED_LINES, SCORE_REQUESTS, numeric_table
 from tillsight.sources import versioned
+from tillsight.sources.customer_history import BUCKETS, CustomerHistory
 from tillsight.sources.exports import HEADER
 from tillsight.sources.model_store import load_model
 from tillsight.streaming.centroids import CentroidTracking
@@ -54,7 +57,7 @@ def model(spark, data_dir):
 
 
 def test_customer_features_do_not_depend_on_the_arrival_order(spark, set_limits, monkeypatch, tmp_path):
-    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 1)
+    monkeypatch.setattr(versioned, "TIER", 2)
     set_limits(broadcast_bytes=0, group_rows=10)
     rows = untidy_lines()
     loads = [lines_table(spark, load) for load in (rows[2::3], rows[::3], [], rows[1::3])]
@@ -62,6 +65,21 @@ def test_customer_features_do_not_depend_on_the_arrival_order(spark, set_limits,
     assert_same_rows(feed(CustomerFeatures(spark, str(tmp_path)), loads), expected)
 
 
+def test_fifty_small_batches_leave_few_folders_and_reads_skip_other_customers(spark, tmp_path):
+    history = CustomerHistory(spark, str(tmp_path))
+    blank = small_table(spark, [[None] * len(history.table.schema)], history.table.schema)
+    for number in range(50):
+        fact = {"customer_id": F.lit(number).cast("long"), "bucket": F.expr(f"pmod(hash({number}L), {BUCKETS})")}
+        history.table.add(blank.withColumns(fact), number)
+    assert len(history.table.live_runs()) == 6 + 2
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written == 50 + 48
+
+    facts = history.facts_of(spark.range(7, 9).toDF("customer_id"), before=50)
+    assert sorted(row.customer_id for row in facts.collect()) == [7, 8]
+    assert "In(bucket" in facts._jdf.queryExecution().executedPlan().toString()
+
+
 def features_so_far(history) -> tuple:
     moments = sorted({line.invoice_date for line in history} - {None})
     gaps = [(later - earlier).days for earlier, later in pairwise(moments)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tillsight.runtime import small_table
-from tillsight.sources import versioned
+from tillsight.sources import files, versioned
 from tillsight.sources.tables import read_table
 from tillsight.sources.versioned import VersionedTable
 
@@ -49,10 +49,19 @@ def test_a_failed_write_leaves_the_earlier_table(spark, table):
     assert sorted(table.read().collect()) == [("mug", 1), ("rug", 2)]
 
 
-def test_changes_are_folded_into_a_snapshot(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
-    for number in range(4):
+def test_changes_are_merged_in_tiers(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "TIER", 2)
+    for number in range(7):
         table.add(stock(spark, mug=number, **{f"item{number}": number}))
-    assert [version.kind for version in table.versions()] == ["changes"] * 3 + ["snapshot", "changes"]
-    assert table.superseded() == [version.path for version in table.versions()[:3]]
-    assert sorted(table.read().collect()) == [("item0", 0), ("item1", 1), ("item2", 2), ("item3", 3), ("mug", 3)]
+    assert [run[:2] for run in table.live_runs()] == [(0, 3), (4, 5), (6, 6)]
+    assert len(table.superseded()) == 7 and not {run.path for run in table.live_runs()} & set(table.superseded())
+    assert dict(table.read().collect()) == {"mug": 6} | {f"item{number}": number for number in range(7)}
+    assert dict(table.read(before=3).collect())["mug"] == 2 and len(table.added_by(5).collect()) == 2
+
+
+@pytest.mark.parametrize("note", ["", "0", "7"])
+def test_a_lost_or_stale_note_of_the_last_version_does_no_harm(spark, table, note):
+    for number in range(3):
+        table.add(stock(spark, mug=number))
+    files.write_note(spark, f"{table.path}/_LAST", note)
+    assert table.last_version() == 2

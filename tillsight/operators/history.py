@@ -6,15 +6,15 @@ in which a distinct value counts only the first time that it appears.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
-from itertools import chain, groupby, islice
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.batches import Block
 from tillsight.operators.features import (
     DISTINCT_TOTALS,
     FACT_COLUMNS,
@@ -40,7 +40,6 @@ _RUNNING = (*TOTALS, "gap_days")
 _IS_FIRST = " + ".join(DISTINCT_TOTALS) + " = 1"
 _MICROS_PER_DAY = 86_400 * 10**6
 _BEFORE_ALL = -(2**63)
-_OUTPUT_ROWS = 10_000
 
 
 def new_facts(lines: DataFrame, history: DataFrame) -> DataFrame:
@@ -57,24 +56,25 @@ def new_facts(lines: DataFrame, history: DataFrame) -> DataFrame:
     return counted.where(f"{_IS_FIRST} OR lines > 0").select(*FACTS.names)
 
 
-def add_running_features(lines: DataFrame, line_count: int, added: DataFrame, history: DataFrame) -> DataFrame:
+def add_running_features(lines: DataFrame, added: DataFrame, history: DataFrame) -> DataFrame:
     """Give each line its customer's features as they stood on its arrival, in ``txn_id`` order.
 
     Every feature is a ratio of running totals. To keep a large account from filling one window, the
     lines are cut into slices of ``txn_id``; each slice starts from the totals of those before it.
 
     Args:
-        lines: ``line_count`` clean lines with their line features, all later than ``history``.
+        lines: clean lines with their line features, all later than ``history``.
         added: their :func:`new_facts`.
     """
-    slice_no, last_slice = range_slices(lines, "txn_id", line_count)
+    sliced, last_slice = range_slices(lines, "txn_id")
     past = checkpoint(customer_days(history).withColumn("slice", F.lit(-1)))
-    firsts = added.where(_IS_FIRST).withColumnRenamed("first_txn", "txn_id").withColumn("slice", slice_no)
+    firsts = added.where(_IS_FIRST).withColumnRenamed("first_txn", "txn_id")
+    firsts = checkpoint(firsts.join(sliced.select("txn_id", "slice"), "txn_id"))
     steps = _stack(
-        lines.withColumns({total: F.expr(term) for total, term in LINE_TOTALS.items()} | {"is_line": F.lit(True)}),
-        firsts.select("customer_id", "txn_id", *DISTINCT_TOTALS),
+        sliced.withColumns({total: F.expr(term) for total, term in LINE_TOTALS.items()} | {"is_line": F.lit(True)}),
+        firsts.select("customer_id", "txn_id", "slice", *DISTINCT_TOTALS),
         checkpoint(_gap_changes(firsts.where("moments = 1"), past, last_slice)),
-    ).withColumn("slice", slice_no)
+    )
 
     # Where a slice closes, the customer's next one opens.
     closing = _stack(steps.where(F.col("slice") < last_slice), past).groupBy("customer_id", "slice")
@@ -122,37 +122,47 @@ def _gap_changes(moments: DataFrame, past: DataFrame, last_slice: int) -> DataFr
     )
     timeline = moments.select(*known.columns).union(known).repartition("customer_id", "slice")
     timeline = timeline.sortWithinPartitions("customer_id", "slice", "invoice_date")
-    return timeline.mapInArrow(_scan_timelines, "customer_id long, txn_id long, gap_days long")
+    return timeline.mapInArrow(_scan_timelines, "customer_id long, slice int, txn_id long, gap_days long")
 
 
 def _scan_timelines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(
-        zip(*(column.cast("int64").to_numpy().tolist() for column in batch.columns), strict=True) for batch in batches
-    )
-    changes = (
-        (customer_id, txn_id, change)
-        for (customer_id, _), timeline in groupby(rows, itemgetter(0, 1))
-        for txn_id, change in _split_gaps(map(itemgetter(2, 3), timeline))
-        if change
-    )
-    while chunk := list(islice(changes, _OUTPUT_ROWS)):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), ["customer_id", "txn_id", "gap_days"])
+    """Work on whole timelines: the last one of a batch, a slice's worth of rows at most, waits for the next batch."""
+    held = []
+    for batch in filter(len, batches):
+        rows = Block.concat([*held, Block.from_arrow(batch)])
+        is_open = (rows.customer_id == rows.customer_id[-1]) & (rows.slice == rows.slice[-1])
+        held = [rows[is_open]]
+        if not is_open.all():
+            yield _split_gaps(rows[~is_open])
+    yield from map(_split_gaps, held)
 
 
-def _split_gaps(timeline: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """For pairs of moment and arrival in time order: each arrival's change to the sum of whole-day gaps.
+def _split_gaps(rows: Block) -> pa.RecordBatch:
+    """Each arrival's change to the sum of whole-day gaps, for timelines in time order.
 
-    A moment lands between the nearest ones on either side that arrived before it. The stack holds
-    the moments that still wait for such a successor, each on top of its predecessor.
+    A moment lands between the nearest ones on either side that arrived before it.
     """
-
-    def days(start: int | None, end: int | None) -> int:
-        return 0 if start is None or end is None else (end - start) // _MICROS_PER_DAY
-
-    waiting = [(None, _BEFORE_ALL)]
-    for successor, arrival in chain(timeline, [(None, _BEFORE_ALL)]):
-        while waiting[-1][1] > arrival:
-            moment, txn_id = waiting.pop()
-            predecessor = waiting[-1][0]
-            yield txn_id, days(predecessor, moment) + days(moment, successor) - days(predecessor, successor)
-        waiting.append((successor, arrival))
+    moments, count = rows.invoice_date.astype("datetime64[us]").astype(np.int64), len(rows)
+    timeline = np.cumsum(np.append(True, (np.diff(rows.customer_id) != 0) | (np.diff(rows.slice) != 0)))
+    # One extra row, of no timeline, stands for the positions -1 and ``count``.
+    timeline, moments = np.append(timeline, 0), np.append(moments, 0)
+    own = np.arange(count)
+    before, after = _nearest_smaller_before(rows.txn_id), count - 1 - _nearest_smaller_before(rows.txn_id[::-1])[::-1]
+
+    def days(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        exist = (timeline[start] == timeline[own]) & (timeline[end] == timeline[own])
+        return np.where(exist, (moments[end] - moments[start]) // _MICROS_PER_DAY, 0)
+
+    rows = rows.with_columns(gap_days=days(before, own) + days(own, after) - days(before, after))
+    changed = rows[rows.gap_days != 0]
+    return pa.record_batch({name: vars(changed)[name] for name in ("customer_id", "slice", "txn_id", "gap_days")})
+
+
+def _nearest_smaller_before(values: np.ndarray) -> np.ndarray:
+    """For each position the nearest earlier one with a smaller value, or -1, by jumps over tables of minima."""
+    minima, found = [values], np.arange(len(values)) - 1
+    while (span := 2 ** (len(minima) - 1)) < len(values):
+        minima.append(np.append(minima[-1][:span], np.minimum(minima[-1][span:], minima[-1][:-span])))
+    for level in reversed(range(len(minima))):
+        found = np.maximum(found - 2**level * (minima[level][found] >= values), -1)
+    return found

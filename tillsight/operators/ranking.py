@@ -9,7 +9,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.sql_text import quoted
 from tillsight.runtime import checkpoint, small_table
 from tillsight.session import Limits
 
@@ -29,23 +28,10 @@ def top_rows(table: DataFrame, order: Sequence[Column | str], k: int = TOP_K, wi
     return ranked.selectExpr("col.row.*", "pos + 1 AS place")
 
 
-def range_slices(table: DataFrame, column: str, row_count: int) -> tuple[Column, int]:
-    """Cut the integer ``column`` into ranges of one task's worth of rows: a row's slice, from 0, and the last one."""
-    slices = math.ceil(row_count / Limits.of(table.sparkSession).group_rows)
-    cuts = []
-    if slices > 1:
-        shares = [step / slices for step in range(1, slices)]
-        cuts = table.agg(F.percentile_approx(column, shares, 20 * slices)).first()[0]
-    return F.expr(f"int({_binary_search(quoted(column), cuts, 0)})"), len(cuts)
-
-
-def _binary_search(value: str, cuts: Sequence[int], first: int) -> str:
-    if not cuts:
-        return str(first)
-    middle = len(cuts) // 2
-    below = _binary_search(value, cuts[:middle], first)
-    above = _binary_search(value, cuts[middle + 1 :], first + middle + 1)
-    return f"if({value} <= {cuts[middle]}L, {below}, {above})"
+def range_slices(table: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Store ``table`` in ranges of ``column`` of one task's worth of rows: with each row's ``slice``, and the last."""
+    slices = max(1, math.ceil(table.count() / Limits.of(table.sparkSession).group_rows))
+    return checkpoint(table.repartitionByRange(slices, column).withColumn("slice", F.spark_partition_id())), slices - 1
 
 
 def number_rows(table: DataFrame, order: str, name: str) -> DataFrame:

@@ -86,9 +86,23 @@ PROCESSED_LINES = struct(
     night_purchase_ratio=DOUBLE,
     country_diversity=LONG,
 )
+CUSTOMERS = struct(customer_id=LONG, **{name: PROCESSED_LINES[name].dataType for name in CUSTOMER_FEATURES})
 SCORE_REQUESTS = struct(request_id=LONG, sent_at=TIME, customer_id=LONG, payload=TEXT)
 
 
+def stage_schema(names: Sequence[str]) -> StructType:
+    """Types for the columns of a table that stores none. Features are doubles, as they may be scaled."""
+
+    def kind(name: str) -> DataType:
+        if name in FEATURES or name in ("anomaly_score", "forest_score", "lof") or name in component_names(len(names)):
+            return DOUBLE
+        if name in PROCESSED_LINES.names:
+            return PROCESSED_LINES[name].dataType
+        return LONG if name.endswith("_id") else INT if name.endswith("_label") else TEXT
+
+    return struct(**{name: kind(name) for name in names})
+
+
 def component_names(dimensions: int) -> list[str]:
     """``pc1`` to ``pcN``."""
     return [f"pc{number}" for number in range(1, dimensions + 1)]

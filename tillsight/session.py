@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state may outgrow the heap; RocksDB keeps it on disk, and a batch uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile longer methods, so Spark should not fuse operators into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job generates more classes than the default cache holds, and its steps repeat them.

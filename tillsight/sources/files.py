@@ -23,9 +23,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def literal(path: str) -> str:
+    """A glob that matches ``path`` alone."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
+
+
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a CSV file, or a folder whose first data file is one."""
+    system, location = _locate(spark, path)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+            return ".csv" in name.lower()
+    return False
+
+
 def committed_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The folders that match a glob below ``parent`` and whose Spark write ran to its end; relative and sorted."""
-    system, markers = _locate(spark, re.sub(r"[][{}*?]", r"\\\g<0>", parent) + f"/{pattern}/_SUCCESS")
+    system, markers = _locate(spark, f"{literal(parent)}/{pattern}/_SUCCESS")
     found = (marker.getPath().toString().split("/") for marker in system.globStatus(markers) or ())
     return sorted("/".join(parts[-pattern.count("/") - 2 : -1]) for parts in found)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.schema import TEXT, require_columns, struct
+from tillsight.runtime import checkpoint
+from tillsight.schema import TEXT, require_columns, stage_schema, struct
 from tillsight.sources import files
 from tillsight.sources.versioned import VersionedTable
 
@@ -27,14 +28,22 @@ CSV_OPTIONS = {
 CSV_ROWS_PER_FILE = 1_000_000
 
 
-def read_table(spark: SparkSession, source: Source, required: Iterable[str] = ()) -> DataFrame:
-    """A stored table, plain or versioned, or one passed in, checked for the ``required`` columns."""
+def read_table(
+    spark: SparkSession, source: Source, required: Iterable[str] = (), csv_schema: StructType | None = None
+) -> DataFrame:
+    """A Parquet, versioned or CSV table, or one passed in, checked for the ``required`` columns.
+
+    CSV columns are taken by name, with the types of ``csv_schema`` or else the usual ones of a stage table.
+    """
     if isinstance(source, DataFrame):
         require_columns(source.columns, required, "the input table")
         return source
     _require_path(spark, source)
-    versioned = VersionedTable(spark, source)
-    table = versioned.read() if versioned.versions() else spark.read.parquet(source)
+    if files.holds_csv(spark, source):
+        table = read_csv(spark, source, csv_schema)
+    else:
+        versioned = VersionedTable(spark, source)
+        table = versioned.read() if versioned.exists() else spark.read.parquet(source)
     require_columns(table.columns, required, source)
     return table
 
@@ -58,21 +67,41 @@ def write_report(report: DataFrame, path: str) -> None:
     write_csv(report.coalesce(1), path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files made by :func:`write_csv`, taking the columns of ``schema`` by name.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read files made by :func:`write_csv`, taking the columns of ``schema``, or else all, by name.
 
     A column absent from the header raises at once. A file with a different header, or a value of
     the wrong type, fails the query that reads it.
     """
     _require_path(spark, path)
     header = spark.read.text(path).select(F.split("value", ",")).first()
+    if header is None and schema is None:
+        raise ValueError(f"{path} has no header")
     names = schema.names if header is None else [name.strip('"') for name in header[0]]
+    schema = stage_schema(names) if schema is None else schema
     require_columns(names, schema.names, f"the header of {path}")
     stored = struct(**{name: schema[name].dataType if name in schema.names else TEXT for name in names})
     reader = spark.read.schema(stored).options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path).select(*schema.names)
 
 
+class CsvTable:
+    """A CSV table that a later job rewrites. Unlike a versioned one, it is unreadable while that happens."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return read_csv(self.spark, self.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """``rows`` may be read from this table, so they are stored elsewhere before it is overwritten."""
+        write_csv(checkpoint(rows) if self.exists() else rows, self.path)
+
+
 def _require_path(spark: SparkSession, path: str) -> None:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no table at {path}")

@@ -3,13 +3,17 @@
 Every write goes to a new numbered folder and counts only once Spark has committed it. Nothing is
 overwritten or deleted, so the earlier table stays readable whatever happens to a write, and a
 replayed micro-batch is recognised by its number. A table has one writer at a time.
+
+Changes are compacted in tiers: every ``TIER`` of them into one folder, every ``TIER`` of those into
+one, and so on. So both the folders that a reader opens and the times that a row is rewritten grow
+with the logarithm of the number of writes.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from itertools import chain, count, takewhile
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,38 +23,56 @@ from pyspark.sql.types import StructType
 from tillsight.runtime import small_table
 from tillsight.sources import files
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
-MAX_PENDING_CHANGES = 16
+TIER = 8
+_SNAPSHOT, _CHANGES, _SINCE = "snapshot", "changes", "since"
 _DIGITS = 10
 
 
-class Version(NamedTuple):
-    number: int
-    kind: str
+class Run(NamedTuple):
+    """A folder that stands for the versions ``first`` to ``last``."""
+
+    first: int
+    last: int
     path: str
 
 
 class VersionedTable:
     """The last snapshot plus the changes written since.
 
-    With a ``key``, a row among the changes replaces the earlier row of that key. Without one,
-    changes are appended. The key is stored with the table, so a reader need not know it.
+    Args:
+        key: a row among the changes replaces the earlier row of that key. Without one, changes are
+            appended. The key is stored with the table, so a reader need not know it.
+        sorted_by: columns that compacted folders are sorted on, so that a filter on them skips most of the data.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: StructType | None = None,
+        sorted_by: Sequence[str] = (),
+    ) -> None:
         self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), list(key), schema
-        self._key_path = f"{self.path}/_KEY"
-        self._known: list[Version] = []
-
-    def versions(self) -> list[Version]:
-        """The committed versions, oldest first. After one full listing, only the newest numbers are looked at."""
-        if not self._known:
-            self._known = self._list("[0-9]" * _DIGITS)
-        else:
-            last = self._known[-1].number
-            newer = takewhile(bool, (self._list(f"{number:0{_DIGITS}d}") for number in count(last)))
-            self._known = [version for version in self._known if version.number < last] + list(chain(*newer))
-        return self._known
+        self.sorted_by = list(sorted_by)
+
+    def last_version(self) -> int:
+        """The number of the last committed write, or -1. A note of it spares listing the whole table."""
+        noted = files.read_note(self.spark, f"{self.path}/_LAST") or ""
+        if not noted.isdigit() or not self._runs_ending_at(int(noted)):
+            return max((run.last for run in self._list("[0-9]" * _DIGITS)), default=-1)
+        return next(number for number in count(int(noted)) if not self._runs_ending_at(number + 1))
+
+    def exists(self) -> bool:
+        return self.last_version() >= 0
+
+    def live_runs(self, before: int | None = None) -> list[Run]:
+        """The fewest folders that make up the table, oldest first."""
+        number, runs = self.last_version() if before is None else min(self.last_version(), before - 1), []
+        while number >= 0:
+            runs.append(min(self._runs_ending_at(number)))
+            number = runs[-1].first - 1
+        return runs[::-1]
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows; a table never written is empty if its schema is declared.
@@ -60,77 +82,78 @@ class VersionedTable:
             narrow: a filter on columns that never change for a key. It is applied before the
                 versions are reconciled, so that only the rows it keeps are shuffled.
         """
-        live = _since_last_snapshot([v for v in self.versions() if before is None or v.number < before])
-        if not live:
-            if self.schema is None:
-                raise FileNotFoundError(f"there is no table at {self.path}")
-            return small_table(self.spark, [], self.schema)
-
-        def load(versions: list[Version], *extra: str) -> DataFrame:
-            rows = self._scan(versions).selectExpr("*", *extra)
-            return rows if narrow is None else narrow(rows)
-
-        key = self.key or (files.read_note(self.spark, self._key_path) or "").splitlines()
-        if not key or len(live) == 1:
-            return load(live)
-        base, changes = load(live[:1]), load(live[1:], "_metadata.file_path AS _file")
-        newest_first = Window.partitionBy(*key).orderBy(F.desc("_file"))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        unchanged = base.join(changes.select(*key), key, "left_anti")
-        return unchanged.select(*base.columns).union(newest.select(*base.columns))
+        if runs := self.live_runs(before):
+            return self._combine(runs, narrow)
+        if self.schema is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return small_table(self.spark, [], self.schema)
 
     def added_by(self, number: int) -> DataFrame:
         """The rows that one call of :meth:`add` wrote."""
-        return self._scan([v for v in self.versions() if (v.number, v.kind) == (number, CHANGES)])
+        return self._scan([max(self._runs_ending_at(number))])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, SNAPSHOT, version)
+        self._write(rows, _SNAPSHOT, version)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Upsert ``rows`` by key, or append them. A repeat of the last ``version`` is skipped."""
-        self._write(rows, CHANGES, version)
-        if self.key:
-            self.compact_if_due()
-
-    def compact_if_due(self) -> None:
-        """Fold the changes into a snapshot once there are many, so that readers have few folders to combine."""
-        live = _since_last_snapshot(self.versions())
-        if len(live) > MAX_PENDING_CHANGES:
-            self._commit(self.read(), live[-1].number, SNAPSHOT)
+        number, span = self._write(rows, _CHANGES, version), 1
+        while (number + 1) % (span * TIER) == 0:
+            span *= TIER
+        if span > 1 and len(recent := [run for run in self.live_runs() if run.last > number - span]) > 1:
+            merged = self._combine(recent)
+            if self.sorted_by:
+                merged = merged.repartitionByRange(*self.sorted_by).sortWithinPartitions(*self.sorted_by)
+            self._commit(merged, number, f"{_SINCE}{recent[0].first}")
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last write needs, for a retention job to remove."""
-        earlier = self.versions()
-        earlier = [version for version in earlier if version.number < earlier[-1].number]
-        needed = _since_last_snapshot(earlier)
-        return [version.path for version in earlier if version not in needed]
+        last = self.last_version()
+        needed = self.live_runs(before=last)
+        return [run.path for run in self._list("[0-9]" * _DIGITS) if run.last < last and run not in needed]
+
+    def _runs_ending_at(self, number: int) -> list[Run]:
+        return self._list(f"{number:0{_DIGITS}d}")
+
+    def _list(self, numbers: str) -> list[Run]:
+        runs = []
+        for name in files.committed_folders(self.spark, self.path, f"{numbers}/{{{_CHANGES},{_SNAPSHOT},{_SINCE}}}*"):
+            number, kind, _ = name.replace("/", "-").split("-")
+            first = {_SNAPSHOT: 0, _CHANGES: number}.get(kind, kind.removeprefix(_SINCE))
+            runs.append(Run(int(first), int(number), f"{self.path}/{name}"))
+        return runs
+
+    def _scan(self, runs: list[Run]) -> DataFrame:
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*(run.path for run in runs))
 
-    def _list(self, numbers: str) -> list[Version]:
-        names = files.committed_folders(self.spark, self.path, f"{numbers}/{{{CHANGES},{SNAPSHOT}}}-*")
-        parts = (name.replace("/", "-").split("-") for name in names)
-        return [Version(int(number), kind, f"{self.path}/{number}/{kind}-{tag}") for number, kind, tag in parts]
+    def _combine(self, runs: list[Run], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        def load(part: list[Run], *extra: str) -> DataFrame:
+            rows = self._scan(part).selectExpr("*", *extra)
+            return rows if narrow is None else narrow(rows)
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*(version.path for version in versions))
+        key = self.key or (files.read_note(self.spark, f"{self.path}/_KEY") or "").splitlines()
+        if not key or len(runs) == 1:
+            return load(runs)
+        base, changes = load(runs[:1]), load(runs[1:], "_metadata.file_path AS _file")
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_file"))
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        unchanged = base.join(changes.select(*key), key, "left_anti")
+        return unchanged.select(*base.columns).union(newest.select(*base.columns))
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        earlier = self.versions()
-        last = earlier[-1].number if earlier else -1
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> int:
+        last = self.last_version()
         number = last + 1 if version is None else version
-        if self.key and not earlier:
-            files.write_note(self.spark, self._key_path, "\n".join(self.key))
-        if earlier and number not in (last, last + 1):
+        if number not in (last, last + 1):
             raise ValueError(f"{self.path} is at version {last}, which version {number} neither repeats nor follows")
+        if self.key and last < 0:
+            files.write_note(self.spark, f"{self.path}/_KEY", "\n".join(self.key))
         if number > last:
             self._commit(rows, number, kind)
+            files.write_note(self.spark, f"{self.path}/_LAST", str(number))
+        return number
 
     def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{number:0{_DIGITS}d}/{kind}-{uuid.uuid4().hex[:8]}")
-
-
-def _since_last_snapshot(versions: list[Version]) -> list[Version]:
-    snapshots = [position for position, version in enumerate(versions) if version.kind == SNAPSHOT]
-    return versions[max(snapshots, default=0) :]

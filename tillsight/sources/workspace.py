@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsight.runtime import run_together
-from tillsight.sources.tables import write_report, write_table
+from tillsight.sources.tables import CsvTable, read_csv, write_csv, write_report, write_table
 from tillsight.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Parquet in ``tables/``, small CSV files in ``reports/``, and the fitted pieces in ``model/``."""
+    """Parquet, or with ``csv`` CSV, in ``tables/``, small CSV files in ``reports/``, and the fitted pieces in ``model/``."""
 
     spark: SparkSession
     root: str
+    csv: bool = False
 
     @property
     def model_path(self) -> str:
@@ -35,9 +36,16 @@ class Workspace:
         """A table that later jobs or batches update in place."""
         return VersionedTable(self.spark, self.table_path(name), key, schema)
 
+    def replaceable(self, name: str) -> VersionedTable | CsvTable:
+        """A table that a later job rewrites as a whole."""
+        return CsvTable(self.spark, self.table_path(name)) if self.csv else self.versioned(name)
+
     def store(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table in place of an earlier one, and return the stored table."""
-        return write_table(table, self.table_path(name))
+        if not self.csv:
+            return write_table(table, self.table_path(name))
+        write_csv(table, self.table_path(name))
+        return read_csv(self.spark, self.table_path(name), table.schema)
 
     def report(self, **reports: Callable[[], DataFrame]) -> None:
         """Compute and write the named reports side by side."""

@@ -2,7 +2,7 @@
 
 A customer's history is a table of facts rather than one value in the state store: no line is too
 late, so the history of a large account has no bound, and as a table it is spread over many tasks.
-A batch scans that table, but shuffles and rewrites only what belongs to its own customers.
+A batch reads the hash buckets of its own customers, once, and appends what is new.
 """
 
 from __future__ import annotations
@@ -13,16 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.features import add_line_features, features_from_facts
-from tillsight.operators.history import FACTS, add_running_features, new_facts
-from tillsight.operators.joins import Lookup
+from tillsight.operators.history import add_running_features
 from tillsight.operators.model import Model
-from tillsight.runtime import run_together
-from tillsight.schema import CUSTOMER_FEATURES, DOUBLE, FLAG, INVOICE_LINES, LONG, PROCESSED_LINES, struct
+from tillsight.schema import CUSTOMERS, DOUBLE, FLAG, INVOICE_LINES, LONG, struct
+from tillsight.sources.customer_history import CustomerHistory
 from tillsight.sources.model_store import UNNAMED_MODEL
 from tillsight.streaming.job import StreamJob
 
-_CUSTOMER = struct(customer_id=LONG, **{name: PROCESSED_LINES[name].dataType for name in CUSTOMER_FEATURES})
-
 
 class _HistoryJob(StreamJob):
     """Extends the history by each batch, and stores what follows from it for the batch's customers."""
@@ -31,24 +28,16 @@ class _HistoryJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.history = self.workspace.versioned(f"{self.name}_history", schema=FACTS)
+        self.history = CustomerHistory(spark, self.workspace.table_path(f"{self.name}_history"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return add_line_features(clean_lines(stream)).drop("description")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        history = self.history.read(before=number)
-        customers, _ = run_together(
-            self.spark,
-            lambda: Lookup(batch.groupBy("customer_id").count(), "customer_id", matches="count"),
-            lambda: self.history.add(new_facts(batch, history), number),
-        )
-        earlier = customers.attach(history, "first_txn")
-        self.table.add(self.outcome(batch, customers.total_matches, self.history.added_by(number), earlier), number)
-        self.history.compact_if_due()
+        self.table.add(self.outcome(batch, *self.history.extend(batch, number)), number)
 
     @abstractmethod
-    def outcome(self, lines: DataFrame, line_count: int, added: DataFrame, earlier: DataFrame) -> DataFrame:
+    def outcome(self, lines: DataFrame, added: DataFrame, earlier: DataFrame) -> DataFrame:
         """The rows to store, from a batch's lines, the facts that they add and their customers' earlier facts."""
 
 
@@ -59,9 +48,9 @@ class CustomerFeatures(_HistoryJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.table = self.workspace.versioned("customer_features", ["customer_id"], _CUSTOMER)
+        self.table = self.workspace.versioned("customer_features", ["customer_id"], CUSTOMERS)
 
-    def outcome(self, lines: DataFrame, line_count: int, added: DataFrame, earlier: DataFrame) -> DataFrame:
+    def outcome(self, lines: DataFrame, added: DataFrame, earlier: DataFrame) -> DataFrame:
         return features_from_facts(earlier.union(added)).drop("lines")
 
 
@@ -77,9 +66,9 @@ class LineScoring(_HistoryJob):
     def __init__(self, spark: SparkSession, output: str, model: Model) -> None:
         super().__init__(spark, output)
         self.model = model
-        verdicts = struct(struct(txn_id=LONG), _CUSTOMER, assigned_cluster=LONG, is_anomaly=FLAG, anomaly_score=DOUBLE)
+        verdicts = struct(struct(txn_id=LONG), CUSTOMERS, assigned_cluster=LONG, is_anomaly=FLAG, anomaly_score=DOUBLE)
         self.table = self.workspace.versioned("line_verdicts", schema=verdicts)
 
-    def outcome(self, lines: DataFrame, line_count: int, added: DataFrame, earlier: DataFrame) -> DataFrame:
-        known = add_running_features(lines, line_count, added, earlier)
-        return self.model.predict(known, "txn_id", *_CUSTOMER.names).drop("profile_meaning")
+    def outcome(self, lines: DataFrame, added: DataFrame, earlier: DataFrame) -> DataFrame:
+        known = add_running_features(lines, added, earlier)
+        return self.model.predict(known, "txn_id", *CUSTOMERS.names).drop("profile_meaning")

@@ -59,7 +59,7 @@ class _AggregatingJob(StreamJob):
         return changed
 
     def process(self, batch: DataFrame, number: int) -> None:
-        if any(version.number == number for version in self.table.versions()):
+        if self.table.last_version() == number:
             # The rows are stored already, but the state advances only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
@@ -70,7 +70,7 @@ class AnomalyMonitor(_AggregatingJob):
     """Keeps ``daily_counts``: requests and anomalies per day and segment, each request counted once.
 
     A delivery may be repeated at any later time, so there is no watermark and the state holds one
-    id per request. Use the RocksDB state store for a long-lived stream.
+    id per request. The library's sessions keep it in RocksDB, off the heap.
     """
 
     name = "anomaly_monitor"
