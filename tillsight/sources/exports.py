@@ -2,6 +2,7 @@
 
 Spark's CSV reader repairs stray quotes and cannot say which field of a line was wrong, so exports
 are read as text and checked by expressions. Each line is either typed or given a reason.
+A file's columns are found by the names in its header, so their order and extra ones do not matter.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillsight.functions.columns import with_costly_columns
 from tillsight.functions.sql_text import finite, string
+from tillsight.operators.joins import Lookup
 from tillsight.schema import INVOICE_FIELDS
 
 # The export format: its header, and the tokens that stand for a missing value.
@@ -27,37 +29,65 @@ VALUE_PATTERNS = {
 }
 
 # Possessive quantifiers keep the match linear, and off the call stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 # The unquoted fields, or null if a quote is stray or unclosed. Most lines need no regular expression.
 _SPLIT_FIELDS = f"""
     CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
-         WHEN line_text RLIKE r'{_RECORD}' THEN transform(
-             regexp_extract_all(line_text || ',', r'({_FIELD}),'),
+         WHEN line_text RLIKE r'{RECORD}' THEN transform(
+             regexp_extract_all(line_text || ',', r'({FIELD}),'),
              field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
     END"""
 
 
 def read_export_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line below ``path``, as a table or as a stream."""
+    """``file_name`` and ``line_text`` of every line below ``path``, as a table or as a stream.
+
+    ``block`` is the byte at which the line's part of its file starts, where Spark has split a file.
+    """
     text = reader.option("recursiveFileLookup", True).text(path)
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+    return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line_text")
+
+
+def with_layouts(text: DataFrame) -> DataFrame:
+    """Give each line of :func:`read_export_text` the ``layout`` that its file's header declares.
+
+    A header that lacks a column raises. A file whose first line has a digit and none of the column
+    names has no header, and is taken to have the standard columns.
+    """
+    opening = text.withColumn("place", F.monotonically_increasing_id())
+    first_line = F.expr("min_by(line_text, if(block = 0 AND line_text <> '', place, null)) AS line_text")
+    firsts = opening.groupBy("file_name").agg(first_line, F.count("*").alias("lines"))
+    is_data = rf"line_text IS NULL OR line_text RLIKE r'\d' AND NOT line_text RLIKE r'(?i)\b({HEADER.replace(',', '|')})\b'"
+    headers = firsts.withColumn("line_text", F.expr(f"if({is_data}, '{HEADER}', line_text)"))
+    positions = ", ".join(f"int(ifnull(array_position(names, '{name}'), 0) - 1)" for name in HEADER.split(","))
+    layout = f"struct(line_text AS header, array_size(names) AS width, array({positions}) AS positions) AS layout"
+    layouts = headers.withColumn("names", F.expr(_SPLIT_FIELDS)).selectExpr("file_name", "lines", layout)
+    layouts = Lookup(layouts, "file_name", matches="lines")
+    if faulty := layouts.table.where("array_contains(layout.positions, -1)").first():
+        absent = (name for name, at in zip(HEADER.split(","), faulty.layout.positions, strict=True) if at < 0)
+        raise ValueError(f"the header of {faulty.file_name} lacks the required columns: {', '.join(absent)}")
+    return layouts.attach(text, "block").drop("block")
 
 
 def parse_export_lines(text: DataFrame, date_format: str | None = None) -> DataFrame:
     """Add the eight typed fields of ``line_text`` and a ``reason``, which is null for a readable line.
 
-    Headers and empty lines are dropped. Dates are ``yyyy-MM-dd HH:mm:ss`` unless ``date_format``
-    gives another Spark pattern, such as ``M/d/yyyy H:mm``.
+    Lines have the standard columns unless they carry a ``layout``. Headers and empty lines are dropped.
+    Dates are ``yyyy-MM-dd HH:mm:ss`` unless ``date_format`` gives another Spark pattern, such as ``M/d/yyyy H:mm``.
     """
-    names = INVOICE_FIELDS.names
-    split = text.where(~F.col("line_text").isin("", HEADER)).selectExpr("*", f"{_SPLIT_FIELDS} AS _fields")
-    present = "if(get(_fields, {0}) IN {1}, null, get(_fields, {0})) AS _{2}".format
-    raw = split.selectExpr("*", *(present(position, MISSING_TOKENS, name) for position, name in enumerate(names)))
+    names, kept = INVOICE_FIELDS.names, text.drop("layout").columns
+    if "layout" not in text.columns:
+        standard = f"struct('{HEADER}' AS header, {len(names)} AS width, sequence(0, {len(names) - 1}) AS positions)"
+        text = text.withColumn("layout", F.expr(standard))
+    split = text.where("line_text NOT IN ('', layout.header)").selectExpr("*", f"{_SPLIT_FIELDS} AS _fields")
+    fields = (f"get(_fields, layout.positions[{number}])" for number in range(len(names)))
+    present = (f"if({field} IN {MISSING_TOKENS}, null, {field})" for field in fields)
+    raw = split.selectExpr("*", *(f"{value} AS _{name}" for name, value in zip(names, present, strict=True)))
     typed = with_costly_columns(raw, {name: _convert(name, date_format) for name in names})
     faults = " ".join(f"WHEN _{name} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'" for name in VALUE_PATTERNS)
-    reason = f"CASE WHEN NOT array_size(_fields) <=> {len(names)} THEN 'bad_fields' {faults} END AS reason"
-    return typed.withColumn("unit_price", F.expr(finite("unit_price"))).select(*text.columns, *names, F.expr(reason))
+    reason = f"CASE WHEN NOT array_size(_fields) <=> layout.width THEN 'bad_fields' {faults} END AS reason"
+    return typed.withColumn("unit_price", F.expr(finite("unit_price"))).select(*kept, *names, F.expr(reason))
 
 
 def readable_lines(parsed: DataFrame, *keys: str) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillsight.operators.cleaning import clean_lines
-from tillsight.runtime import cached, run_together
+from tillsight.runtime import checkpoint, run_together, small_table
 from tillsight.schema import INVOICE_LINES, TEXT, struct
-from tillsight.sources import exports
+from tillsight.sources import exports, files
 from tillsight.streaming.job import StreamJob
 
-# A key is the batch number, the input partition and the position in it, packed into 63 bits.
-_PARTITION_BITS, _POSITION_BITS = 14, 26
-
 
 class ExportCleaning(StreamJob):
     """Appends the clean lines of a stream of export text to ``arrived_lines``, and the unreadable ones aside.
@@ -34,21 +33,26 @@ class ExportCleaning(StreamJob):
     def read(self, reader: DataStreamReader, source: str) -> DataFrame:
         return exports.read_export_text(reader, source)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return exports.parse_export_lines(stream, self.date_format)
-
     def process(self, batch: DataFrame, number: int) -> None:
-        placed = batch.selectExpr(
-            "*", "spark_partition_id() AS part", f"monotonically_increasing_id() % {2**33} AS position"
+        parsed = exports.parse_export_lines(exports.with_layouts(batch), self.date_format)
+        keyed = self._with_keys(parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))), number)
+        run_together(
+            self.spark,
+            lambda: self.table.add(clean_lines(exports.readable_lines(keyed, "txn_id")), number),
+            lambda: self.quarantine.add(exports.unreadable_lines(keyed), number),
         )
-        key = F.expr(
-            f"""if(part < {2**_PARTITION_BITS} AND position < {2**_POSITION_BITS},
-                   ({number}L * {2**_PARTITION_BITS} + part) * {2**_POSITION_BITS} + position,
-                   raise_error('this batch is too large to be given keys; take fewer files per batch'))"""
-        )
-        with cached(placed.withColumn("txn_id", key)) as parsed:
-            run_together(
-                self.spark,
-                lambda: self.table.add(clean_lines(exports.readable_lines(parsed, "txn_id")), number),
-                lambda: self.quarantine.add(exports.unreadable_lines(parsed), number),
-            )
+
+    def _with_keys(self, lines: DataFrame, number: int) -> DataFrame:
+        """Number a batch's lines from where the batch before it ended, without a shuffle.
+
+        Two notes take turns holding that offset, so a repeated batch still finds its own.
+        """
+        own_note, next_note = (f"{self.table.path}/_FIRST_KEY_{turn % 2}" for turn in (number, number + 1))
+        first = int(files.read_note(self.spark, own_note)) if number else 0
+        position = f"monotonically_increasing_id() % {2**33} AS position"
+        placed = checkpoint(lines.selectExpr("*", "spark_partition_id() AS part", position))
+        sizes = dict(sorted(placed.groupBy("part").count().collect()))
+        *starts, end = accumulate(sizes.values(), initial=first)
+        files.write_note(self.spark, next_note, str(end))
+        offsets = small_table(lines.sparkSession, zip(sizes, starts, strict=True), "part int, start long")
+        return placed.join(F.broadcast(offsets), "part").withColumn("txn_id", F.expr("start + position"))
