@@ -66,12 +66,13 @@ class Forest:
         mean_path = F.arrow_udf(mean_paths, DOUBLE).asNondeterministic()
         typical_path = float(unbuilt_depth(nodes.node_size.max(initial=1)))
         raw_score = f"-pow(2D, -mean_path / {double(typical_path)})" if typical_path else "-0.5D"
-        return (
-            points.withColumn("mean_path", mean_path(*(F.expr(f"double({name})") for name in columns)))
-            .withColumn("raw_score", F.expr(raw_score))
-            .withColumn("anomaly_score", F.expr(f"raw_score - {double(self.offset)}"))
-            .withColumn("anomaly_label", anomaly_label(F.expr("anomaly_score < 0")))
-        )
+        measured = points.withColumn("mean_path", mean_path(*(F.expr(f"double({name})") for name in columns)))
+        return self.judge(measured.withColumn("raw_score", F.expr(raw_score)))
+
+    def judge(self, scored: DataFrame) -> DataFrame:
+        """Add ``anomaly_score`` and ``anomaly_label`` to rows that have their ``raw_score``."""
+        shifted = scored.withColumn("anomaly_score", F.expr(f"raw_score - {double(self.offset)}"))
+        return shifted.withColumn("anomaly_label", anomaly_label(F.expr("anomaly_score < 0")))
 
 
 class _LeafTable:
@@ -130,7 +131,16 @@ def fit_forest(
     contamination: float = CONTAMINATION,
     seed: int = SEED,
 ) -> Forest:
-    """Grow the trees on stored points, and set the offset so that a ``contamination`` share of them is flagged.
+    """Grow the trees on stored points, and set the offset so that a ``contamination`` share of them is flagged."""
+    forest = grow_forest(points, key, trees, points_per_tree, seed)
+    with cached(forest.transform(points).select("raw_score")) as scores:
+        return replace(forest, offset=exact_threshold(scores, "raw_score", contamination))
+
+
+def grow_forest(
+    points: DataFrame, key: str, trees: int = TREES, points_per_tree: int = POINTS_PER_TREE, seed: int = SEED
+) -> Forest:
+    """Grow the trees on stored points. A caller that stores their raw scores anyway can take the offset from those.
 
     Each tree draws its own positions among all points. The distinct positions are then given to
     the rows of one uniform sample, so a single scan serves all trees and their draws stay independent.
@@ -151,9 +161,7 @@ def fit_forest(
 
     lanes = min(trees, spark.sparkContext.defaultParallelism)
     members = sample.join(F.broadcast(draws), "place").select("tree_no", "vector").repartition(lanes, "tree_no")
-    forest = Forest(members.groupBy("tree_no").applyInArrow(grow, NODES).toArrow())
-    with cached(forest.transform(points).select("raw_score")) as scores:
-        return replace(forest, offset=exact_threshold(scores, "raw_score", contamination))
+    return Forest(members.groupBy("tree_no").applyInArrow(grow, NODES).toArrow())
 
 
 def _grow_tree(members: np.ndarray, max_depth: int, random: np.random.Generator, node_no: int = 1) -> Iterator[tuple]:

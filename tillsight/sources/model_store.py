@@ -1,7 +1,12 @@
-"""The saved model: a folder with one small Parquet table per piece, which any engine can read."""
+"""The saved model: a folder with one small Parquet table per piece, which any engine can read.
+
+A piece records its own ``fit_id`` and, as ``basis_id``, that of the piece it was fitted on. So after
+one piece is refitted, those that rest on it are refused until they are refitted too.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -30,6 +35,7 @@ PIECES = {
     "forest": ("saved_forest", (*NODES.names, "score_offset")),
     "personas": ("persona_names", ("cluster_id", "persona_name")),
 }
+BASIS = {"projection": "scaler", "centroids": "projection", "forest": "projection", "personas": "centroids"}
 EMBEDDING = ("scaler", "projection")
 UNNAMED_MODEL = (*EMBEDDING, "centroids", "forest")
 WHOLE_MODEL = tuple(PIECES)
@@ -37,29 +43,54 @@ WHOLE_MODEL = tuple(PIECES)
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> dict[str, DataFrame]:
     """Write the pieces that ``model`` has, leaving the folder's other pieces; returns the stored tables."""
+    tables: dict[str, pa.Table] = {}
+    for piece in (piece for piece in PIECES if getattr(model, piece) is not None):
+        table, basis = _to_table(getattr(model, piece)), BASIS.get(piece)
+        basis_id = _stamp(tables[basis], "fit_id") if basis in tables else _stored_fit_id(spark, folder, basis)
+        # The id is a digest, so a fit that comes out the same leaves the pieces above it valid.
+        fit_id = hashlib.sha256(repr((table.to_pydict(), basis_id)).encode()).hexdigest()[:16]
+        for name, value in (("fit_id", fit_id), ("basis_id", basis_id)):
+            table = table.append_column(name, pa.repeat(value, len(table)))
+        tables[piece] = table
 
     def save(piece: str) -> DataFrame:
-        table = spark.createDataFrame(_to_table(getattr(model, piece)))
-        return write_table(table.coalesce(1), _location(folder, piece))
+        stored = write_table(spark.createDataFrame(tables[piece]).coalesce(1), _location(folder, piece))
+        return stored.drop("fit_id", "basis_id")
 
-    present = [piece for piece in PIECES if getattr(model, piece) is not None]
-    return dict(zip(present, run_together(spark, *(partial(save, piece) for piece in present)), strict=True))
+    return dict(zip(tables, run_together(spark, *(partial(save, piece) for piece in tables)), strict=True))
 
 
 def load_model(spark: SparkSession, folder: str, pieces: Sequence[str] = WHOLE_MODEL) -> Model:
-    """Read the named pieces, by default all. A missing or incomplete piece raises."""
+    """Read the named pieces, by default all. A piece that is missing, incomplete or out of date raises."""
     missing = [PIECES[piece][0] for piece in pieces if not files.exists(spark, _location(folder, piece))]
     if missing:
         raise FileNotFoundError(f"the model at {folder} lacks {', '.join(missing)}")
 
-    def load(piece: str) -> object:
+    def load(piece: str) -> pa.Table:
         name, columns = PIECES[piece]
         table = collect_bounded(read_table(spark, _location(folder, piece), columns), MAX_PIECE_ROWS, name)
         if any(column.null_count for column in table.columns):
             raise ValueError(f"{name} at {folder} has missing values")
-        return _from_table(piece, table)
+        return table
+
+    tables = dict(zip(pieces, run_together(spark, *(partial(load, piece) for piece in pieces)), strict=True))
+    for piece, basis in BASIS.items():
+        if len(tables.get(piece, ())) and basis in tables:
+            if _stamp(tables[piece], "basis_id") != _stamp(tables[basis], "fit_id"):
+                raise ValueError(f"{PIECES[piece][0]} at {folder} belongs to another fit of {PIECES[basis][0]}")
+    return Model(**{piece: _from_table(piece, table) for piece, table in tables.items()})
+
+
+def _stamp(table: pa.Table, name: str) -> str:
+    """An id column's value; empty for a piece that was written without ids."""
+    return table[name][0].as_py() if name in table.column_names and len(table) else ""
+
 
-    return Model(**dict(zip(pieces, run_together(spark, *(partial(load, piece) for piece in pieces)), strict=True)))
+def _stored_fit_id(spark: SparkSession, folder: str, piece: str | None) -> str:
+    if piece is None or not files.exists(spark, _location(folder, piece)):
+        return ""
+    row = spark.read.schema("fit_id string").parquet(_location(folder, piece)).first()
+    return (row and row.fit_id) or ""
 
 
 def _location(folder: str, piece: str) -> str:
