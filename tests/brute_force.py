@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 
 
 def distance_matrix(left: np.ndarray, right: np.ndarray | None = None) -> np.ndarray:
@@ -154,3 +155,18 @@ def forest_scores(nodes: list[dict], vectors: np.ndarray) -> np.ndarray:
 
     paths = np.array([np.mean([path(root, vector) for root in roots]) for vector in vectors])
     return -(2 ** (-paths / typical(roots[0]["node_size"])))
+
+
+def segment_names(lines: pd.DataFrame, labels: np.ndarray) -> dict[int, str]:
+    medians = lines[["total_price", "purchase_frequency", "weekend_purchase_ratio"]].groupby(labels).median().round(2)
+    high, low = medians.quantile(0.8), medians.quantile(0.2)
+    earned = pd.DataFrame(
+        {
+            "High Spend": medians.total_price > high.total_price,
+            "Low Spend": medians.total_price < low.total_price,
+            "Frequent": medians.purchase_frequency > high.purchase_frequency,
+            "Occasional": medians.purchase_frequency < low.purchase_frequency,
+            "Weekend": medians.weekend_purchase_ratio > 0.5,
+        }
+    )
+    return {label: f"{' '.join(row.index[row]) or 'Standard / Typical'} Buyers" for label, row in earned.iterrows()}

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -14,15 +15,24 @@ from tests.samples import clumps, column, lines_table, points_table, untidy_line
 from tillsight import cli
 from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.features import add_features
-from tillsight.plans.clustering import run_cluster_count_search, run_evaluation, run_hierarchy, run_hierarchy_cut
+from tillsight.plans.clustering import (
+    run_cluster_count_search,
+    run_clustering,
+    run_evaluation,
+    run_hierarchy,
+    run_hierarchy_cut,
+)
 from tillsight.plans.detection import merge_columns
-from tillsight.plans.preparation import run_features, run_load
-from tillsight.plans.reporting import run_dashboard
+from tillsight.plans.loading import CurrentLines, run_load
+from tillsight.plans.preparation import run_cleaning, run_exploration, run_features
+from tillsight.plans.reporting import run_dashboard, run_interpretation
 from tillsight.plans.scoring import run_line_scoring
 from tillsight.plans.training import STAGES, Receipt, run_training
+from tillsight.plans.upkeep import run_backtest
 from tillsight.runtime import small_table
 from tillsight.schema import INVOICE_LINES
 from tillsight.sources.exports import HEADER
+from tillsight.sources.model_store import load_model
 from tillsight.sources.tables import read_table, write_table
 from tillsight.sources.workspace import Workspace
 
@@ -65,15 +75,78 @@ def test_the_jobs_in_turn_lead_from_exports_to_a_scoring_model(spark, tmp_path):
     names = set(report(out, "cluster_profiles").cluster_profile)
     assert {row.profile_meaning for row in predictions.collect()} == names
     assert report(out, "cleaning_funnel").lines_out.iloc[-1] == len(set(column(clustered, "txn_id", "pc1")))
-    assert report(out, "forest_score_histogram").height.sum() == clustered.count()
+    heights = report(out, "forest_score_distribution").groupby("series").height
+    assert heights.sum()["histogram"] == clustered.count() and dict(heights.size()) == {"histogram": 50, "density": 200}
     assert spark.read.parquet(str(tables / "quarantine")).drop("file_name").collect() == [("A1,cut off", "bad_fields")]
     assert names_in(out / "reports") == {
         *("missing_values", "cleaning_funnel", "quantity_price_histograms", "top_countries_by_lines"),
         *("top_products", "top_countries_by_revenue", "monthly_revenue", "hourly_revenue"),
         *("box_stats", "scaled_feature_histograms", "correlation_matrix", "explained_variance", "loadings"),
-        *("kmeans_silhouette", "cluster_profiles", "forest_score_histogram", "flagged_counts"),
+        "scaled_feature_density",
+        *("kmeans_silhouette", "cluster_profiles", "forest_score_distribution", "flagged_counts"),
     }
 
+    run_clustering(spark, str(tables / "embedded"), str(out), clusters=2, methods=["kmeans"])
+    with pytest.raises(ValueError, match="persona_names .* belongs to another fit of saved_centroids"):
+        run("score", tables / "processed", "--model", str(out / "model"), "--key", "txn_id")
+    run_interpretation(spark, str(tables / "processed"), str(out), clustered=str(tables / "clustered"))
+    assert len(load_model(spark, str(out / "model")).personas) == 2
+
+
+def test_exports_are_read_by_their_own_headers_even_when_split(spark, tmp_path):
+    exports, names = tmp_path / "exports", HEADER.split(",")
+    exports.mkdir()
+    sale = dict(zip(names, ["A1", "007", '"mug, blue"', "6", "2024-01-05 10:00:00", "1.5", "17850", "Ostrania"]))
+    swapped = [names[at] for at in (0, 1, 2, 6, 4, 5, 3, 7)]
+    layouts = {"plain": names, "reversed": ["Depot", *names[::-1]], "swapped": swapped}
+    for name, layout in layouts.items():
+        line = ",".join(sale.get(column, "North") for column in layout)
+        (exports / f"{name}.csv").write_text("\n".join([",".join(layout), *[line] * 100, f"{line},surplus"]))
+    (exports / "headless.csv").write_text(",".join(sale.values()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    try:
+        cleaned = run_cleaning(spark, str(exports), str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert cleaned.groupBy("description", "quantity", "customer_id").count().collect() == [("mug, blue", 6, 17850, 301)]
+    assert read_table(spark, str(tmp_path / "tables" / "quarantine")).count() == 3
+
+    (exports / "short.csv").write_text(HEADER.replace("UnitPrice", "unitprice"))
+    with pytest.raises(ValueError, match="short.csv lacks the required columns: UnitPrice"):
+        run_cleaning(spark, str(exports), str(tmp_path))
+
+
+def test_the_exploration_writes_its_reports(spark, tmp_path):
+    lines = run_exploration(spark, lines_table(spark, untidy_lines()), str(tmp_path)).toArrow().to_pandas()
+    folder = tmp_path / "exploration"
+    box = report(folder, "price_box_stats").iloc[0]
+    assert [box.line_count, box.q1, box.q2, box.q3] == [len(lines), *lines.unit_price.quantile([0.25, 0.5, 0.75])]
+    assert report(folder, "quantity_price_histograms").line_count.sum() == 2 * len(lines)
+    expected = lines[["quantity", "unit_price", "total_price"]].corr().to_numpy().ravel()
+    assert list(report(folder, "line_correlations").correlation) == pytest.approx(list(expected))
+    dated = lines.dropna(subset="invoice_date")
+    assert report(folder, "monthly_revenue").revenue.sum() == pytest.approx(dated.total_price.sum())
+    assert len(names_in(folder / "reports")) == 11
+
+
+def test_a_stage_is_reused_only_for_the_same_input(spark, tmp_path):
+    workspace, file = Workspace(spark, str(tmp_path / "run")), str(tmp_path / "the lines.parquet")
+
+    def attempt(lines) -> str:
+        assert_same_rows(run_training(spark, lines, workspace.root, until="cleaned"), clean_lines(lines))
+        return Receipt.read(workspace, "cleaned").attempt
+
+    first, second = (lines_table(spark, untidy_lines(seed=seed)) for seed in (1, 2))
+    pq.write_table(first.toArrow(), file)
+    attempts = [attempt(spark.read.parquet(file).where(f"txn_id > {least}")) for least in (0, 0, 900)]
+    pq.write_table(second.toArrow(), file)
+    attempts += [attempt(lines) for lines in (spark.read.parquet(file).where("txn_id > 900"), first, second, second)]
+    assert attempts[0] == attempts[1] and len(set(attempts)) == len(attempts) - 1
+
+
+def test_a_backtest_without_training_lines_has_no_rows(spark, tmp_path):
+    assert run_backtest(spark, lines_table(spark, untidy_lines()), str(tmp_path), "2020-01-01").isEmpty()
+
 
 def test_a_job_names_the_columns_that_its_input_lacks(spark, tmp_path):
     with pytest.raises(ValueError, match="unit_price"):
@@ -121,8 +194,18 @@ def test_training_resumes_after_a_stop_and_ends_in_a_working_model(spark, tmp_pa
 def test_loads_give_the_features_of_the_whole_log_in_any_order(spark, tmp_path):
     rows = untidy_lines()
     for load in (rows[250:], rows[:100], [], rows[80:250], rows[:100]):
-        stored = run_load(spark, lines_table(spark, load), str(tmp_path))
-    assert_same_rows(stored, add_features(clean_lines(lines_table(spark, rows))))
+        run_load(spark, lines_table(spark, load), str(tmp_path))
+    assert_same_rows(CurrentLines(spark, str(tmp_path)).read(), add_features(clean_lines(lines_table(spark, rows))))
+
+
+def test_a_load_that_was_cut_short_stays_unseen_until_the_next_one_finishes_it(spark, tmp_path):
+    table = CurrentLines(spark, str(tmp_path))
+    first, second, third = (clean_lines(lines_table(spark, untidy_lines()[start::3])) for start in range(3))
+    table.insert(first)
+    table.lines.add(second)
+    assert_same_rows(table.read(), add_features(first))
+    table.insert(third)
+    assert_same_rows(table.read(), add_features(first.union(second).union(third)))
 
 
 def test_merging_columns_adds_no_rows_and_loses_none(spark, tmp_path, caplog):
@@ -132,7 +215,7 @@ def test_merging_columns_adds_no_rows_and_loses_none(spark, tmp_path, caplog):
         merge_columns(table, small_table(spark, rows, "point_id long, score double"), "point_id")
 
     merge((0, 0.5))
-    assert "were not merged" in caplog.text and not table.versions()
+    assert "were not merged" in caplog.text and not table.exists()
     table.replace(points_table(spark, [1.0, 1.0, 2.0]))
     merge((0, 0.5), (1, 0.5), (9, 0.5))
     merge((1, -0.25))
@@ -150,15 +233,15 @@ def test_a_stored_hierarchy_is_cut_again(spark, tmp_path):
 def test_noise_can_be_left_out_of_the_indices(spark, tmp_path):
     points = points_table(spark, [0, 1, 4, 5, 50])
     metrics = run_evaluation(spark, points, str(tmp_path), "point_id", clusters=2, min_points=2, score_noise=False)
-    assert metrics.collect()[1][1:] == pytest.approx((2, (7 / 9 + 5 / 7) / 2, 0.25, 32))
+    assert metrics.collect()[1][1:] == pytest.approx((2, 4, 1, (7 / 9 + 5 / 7) / 2, 0.25, 32))
 
 
 def test_methods_without_real_clusters_get_no_indices(spark, tmp_path):
     metrics = run_evaluation(spark, points_table(spark, [0, 10, 20, 30]), str(tmp_path), "point_id")
     assert metrics.collect() == [
-        ("K-Means", 4, None, None, None),
-        ("DBSCAN", 0, None, None, None),
-        ("Hierarchical", 4, None, None, None),
+        ("K-Means", 4, 4, 0, None, None, None),
+        ("DBSCAN", 0, 4, 4, None, None, None),
+        ("Hierarchical", 4, 4, 0, None, None, None),
     ]
     assert set(report(tmp_path / "evaluation", "clustering_metrics_display").silhouette) == {"N/A"}
 

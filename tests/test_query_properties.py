@@ -249,13 +249,80 @@ def test_a_reloaded_model_scores_exactly_as_before(spark, data_dir, records):
     assert result.loaded_score.quantile(0.01) == pytest.approx(0, abs=1e-12)
 
 
-def test_training_from_raw_lines(spark, data_dir):
-    processed = frame(run_sql(features.BUILD_FEATURES_SQL, data_dir))
-    result = frame(scoring.train_end_to_end(spark, data_dir))
-    vectors = np.stack(result.embedding)
-    assert result.txn_id.equals(processed.txn_id) and result.customer_id.equals(processed.customer_id)
+def assert_trained_on(result: pd.DataFrame, processed: pd.DataFrame) -> None:
+    vectors, labels = np.stack(result.embedding), result.cluster_id.to_numpy()
+    assert list(result.iloc[:, 0]) == list(processed.txn_id) and set(labels) == set(range(5))
     np.testing.assert_allclose(vectors, expected_embedding(processed), atol=1e-8)
-    assert set(result.cluster_id) == set(range(5)) and result.cluster_profile.str.endswith(" Buyers").all()
-    assert brute_force.gain_from_reassigning(vectors, result.cluster_id.to_numpy()) <= 0.001
+    assert list(result.cluster_profile) == list(result.cluster_id.map(brute_force.segment_names(processed, labels)))
+    assert brute_force.gain_from_reassigning(vectors, labels) <= 0.001
     assert result.anomaly_score.quantile(0.01) == pytest.approx(0, abs=1e-12)
     assert list(result.anomaly_label == -1) == list(result.anomaly_score < 0)
+
+
+def processed_from(lines: str, data_dir: str) -> pd.DataFrame:
+    """The features that a statement's rows have as an invoice log of their own."""
+    return frame(run_sql(features.BUILD_FEATURES_SQL.replace("FROM invoice_lines", f"FROM ({lines})"), data_dir))
+
+
+def test_training_from_raw_lines(spark, data_dir):
+    processed, result = processed_from("FROM invoice_lines", data_dir), frame(scoring.train_end_to_end(spark, data_dir))
+    assert result.customer_id.equals(processed.customer_id)
+    assert_trained_on(result, processed)
+
+
+def test_training_through_csv_tables_loses_nothing(spark, data_dir):
+    lines = f"SELECT line_id AS txn_id, * EXCLUDE (line_id) FROM ({ingestion.READ_TRANSACTIONS_SQL})"
+    processed, result = processed_from(lines, data_dir), frame(scoring.train_from_csv(spark, data_dir))
+    pd.testing.assert_frame_equal(result.iloc[:, 1:7], processed[result.columns[1:7]])
+    assert_trained_on(result, processed)
+
+
+def test_a_backtest_scores_later_lines_with_what_the_earlier_ones_taught(spark, data_dir):
+    early = processed_from("FROM invoice_lines WHERE invoice_date < '2024-01-01'", data_dir)
+    whole, result = processed_from("FROM invoice_lines", data_dir), frame(scoring.backtest_model(spark, data_dir))
+    train, holdout = (result[result.period == period] for period in ("train", "holdout"))
+    assert result.txn_id.equals(whole.txn_id)
+    assert_trained_on(train, early)
+
+    known, later = (lines[list(FEATURES)].astype(float) for lines in (early, whole.loc[holdout.index]))
+    known, later = (lines.fillna(known.median()) for lines in (known, later))
+    scaled = ((later - known.mean()) / known.std(ddof=0).replace(0, 1)).to_numpy()
+    axes = brute_force.principal_axes(brute_force.standardise(known.to_numpy()))[1]
+    np.testing.assert_allclose(np.stack(holdout.embedding), scaled @ axes, atol=1e-7)
+    assert result.groupby("cluster_id").cluster_profile.nunique().max() == 1
+
+
+def test_migration_between_the_saved_and_the_refitted_segments(spark, data_dir):
+    steps = inputs.LINE_POINT_STEPS, inputs.CLUSTER_STEP, inputs.PERSONA_STEP
+    joined = "FROM processed JOIN clusters ON id = txn_id JOIN personas USING (cluster_id)"
+    lines = frame(run_sql(statement(*steps, joined), data_dir))
+    vectors, start = np.stack(lines.v), frame(run_sql("FROM saved_centroids", data_dir)).set_index("cluster_id")
+    nearest = brute_force.distance_matrix(vectors, brute_force.lloyd(vectors, start.to_numpy())[0]).argmin(axis=1)
+    new = start.index.to_numpy()[nearest]
+    names, pairs = brute_force.segment_names(lines, new), lines.groupby(["cluster_id", new])
+    result = sorted(scoring.segment_migration(spark, data_dir).collect())
+    assert [row[:-1] for row in result] == [
+        (*pair, part.profile_meaning.iloc[0], names[pair[1]], len(part), part.customer_id.nunique())
+        for pair, part in pairs
+    ]
+    assert [row.revenue for row in result] == pytest.approx(list(pairs.total_price.sum()))
+
+
+def test_a_stored_hierarchy_cut_twice(spark, larger_data_dir, points):
+    result = frame(clustering.ward_recut(spark, larger_data_dir)).sort_values("point_id")
+    for count in (3, 8):
+        assert list(result[result.segment_count == count].cluster_id) == list(brute_force.ward_labels(points, count))
+
+
+def test_scatter_tables_and_indices_without_noise(spark, larger_data_dir, points, ward_labels):
+    scatter, factors = frame(clustering.label_scatter_tables(spark, larger_data_dir)), brute_force.outlier_factors(points)
+    dense = brute_force.dbscan(points, 1.0, 15)[0]
+    assert (scatter[["pc1", "pc2"]].to_numpy() == points[:, :2]).all()
+    assert list(scatter.dbscan_cluster) == list(dense) and list(scatter.ward_cluster) == list(ward_labels)
+    assert list(scatter.lof_status == "Anomaly") == list(factors > np.quantile(factors, 0.99) + 1e-12)
+
+    row = frame(clustering.compare_clusterings_without_noise(spark, larger_data_dir)).set_index("model").loc["DBSCAN"]
+    members = points[dense >= 0], dense[dense >= 0]
+    assert (row.valid_clusters, row.scored_count, row.noise_count) == (dense.max() + 1, sum(dense >= 0), sum(dense < 0))
+    assert row.silhouette == pytest.approx(brute_force.silhouettes(*members).mean(), abs=0.005)
+    assert row.calinski_harabasz == pytest.approx(brute_force.calinski_harabasz(*members))

@@ -9,7 +9,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.plans import clustering, detection, embedding, preparation, reporting, scoring, training
+from tillsight.plans import (
+    clustering,
+    detection,
+    embedding,
+    file_based,
+    loading,
+    preparation,
+    reporting,
+    scoring,
+    training,
+    upkeep,
+)
 from tillsight.session import session_builder
 from tillsight.streaming.centroids import CentroidTracking
 from tillsight.streaming.customers import CustomerFeatures, LineScoring
@@ -21,7 +32,8 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "clean": preparation.run_cleaning,
     "features": preparation.run_features,
     "explore": preparation.run_exploration,
-    "load": preparation.run_load,
+    "prices": preparation.run_price_report,
+    "load": loading.run_load,
     "scale": embedding.run_scaling,
     "embed": embedding.run_embedding,
     "cluster": clustering.run_clustering,
@@ -32,8 +44,12 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     "interpret": reporting.run_interpretation,
     "detect": detection.run_detection,
     "train": training.run_training,
+    "train-csv": file_based.run_csv_training,
+    "backtest": upkeep.run_backtest,
+    "migrate": upkeep.run_migration,
     "score": scoring.run_scoring,
     "score-lines": scoring.run_line_scoring,
+    "scatter": reporting.run_scatter_tables,
     "dashboard": reporting.run_dashboard,
 }
 STREAM_JOBS: dict[str, type[StreamJob]] = {
@@ -54,6 +70,11 @@ OPTIONS = {
     "date_format": {"help": "the pattern of the exports' dates, if not yyyy-MM-dd HH:mm:ss"},
     "key": {"help": "the column that identifies a row"},
     "clustered": {"help": "a table of key and cluster_id"},
+    "hierarchy": {"help": "a stored table of Ward merges, if not the output folder's own"},
+    "csv": {"action": argparse.BooleanOptionalAction, "help": "store tables as CSV instead of Parquet"},
+    "methods": {"choices": clustering.METHOD_NAMES, "nargs": "+", "help": "the clustering methods to run"},
+    "with_lof": {"action": argparse.BooleanOptionalAction, "help": "also compute local outlier factors"},
+    "cut_date": {"help": "the first day that is held out, as yyyy-MM-dd"},
     "reports": {"action": argparse.BooleanOptionalAction, "help": "write the distribution reports"},
     "threshold": {"type": float, "help": "the share of variance to keep"},
     "components": {"type": int, "help": "a fixed number of components, instead of the threshold"},

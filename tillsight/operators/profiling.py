@@ -21,6 +21,7 @@ from tillsight.operators.scaling import Moments, Scaler
 from tillsight.runtime import small_table
 
 # Chart sizes: bins per raw column, bins per scaled feature, and points of a density curve.
+LINE_AMOUNTS = ("quantity", "unit_price", "total_price")
 LINE_BINS = {"quantity": 2, "unit_price": 5}
 FEATURE_BINS = 40
 CURVE_POINTS = 200
@@ -224,6 +225,22 @@ def box_stats(records: DataFrame, scaler: Scaler) -> DataFrame:
     return small_table(records.sparkSession, rows, schema)
 
 
+def box_summary(table: DataFrame, column: str) -> DataFrame:
+    """One row with a gap-free column's count, quartiles, whiskers and numbers of outliers on either side."""
+    quartiles = exact_quantiles(table, [column], QUARTILES).get(column)
+    low, high = _fences(quartiles or [0.0] * 3)
+    is_low, is_high = F.col(column) < low - FENCE_TOLERANCE, F.col(column) > high + FENCE_TOLERANCE
+    inside = F.when(~is_low & ~is_high, F.col(column))
+    return table.agg(
+        F.count("*").alias("line_count"),
+        *(F.lit(value).cast("double").alias(f"q{at}") for at, value in enumerate(quartiles or [None] * 3, start=1)),
+        F.min(inside).alias("whisker_low"),
+        F.max(inside).alias("whisker_high"),
+        F.count_if(is_low).alias("low_outliers"),
+        F.count_if(is_high).alias("high_outliers"),
+    )
+
+
 def beyond_fences(table: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` lies outside the box-plot fences, with the ``side`` and the ``fence`` passed."""
     low, high = _fences(exact_quantiles(table, [column], QUARTILES).get(column, [0.0] * 3))
@@ -285,6 +302,11 @@ def feature_correlations(spark: SparkSession, features: Sequence[str], moments:
     return small_table(spark, rows, "feature_a string, feature_b string, correlation double")
 
 
+def line_correlations(lines: DataFrame) -> DataFrame:
+    """How quantity, unit price and line total move together in clean lines."""
+    return pairwise_correlations(lines.withColumn("total_price", F.expr("quantity * unit_price")), LINE_AMOUNTS)
+
+
 def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The full correlation matrix of a few gap-free columns; null where ``corr`` would divide by zero."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +16,21 @@ from tillsight.operators.kmeans import CLUSTERS, assign_together, fit_kmeans, fi
 from tillsight.operators.model import Model
 from tillsight.operators.quality import ClusterShapes, calinski_harabasz, davies_bouldin
 from tillsight.operators.silhouette import estimate_silhouette, overall_silhouette, with_overall_silhouette
-from tillsight.operators.ward import cut_merge_tree, ward_clusters, ward_merge_tree
+from tillsight.operators.ward import HIERARCHY, cut_merge_tree, ward_clusters, ward_clusters_approx, ward_merge_tree
 from tillsight.runtime import checkpoint, run_together, small_table
 from tillsight.schema import DOUBLE, LONG, TEXT, coordinates, struct
 from tillsight.sources.model_store import save_model
 from tillsight.sources.tables import Source, read_table
 from tillsight.sources.workspace import Workspace
 
-METHODS = ("K-Means", "DBSCAN", "Hierarchical")
+# The methods, with their names in reports. ``ward_approx`` may stand in for ``ward`` where that costs too much.
+METHOD_NAMES = {"kmeans": "K-Means", "dbscan": "DBSCAN", "ward": "Hierarchical", "ward_approx": "Hierarchical"}
+METHODS = ("kmeans", "dbscan", "ward")
 INDICES = ("silhouette", "davies_bouldin", "calinski_harabasz")
 CLUSTER_COUNTS = range(2, 11)
 
-_METRICS = struct(model=TEXT, valid_clusters=LONG, **dict.fromkeys(INDICES, DOUBLE))
+_COUNTS = struct(model=TEXT, valid_clusters=LONG, scored_count=LONG, noise_count=LONG)
+_METRICS = struct(_COUNTS, **dict.fromkeys(INDICES, DOUBLE))
 
 
 def read_points(spark: SparkSession, source: Source, key: str) -> DataFrame:
@@ -44,35 +47,50 @@ def run_clustering(
     clusters: int = CLUSTERS,
     radius: float = RADIUS,
     min_points: int = MIN_POINTS,
+    methods: Sequence[str] = METHODS,
+    csv: bool = False,
 ) -> DataFrame:
-    """Segment all points by k-means, density and Ward linkage, and return the three labels of each.
+    """Segment all points by the ``methods``, by default k-means, density and Ward linkage; returns their labels.
 
     K-means is the model used for scoring: its centroids are saved and its labels go into the table
-    ``clustered``. The other two cannot place new points, so their labels are their whole result.
+    ``clustered``. The others cannot place new points, so their labels are their whole result.
     """
-    workspace, points = Workspace(spark, output), read_points(spark, source, key)
+    workspace, points = Workspace(spark, output, csv), read_points(spark, source, key)
+    points = checkpoint(points) if csv else points
 
-    def kmeans() -> DataFrame:
+    def label(method: str) -> DataFrame:
+        if method != "kmeans":
+            return _store_labels(workspace, points, key, clusters, radius, min_points, method)
         centroids = fit_kmeans(points, key, clusters).centroids
         save_model(spark, Model(centroids=centroids), workspace.model_path)
-        table = workspace.versioned("clustered")
+        table = workspace.replaceable("clustered")
         table.replace(centroids.assign(points))
         clustered = table.read()
         silhouette = estimate_silhouette(ClusterShapes(clustered, key))
         workspace.report(kmeans_silhouette=lambda: with_overall_silhouette(silhouette).drop("fit"))
         return clustered
 
-    labellings = run_together(
-        spark,
-        kmeans,
-        lambda: workspace.store("dbscan_labels", dbscan(points, key, radius, min_points)),
-        lambda: workspace.store("ward_labels", ward_clusters(points, key, clusters)),
-    )
-    names = ("kmeans_cluster", "dbscan_cluster", "ward_cluster")
-    labels = (table.select(key, F.col("cluster_id").alias(name)) for table, name in zip(labellings, names, strict=True))
+    labellings = zip(methods, run_together(spark, *(partial(label, method) for method in methods)), strict=True)
+    labels = (table.selectExpr(key, f"cluster_id AS {_family(method)}_cluster") for method, table in labellings)
     return reduce(lambda left, right: left.join(right, key), labels)
 
 
+def _family(method: str) -> str:
+    return method.removesuffix("_approx")
+
+
+def _store_labels(
+    workspace: Workspace, points: DataFrame, key: str, clusters: int, radius: float, min_points: int, method: str
+) -> DataFrame:
+    label = {
+        "kmeans": lambda: fit_kmeans(points, key, clusters).centroids.assign(points).select(key, "cluster_id"),
+        "dbscan": lambda: dbscan(points, key, radius, min_points),
+        "ward": lambda: ward_clusters(points, key, clusters),
+        "ward_approx": lambda: ward_clusters_approx(points, key, clusters),
+    }[method]
+    return workspace.store(f"{_family(method)}_labels", label())
+
+
 def run_evaluation(
     spark: SparkSession,
     source: Source,
@@ -82,28 +100,30 @@ def run_evaluation(
     radius: float = RADIUS,
     min_points: int = MIN_POINTS,
     score_noise: bool = True,
+    methods: Sequence[str] = METHODS,
 ) -> DataFrame:
-    """Fit the three clusterings on the same points and compare them by three quality indices.
+    """Fit the clustering ``methods`` on the same points and compare them by three quality indices.
 
     Noise is scored as one more cluster, or left out without ``score_noise``. The indices are null for
     a method that finds fewer than two real clusters or leaves every point alone. The silhouette is
     estimated; the others are exact.
     """
     workspace, points = Workspace(spark, f"{output}/evaluation"), read_points(spark, source, key)
-
-    def kmeans() -> DataFrame:
-        return fit_kmeans(points, key, clusters).centroids.assign(points).select(key, "cluster_id")
-
-    labellings = run_together(
+    label = partial(_store_labels, workspace, points, key, clusters, radius, min_points)
+    labellings = run_together(spark, *(partial(label, method) for method in methods))
+    stacked = (labels.select(key, "cluster_id", F.lit(at).alias("fit")) for at, labels in enumerate(labellings))
+    labelled, is_noise = reduce(DataFrame.union, stacked), F.col("cluster_id") == NOISE
+    is_scored = F.lit(score_noise) | ~is_noise
+    scores, sizes = run_together(
         spark,
-        lambda: workspace.store("kmeans_labels", kmeans()),
-        lambda: workspace.store("dbscan_labels", dbscan(points, key, radius, min_points)),
-        lambda: workspace.store("ward_labels", ward_clusters(points, key, clusters)),
+        lambda: _quality_indices(ClusterShapes(checkpoint(labelled.where(is_scored).join(points, key)), key, "fit")),
+        labelled.groupBy("fit").agg(F.struct(F.count_if(is_scored), F.count_if(is_noise))).collect,
     )
-    stacked = (labels.select(key, "cluster_id", F.lit(at).alias("fit")) for at, labels in enumerate(labellings))
-    labelled = reduce(DataFrame.union, stacked).where(F.lit(score_noise) | (F.col("cluster_id") != NOISE))
-    scores = _quality_indices(ClusterShapes(checkpoint(labelled.join(points, key)), key, "fit"))
-    metrics = small_table(spark, [(method, *scores[at]) for at, method in enumerate(METHODS)], _METRICS)
+    rows = [
+        (METHOD_NAMES[method], scores[at][0], *dict(sizes).get(at, (0, 0)), *scores[at][1:])
+        for at, method in enumerate(methods)
+    ]
+    metrics = small_table(spark, rows, _METRICS)
     workspace.report(
         clustering_metrics=lambda: metrics,
         clustering_metrics_display=lambda: metrics.withColumns({name: metric_text(name) for name in INDICES}),
@@ -167,9 +187,15 @@ def run_hierarchy(spark: SparkSession, source: Source, output: str, key: str = "
 
 
 def run_hierarchy_cut(
-    spark: SparkSession, source: Source, output: str, key: str = "txn_id", clusters: int = CLUSTERS
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    key: str = "txn_id",
+    clusters: int = CLUSTERS,
+    hierarchy: Source | None = None,
 ) -> DataFrame:
-    """Label the points by cutting the stored hierarchy, without building it again."""
+    """Label the points by cutting a stored ``hierarchy``, by default the folder's own; store ``ward_labels_<n>``."""
     workspace = Workspace(spark, output)
-    merges = read_table(spark, workspace.table_path("ward_merges"))
-    return workspace.store("ward_labels", cut_merge_tree(merges, read_points(spark, source, key), key, clusters))
+    merges = read_table(spark, workspace.table_path("ward_merges") if hierarchy is None else hierarchy, HIERARCHY.names)
+    labels = cut_merge_tree(merges, read_points(spark, source, key), key, clusters)
+    return workspace.store(f"ward_labels_{clusters}", labels)

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.anomalies import anomaly_counts
-from tillsight.operators.forest import fit_forest
+from tillsight.operators.forest import Forest, grow_forest
 from tillsight.operators.lof import local_outlier_factors
 from tillsight.operators.model import Model
 from tillsight.operators.profiling import score_distribution
-from tillsight.operators.thresholds import CONTAMINATION
+from tillsight.operators.thresholds import CONTAMINATION, exact_threshold
 from tillsight.plans.clustering import read_points
-from tillsight.runtime import run_together
+from tillsight.runtime import checkpoint, run_together
 from tillsight.sources.model_store import save_model
-from tillsight.sources.tables import Source
+from tillsight.sources.tables import CsvTable, Source
 from tillsight.sources.versioned import VersionedTable
 from tillsight.sources.workspace import Workspace
 
@@ -26,42 +27,53 @@ log = logging.getLogger(__name__)
 
 
 def run_detection(
-    spark: SparkSession, source: Source, output: str, key: str = "txn_id", contamination: float = CONTAMINATION
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    key: str = "txn_id",
+    contamination: float = CONTAMINATION,
+    with_lof: bool = True,
+    csv: bool = False,
 ) -> DataFrame:
     """Score all points by an isolation forest and by local outlier factors, and store the table ``verdicts``.
 
     The forest is saved for scoring, and its verdicts are merged into the table ``clustered``.
     """
-    workspace, points = Workspace(spark, output), read_points(spark, source, key)
-    forest, factors = run_together(
-        spark,
-        lambda: fit_forest(points, key, contamination=contamination),
-        lambda: local_outlier_factors(points, key, contamination=contamination),
-    )
-    scores = forest.transform(points).select(key, "anomaly_score", "anomaly_label")
-    verdicts = scores.toDF(key, "forest_score", "forest_label").join(factors.toDF(key, "lof", "lof_label"), key)
+    workspace, points = Workspace(spark, output, csv), read_points(spark, source, key)
+
+    def isolate() -> tuple[Forest, DataFrame]:
+        grown = grow_forest(points, key)
+        raw = checkpoint(grown.transform(points).select(key, "raw_score"))
+        forest = replace(grown, offset=exact_threshold(raw, "raw_score", contamination))
+        return forest, forest.judge(raw).select(key, "anomaly_score", "anomaly_label")
+
+    others = [lambda: local_outlier_factors(points, key, contamination=contamination)] if with_lof else []
+    (forest, scores), *factors = run_together(spark, isolate, *others)
+    verdicts, detectors = scores.toDF(key, "forest_score", "forest_label"), ["forest"]
+    if with_lof:
+        verdicts, detectors = verdicts.join(factors[0].toDF(key, "lof", "lof_label"), key), ["forest", "lof"]
     verdicts = workspace.store("verdicts", verdicts)
 
-    by_detector = verdicts.selectExpr("stack(2, 'forest', forest_label, 'lof', lof_label) AS (detector, anomaly_label)")
+    labels = ", ".join(f"('{name}' AS detector, {name}_label AS anomaly_label)" for name in detectors)
     stored_scores = verdicts.select(key, "forest_score", "forest_label").toDF(*scores.columns)
     run_together(
         spark,
         lambda: save_model(spark, Model(forest=forest), workspace.model_path),
-        lambda: merge_columns(workspace.versioned("clustered"), stored_scores, key),
+        lambda: merge_columns(workspace.replaceable("clustered"), stored_scores, key),
         lambda: workspace.report(
-            forest_score_histogram=lambda: score_distribution(verdicts, "forest_score", SCORE_BINS, with_density=False),
-            flagged_counts=lambda: anomaly_counts(by_detector, "detector"),
+            forest_score_distribution=lambda: score_distribution(verdicts, "forest_score", SCORE_BINS),
+            flagged_counts=lambda: anomaly_counts(verdicts.selectExpr(f"inline(array({labels}))"), "detector"),
         ),
     )
     return verdicts
 
 
-def merge_columns(table: VersionedTable, updates: DataFrame, key: str) -> None:
+def merge_columns(table: VersionedTable | CsvTable, updates: DataFrame, key: str) -> None:
     """Add the columns of ``updates`` to the stored table by key, or refresh them; rows are neither added nor lost.
 
     A row without an update keeps what it had. Without a stored table, a warning is logged.
     """
-    if not table.versions():
+    if not table.exists():
         log.warning("There is no table at %s; %s were not merged.", table.path, updates.drop(key).columns)
         return
     stored, names = table.read(), updates.drop(key).columns

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tillsight.operators import profiling
 from tillsight.operators.cleaning import clean_lines, cleaning_funnel
 from tillsight.operators.features import add_features, add_order_features
-from tillsight.operators.joins import Lookup
 from tillsight.operators.sales import SalesReports
 from tillsight.runtime import checkpoint, run_together
-from tillsight.schema import INVOICE_FIELDS, INVOICE_LINES, PROCESSED_LINES
+from tillsight.schema import INVOICE_FIELDS, INVOICE_LINES
 from tillsight.sources import exports
 from tillsight.sources.tables import Source, read_table
 from tillsight.sources.workspace import Workspace
@@ -19,21 +18,23 @@ from tillsight.sources.workspace import Workspace
 
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Invoice lines with their declared columns and types; an absent column raises."""
-    return read_table(spark, source, INVOICE_LINES.names).to(INVOICE_LINES)
+    return read_table(spark, source, INVOICE_LINES.names, INVOICE_LINES).to(INVOICE_LINES)
 
 
-def run_cleaning(spark: SparkSession, source: str, output: str, date_format: str | None = None) -> DataFrame:
+def run_cleaning(
+    spark: SparkSession, source: str, output: str, date_format: str | None = None, csv: bool = False
+) -> DataFrame:
     """Read a folder of CSV exports, set unreadable lines aside, and store the lines that count as sales.
 
-    The exports are parsed once, into the table ``parsed``. That also fixes each line's ``txn_id``,
-    which all later stages use in place of a row position.
+    Each file is read by its own header. The exports are parsed once, into the table ``parsed``. That
+    also fixes each line's ``txn_id``, which all later stages use in place of a row position.
     """
-    workspace = Workspace(spark, output)
-    parsed = exports.parse_export_lines(exports.read_export_text(spark.read, source), date_format).withColumns(
+    workspace, text = Workspace(spark, output, csv), exports.with_layouts(exports.read_export_text(spark.read, source))
+    parsed = exports.parse_export_lines(text, date_format).withColumns(
         {"txn_id": F.monotonically_increasing_id(), "line_text": F.when(F.isnotnull("reason"), F.col("line_text"))}
     )
-    parsed = workspace.store("parsed", parsed)
-    raw = exports.readable_lines(parsed, "txn_id")
+    parsed = Workspace(spark, output).store("parsed", parsed)
+    raw = exports.readable_lines(parsed, "txn_id", "file_name")
     lines = clean_lines(raw)
     workspace.store("quarantine", exports.unreadable_lines(parsed))
     return workspace.store_and_report(
@@ -46,9 +47,9 @@ def run_cleaning(spark: SparkSession, source: str, output: str, date_format: str
     )
 
 
-def run_features(spark: SparkSession, source: Source, output: str) -> DataFrame:
+def run_features(spark: SparkSession, source: Source, output: str, csv: bool = False) -> DataFrame:
     """Store every clean line with its line and customer features, and write the sales reports."""
-    workspace, lines = Workspace(spark, output), clean_lines(read_lines(spark, source))
+    workspace, lines = Workspace(spark, output, csv), clean_lines(read_lines(spark, source))
 
     def write_reports() -> None:
         sales = SalesReports(lines, shared=["description", "country", "invoice_month", "invoice_hour"])
@@ -85,19 +86,21 @@ def run_exploration(spark: SparkSession, source: Source, output: str) -> DataFra
             hourly_line_count=sales.hourly_line_count,
         )
 
-    processed, _ = run_together(spark, lambda: workspace.store("processed", add_order_features(lines)), write_reports)
-    return processed
-
+    return run_together(
+        spark,
+        lambda: workspace.store("processed", add_order_features(lines)),
+        write_reports,
+        lambda: run_price_report(spark, raw, output),
+    )[0]
 
-def run_load(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Upsert one load of invoice lines into ``current_lines``, refreshing the features of its customers.
 
-    Only the lines of those customers are shuffled and written again. Replaying a load, in any
-    order, changes nothing, provided that a ``txn_id`` always stands for the same line.
-    """
-    table = Workspace(spark, output).versioned("current_lines", ["txn_id"], PROCESSED_LINES)
-    load = clean_lines(read_lines(spark, source))
-    customers = Lookup(load.groupBy("customer_id").count(), "customer_id", matches="count")
-    stored = table.read(narrow=lambda rows: customers.attach(rows, "txn_id")).select(*load.columns)
-    table.add(add_features(checkpoint(stored.join(load, "txn_id", "left_anti").union(load))))
-    return table.read()
+def run_price_report(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Write the exploration's reports on prices and amounts, and return the box statistics of the unit price."""
+    lines = clean_lines(read_lines(spark, source))
+    box = checkpoint(profiling.box_summary(lines, "unit_price"))
+    Workspace(spark, f"{output}/exploration").report(
+        price_box_stats=lambda: box,
+        quantity_price_histograms=lambda: profiling.line_histograms(lines),
+        line_correlations=lambda: profiling.line_correlations(lines),
+    )
+    return box

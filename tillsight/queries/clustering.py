@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import dbscan as density
 from tillsight.operators import kmeans, quality, ward
 from tillsight.operators.features import customer_features
+from tillsight.operators.lof import local_outlier_factors
 from tillsight.operators.model import Model
 from tillsight.operators.segments import segment_customers
 from tillsight.operators.silhouette import estimate_silhouette, exact_silhouette, with_overall_silhouette
-from tillsight.plans.clustering import run_cluster_count_search, run_clustering, run_evaluation, run_hierarchy
+from tillsight.plans.clustering import (
+    run_cluster_count_search,
+    run_clustering,
+    run_evaluation,
+    run_hierarchy,
+    run_hierarchy_cut,
+)
+from tillsight.plans.reporting import run_scatter_tables
 from tillsight.queries.inputs import (
     CLUSTER_STEP,
     COMPONENTS,
@@ -21,9 +29,10 @@ from tillsight.queries.inputs import (
     sales_lines,
     statement,
 )
-from tillsight.runtime import cached, checkpoint, scratch_folder
+from tillsight.runtime import cached, checkpoint, run_together, scratch_folder
 from tillsight.schema import coordinates
 from tillsight.sources.model_store import load_model, save_model
+from tillsight.sources.workspace import Workspace
 
 KEY = "point_id"
 
@@ -145,6 +154,29 @@ def ward_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.select(*ward.MERGE.names)
 
 
+def ward_recut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the Ward hierarchy once, and label every embedded line by cutting it into three and into eight segments."""
+    points, folder = behavior_points(spark, data_dir), scratch_folder(spark, "hierarchy")
+    run_hierarchy(spark, points, folder, KEY)
+
+    def cut(segments: int) -> DataFrame:
+        return run_hierarchy_cut(spark, points, folder, KEY, segments).selectExpr(f"{segments} AS segment_count", "*")
+
+    coarse, fine = run_together(spark, lambda: cut(3), lambda: cut(8))
+    return coarse.union(fine)
+
+
+def label_scatter_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the density, Ward and local outlier labels of all embedded lines, and the scatter tables that show them."""
+    points, workspace = behavior_points(spark, data_dir), Workspace(spark, scratch_folder(spark, "scatter"))
+    run_together(
+        spark,
+        lambda: run_clustering(spark, points, workspace.root, KEY, methods=["dbscan", "ward"]),
+        lambda: workspace.store("verdicts", local_outlier_factors(points, KEY).toDF(KEY, "lof", "lof_label")),
+    )
+    return run_scatter_tables(spark, points, workspace.root, KEY)
+
+
 def cluster_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clustering job; returns every embedded line's k-means, density and Ward label."""
     return run_clustering(spark, behavior_points(spark, data_dir), scratch_folder(spark, "clustering"), KEY)
@@ -152,7 +184,14 @@ def cluster_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the evaluation job; returns three quality indices for each of the three methods."""
-    return run_evaluation(spark, behavior_points(spark, data_dir), scratch_folder(spark, "evaluation"), KEY)
+    metrics = run_evaluation(spark, behavior_points(spark, data_dir), scratch_folder(spark, "evaluation"), KEY)
+    return metrics.drop("scored_count", "noise_count")
+
+
+def compare_clusterings_without_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same indices with each method's noise left out, and how many points that is."""
+    points, folder = behavior_points(spark, data_dir), scratch_folder(spark, "evaluation")
+    return run_evaluation(spark, points, folder, KEY, score_noise=False)
 
 
 def _saved_segments(spark: SparkSession, data_dir: str) -> quality.ClusterShapes:

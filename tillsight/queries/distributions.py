@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import profiling
 from tillsight.operators.scaling import fit_scaler, fit_scaler_with_moments
+from tillsight.plans.preparation import run_price_report
 from tillsight.queries.inputs import CLEAN_STEP, LINE_STEPS, SCALED_STEPS, feature_records, sales_lines, statement
+from tillsight.runtime import scratch_folder
 from tillsight.schema import FEATURES
 
-LINE_AMOUNTS = ("quantity", "unit_price", "total_price")
-
 # From a step ``charted`` of name, bins and value to all bins with their edges and counts.
 _HISTOGRAM_STEPS = """
 spans AS (
@@ -141,17 +141,33 @@ CORRELATION_MATRIX_SQL = statement(
 )
 
 
+def explore_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exploration's price reports; returns the quartiles, whiskers and outlier counts of the unit price."""
+    return run_price_report(spark, sales_lines(spark, data_dir), scratch_folder(spark, "prices"))
+
+
+EXPLORE_PRICE_REPORT_SQL = statement(
+    CLEAN_STEP,
+    f"\nsides AS (SELECT clean.unit_price, side FROM clean LEFT JOIN ({PRICE_OUTLIERS_SQL}) USING (txn_id))",
+    """SELECT count(*) AS line_count, quantile_cont(unit_price, 0.25) AS q1, median(unit_price) AS q2,
+              quantile_cont(unit_price, 0.75) AS q3,
+              min(unit_price) FILTER (side IS NULL) AS whisker_low,
+              max(unit_price) FILTER (side IS NULL) AS whisker_high,
+              count(*) FILTER (side = 'low') AS low_outliers, count(*) FILTER (side = 'high') AS high_outliers
+       FROM sides""",
+)
+
+
 def line_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quantity, unit price and line total move together in the clean lines."""
-    lines = sales_lines(spark, data_dir).withColumn("total_price", F.expr("quantity * unit_price"))
-    return profiling.pairwise_correlations(lines, LINE_AMOUNTS)
+    return profiling.line_correlations(sales_lines(spark, data_dir))
 
 
 LINE_CORRELATIONS_SQL = statement(
     LINE_STEPS,
     " UNION ALL ".join(
         f"SELECT '{a}' AS column_a, '{b}' AS column_b, nullif(corr({a}, {b}), 'NaN') AS correlation FROM lines"
-        for a in LINE_AMOUNTS
-        for b in LINE_AMOUNTS
+        for a in profiling.LINE_AMOUNTS
+        for b in profiling.LINE_AMOUNTS
     ),
 )
