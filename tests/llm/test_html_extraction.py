@@ -23,9 +23,10 @@ LAYOUTS = [
     f"<header><h1>Daily</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>"
     f"<section id='comments'><article>{REMARK * 9}</article></section></main><aside>{REMARK}</aside><footer>© Daily",
     f"<body class='has-sidebar'><div class='cookieBanner'>{REMARK}</div><div id='top-menu'>{MENU}</div>"
-    f"<div class='entry-content'>{STORY}<div class='ad ad-wide'>{REMARK}</div></div><div class='comment'>{REMARK}</div>",
+    f"<div class='entry-content'>{STORY}<div class='ad ad-wide'>{REMARK}</div></div>"
+    f"<div class='comment'>{REMARK}</div>",
     f"<table><tr><td>{MENU}<td>{STORY}<td><a href='/b'>Buy boots now</a></table><div>All rights reserved.</div>",
-    f"<div class='x1'>{MENU}</div><div class='x2'>{STORY}</div><div class='x3'><div>{REMARK}</div><div>{REMARK}</div>",
+    f"<div class='x1'>{MENU}</div><div class='x2'>{STORY}</div><div class='x3'>{f'<div>{REMARK}</div>' * 20}",
     f"<form><div class='content-sidebar'>{MENU}<article>{STORY}<form>{REMARK}<button>Send</button></form></article>",
     f"<title>No</title><script>let a = '<p>no</p>'</script><style>p {{}}</style><!-- <p>no -->{STORY}<p hidden>no",
     f"<article><header><h1>Flood &#38; fields</h1><p>By A. Writer</p></header>{PARAGRAPHS}{MENU}<footer>Tags</footer>",
@@ -39,7 +40,8 @@ def tree(spark):
 
 
 def test_blocks_are_decoded_and_know_their_neighbours():
-    texts, features = page_blocks("<p> a\n\t<b>b</b>c&nbsp;&lt;d&gt; <br>caf&eacute;<div><a href=x>e f</a> g h</div></p>")
+    html = "<p> a\n\t<b>b</b>c&nbsp;&lt;d&gt; <br>caf&eacute;<div><a href=x>e f</a> g h</div></p>"
+    texts, features = page_blocks(html)
     assert texts == ["a bc <d>", "café", "e f g h"]
     assert features[:, :6].tolist() == [[3, 0, 0, 0, 1, 0], [1, 0, 3, 0, 4, 0.5], [4, 0.5, 1, 0, 0, 0]]
 

@@ -39,6 +39,8 @@ FURNITURE_WORDS = frozenset(
     " sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Prose beside the title, or in a marked article, counts this many times in the search for the bulk.
+TITLED_WEIGHT = 4
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -53,7 +55,7 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     decoded and white space becomes single spaces. Scripts, styles and hidden elements have no text.
     """
     parser = _BlockParser()
-    parser.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     parser.close()
     blocks = parser.blocks
     _mark_regions(parser.elements, blocks)
@@ -81,10 +83,17 @@ class _Element:
     prose: float = 0
     near_prose: float = 0
 
-    def is_part_of_article(self) -> bool:
-        if self.article and self.parent.article:
-            return self.tag != "article"
-        return self.tag in PART_TAGS and not self.holds_lead and not self.article
+    def whole_article(self) -> _Element:
+        """The ``article`` element around this one, or else the marked article or list up to where it has its title."""
+        ancestors = [self]
+        while ancestors[-1].tag != "article" and ancestors[-1].parent:
+            ancestors.append(ancestors[-1].parent)
+        if ancestors[-1].tag == "article":
+            return ancestors[-1]
+        return next(each for each in ancestors if each.holds_lead or not each.is_part())
+
+    def is_part(self) -> bool:
+        return self.parent.article if self.article else self.tag in PART_TAGS
 
     def flags(self, page_has_article: bool, page_has_bulk: bool) -> tuple[bool, ...]:
         kind = self.tag == "h1", self.tag in PARAGRAPH_TAGS, self.furniture
@@ -195,17 +204,16 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
             # An article's title stays with the article even if it stands in that article's header.
             element.furniture, element.parent = element.parent.parent.furniture, element.parent.parent
         element.article = element.parent.article or element.article and not element.furniture
+    titled = {element.parent for element in inner if element.tag == "h1"} | {each for each in inner if each.article}
     for block in blocks:
         element, prose = block.element, block.words * (1 - block.link_density)
         if not element.furniture:
             is_paragraph = element.tag in PARAGRAPH_TAGS or element.prose == prose
             container = (element.parent or root).box if is_paragraph else element
-            container.near_prose += prose
+            container.near_prose += prose * (TITLED_WEIGHT if container in titled else 1)
             if container is not root:
                 container.parent.box.near_prose += prose / 2
-    bulk = max(elements, key=lambda element: element.near_prose)
-    while bulk.is_part_of_article():
-        bulk = bulk.parent
+    bulk = max(elements, key=lambda element: element.near_prose).whole_article()
     bulk.bulk = bulk.tag not in ("", "html", "body")
     for element in inner:
         element.bulk |= element.parent.bulk
