@@ -26,7 +26,9 @@ TOOL_TEMPLATE = Template(
     begin="",
     roles={
         "user": Role("<|go|>user\n", "<|stop|>", followed_by=("assistant",), may_start=True),
-        "assistant": Role("<|go|>bot\n", "<|stop|>", ("user", "tool"), may_end=True, learn_text=True, learn_closing=True),
+        "assistant": Role(
+            "<|go|>bot\n", "<|stop|>", followed_by=("user", "tool"), may_end=True, learn_text=True, learn_closing=True
+        ),
         "tool": Role("<|go|>tool\n", "<|stop|>", followed_by=("assistant",)),
     },
     other_role=("<|go|>other:", "<|say|>", "<|stop|>"),
@@ -100,7 +102,9 @@ def test_digests_of_odd_rows_and_of_a_conversation_longer_than_a_batch(table):
     assert transcript_digests(format_conversations(table([], TURNS))).collect() == []
 
 
-@pytest.mark.parametrize("change", [{"controls": ("<",)}, {"controls": ("<s>",)}, {"other_role": ("[INST]", "<s>", "")}])
+@pytest.mark.parametrize(
+    "change", [{"controls": ("<",)}, {"controls": ("<s>",)}, {"other_role": ("[INST]", "<s>", "")}]
+)
 def test_an_ambiguous_template_is_refused(change):
     with pytest.raises(ValueError):
         replace(INSTRUCTION_TEMPLATE, **change)

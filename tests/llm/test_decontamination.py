@@ -44,7 +44,7 @@ def test_wu_manber_finds_every_occurrence(text, source, length):
     starts = list({tuple(source[at : at + length]): at for at in range(len(source) - length + 1)}.values())
     found = WuManber(np.array(source), np.array(starts), length).search(np.array(text, int))
     patterns = list(enumerate(source[start : start + length] for start in starts))
-    expected = [(at, number) for at in range(len(text)) for number, words in patterns if text[at : at + length] == words]
+    expected = [(at, no) for at in range(len(text)) for no, words in patterns if text[at : at + length] == words]
     assert sorted(zip(*found, strict=True)) == expected
 
 

@@ -56,7 +56,8 @@ def test_the_tree_finds_exactly_the_close_pairs(leaf_size, width, reach):
     points = clumped_points(1500, width)
     visits = VantageTree(points, leaf_size, width).overlaps(points, reach)
     found = np.sort(np.hstack(list(close_pairs(points, points, visits, reach))), axis=0)
-    np.testing.assert_array_equal(np.unique(found, axis=1), np.unique(np.sort(all_close_pairs(points, reach), 0), axis=1))
+    expected = np.sort(all_close_pairs(points, reach), axis=0)
+    np.testing.assert_array_equal(np.unique(found, axis=1), np.unique(expected, axis=1))
 
 
 def test_triangle_bounds_prune_most_leaves():

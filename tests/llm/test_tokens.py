@@ -23,7 +23,7 @@ from tillsight.llm.token_store import TokenStore, write_token_store
 from tillsight.llm.tokens import Encoder, tokenizer_file
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" .,'\n\tsaZé7ΣJİ漢😀-", " ", " ", "\u00a0", "\u2003", "\u3000", "\u0085", "\u030c", "\x1c", "<|endoftext|>"]
+FRAGMENTS = [*" .,'\n\tsaZé7ΣJİ漢😀-  \u00a0\u2003\u3000\u0085\u030c\x1c", "<|endoftext|>"]
 
 
 @cache

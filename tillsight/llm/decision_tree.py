@@ -25,7 +25,7 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf
     majority = bool(2 * labels.sum() >= len(labels))
     if max_depth == 0 or labels.all() or not labels.any():
         return majority
-    cuts = [(*cut, feature) for feature, values in enumerate(features.T) if (cut := _best_cut(values, labels, min_leaf))]
+    cuts = [(*cut, at) for at, values in enumerate(features.T) if (cut := _best_cut(values, labels, min_leaf))]
     if not cuts:
         return majority
     _, threshold, feature = min(cuts, key=lambda cut: cut[0])

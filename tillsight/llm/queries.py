@@ -99,16 +99,16 @@ FROM words LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id
 """
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
+def packed_corpus(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` in sequences of 4,096 tokens, each with its ``ids`` and their checksum."""
     pieces = pack_documents(docs, Encoder(tokenizer_file("word_bpe_49k.json"), end_id=2))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
+    places = "doc_tokens", "sequence_id", "offset", "curve_key"
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *places, "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`packing_plan` of all documents."""
-    return packing_plan(corpus_table(spark, data_dir, "documents"))
+    """Where every piece of every document is packed, with a checksum in place of its ids."""
+    return packed_corpus(corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class TermCounts:
-    """Text ``owners[i]`` has ``terms[numbers[i]]`` ``counts[i]`` times; ``other_words`` counts the rest of each text."""
+    """Text ``owners[i]`` has ``terms[numbers[i]]`` ``counts[i]`` times; ``other_words`` counts the rest."""
 
     terms: np.ndarray
     owners: np.ndarray

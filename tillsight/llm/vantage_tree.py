@@ -60,7 +60,9 @@ class VantageTree:
         self.leaf_size, self.width, self.leaves = leaf_size, width, []
         self.root = self._grow(points, np.arange(len(points)), used)
 
-    def visit(self, queries: np.ndarray, reach: int, spent: np.ndarray) -> Iterator[tuple[Leaf, np.ndarray, np.ndarray]]:
+    def visit(
+        self, queries: np.ndarray, reach: int, spent: np.ndarray
+    ) -> Iterator[tuple[Leaf, np.ndarray, np.ndarray]]:
         """Each leaf that may hold a point within ``reach`` bits of some queries, with their rows and bounds.
 
         ``spent`` is the number of bits, among the used ones, in which a query differs from all points.
