@@ -11,6 +11,8 @@ until that stage keeps one of them. An empty table passes through as an empty ta
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tillsight.llm import queries
 from tillsight.llm.decontamination import find_contamination
 from tillsight.llm.simhash import drop_near_duplicates
 from tillsight.runtime import scratch_folder
+from tillsight.session import session_builder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +47,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents, placed in sequences along a Hilbert curve."""
-    return queries.packing_plan(docs)
+    """The documents' token ids in pieces, placed in sequences along a Hilbert curve."""
+    return queries.packed_corpus(docs)
 
 
 STAGES = [
@@ -57,9 +60,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored in the shared folder and read back."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents.
+
+    Each result is stored under its stage's name, in ``output`` or else in the shared folder, and read back.
+    """
+    folder = output or scratch_folder(spark, "corpus")
     docs = queries.corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
@@ -71,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, where no result column can replace one of the row's own."""
     return docs.select(F.struct("*").alias("row"), "text")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
