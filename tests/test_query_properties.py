@@ -315,8 +315,8 @@ def test_a_stored_hierarchy_cut_twice(spark, larger_data_dir, points):
 
 
 def test_scatter_tables_and_indices_without_noise(spark, larger_data_dir, points, ward_labels):
-    scatter, factors = frame(clustering.label_scatter_tables(spark, larger_data_dir)), brute_force.outlier_factors(points)
-    dense = brute_force.dbscan(points, 1.0, 15)[0]
+    scatter = frame(clustering.label_scatter_tables(spark, larger_data_dir))
+    dense, factors = brute_force.dbscan(points, 1.0, 15)[0], brute_force.outlier_factors(points)
     assert (scatter[["pc1", "pc2"]].to_numpy() == points[:, :2]).all()
     assert list(scatter.dbscan_cluster) == list(dense) and list(scatter.ward_cluster) == list(ward_labels)
     assert list(scatter.lof_status == "Anomaly") == list(factors > np.quantile(factors, 0.99) + 1e-12)

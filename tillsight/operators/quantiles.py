@@ -49,7 +49,8 @@ def exact_quantiles(table: DataFrame, columns: Sequence[str], shares: Sequence[f
     """Linearly interpolated quantiles of each column's finite values; a column without any is left out."""
     sizes: dict[int, int] = {}
     brackets: dict[_Rank, _Bracket] = {}
-    for column_no, buckets in _histograms(stacked_values(table, columns, range(len(columns))), "column_no", FIRST_BUCKET):
+    values = stacked_values(table, columns, range(len(columns)))
+    for column_no, buckets in _histograms(values, "column_no", FIRST_BUCKET):
         sizes[column_no] = size = int(buckets["rows"].sum())
         positions = {step(share * (size - 1)) for share in shares for step in (math.floor, math.ceil)}
         brackets |= _locate([_Rank(column_no, position) for position in positions], buckets, 0)

@@ -46,7 +46,8 @@ def read_export_text(reader: DataFrameReader | DataStreamReader, path: str) -> D
     ``block`` is the byte at which the line's part of its file starts, where Spark has split a file.
     """
     text = reader.option("recursiveFileLookup", True).text(path)
-    return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line_text")
+    origin = "_metadata.file_path AS file_name", "_metadata.file_block_start AS block"
+    return text.selectExpr(*origin, "value AS line_text")
 
 
 def with_layouts(text: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def with_layouts(text: DataFrame) -> DataFrame:
     opening = text.withColumn("place", F.monotonically_increasing_id())
     first_line = F.expr("min_by(line_text, if(block = 0 AND line_text <> '', place, null)) AS line_text")
     firsts = opening.groupBy("file_name").agg(first_line, F.count("*").alias("lines"))
-    is_data = rf"line_text IS NULL OR line_text RLIKE r'\d' AND NOT line_text RLIKE r'(?i)\b({HEADER.replace(',', '|')})\b'"
+    any_name = HEADER.replace(",", "|")
+    is_data = rf"line_text IS NULL OR line_text RLIKE r'\d' AND NOT line_text RLIKE r'(?i)(^|,)\W*({any_name})\W*(,|$)'"
     headers = firsts.withColumn("line_text", F.expr(f"if({is_data}, '{HEADER}', line_text)"))
     positions = ", ".join(f"int(ifnull(array_position(names, '{name}'), 0) - 1)" for name in HEADER.split(","))
     layout = f"struct(line_text AS header, array_size(names) AS width, array({positions}) AS positions) AS layout"

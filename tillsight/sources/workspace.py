@@ -16,7 +16,7 @@ from tillsight.sources.versioned import VersionedTable
 
 @dataclass(frozen=True)
 class Workspace:
-    """Parquet, or with ``csv`` CSV, in ``tables/``, small CSV files in ``reports/``, and the fitted pieces in ``model/``."""
+    """Parquet or ``csv`` in ``tables/``, small CSV files in ``reports/``, and the fitted pieces in ``model/``."""
 
     spark: SparkSession
     root: str

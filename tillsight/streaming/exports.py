@@ -35,7 +35,8 @@ class ExportCleaning(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         parsed = exports.parse_export_lines(exports.with_layouts(batch), self.date_format)
-        keyed = self._with_keys(parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))), number)
+        unreadable_text = F.when(F.isnotnull("reason"), F.col("line_text"))
+        keyed = self._with_keys(parsed.withColumn("line_text", unreadable_text), number)
         run_together(
             self.spark,
             lambda: self.table.add(clean_lines(exports.readable_lines(keyed, "txn_id")), number),
