@@ -136,7 +136,15 @@ def deliver(job):
 def test_every_valid_delivery_is_answered_once(spark, tmp_path, model, answers):
     job = RequestScoring(spark, str(tmp_path), model)
     expected = [(request_id, answers[request_id]) for request_id in (1, 1, 1, 2, 3, 4, 5, 20, 30)]
-    assert [(row.request_id, row[2:]) for row in deliver(job)] == expected
+    assert job.table.read().isEmpty()
+    for number, load in enumerate(DELIVERIES):
+        small_table(spark, load, SCORE_REQUESTS).write.mode("append").parquet(f"{tmp_path}/landing")
+        job.watch(f"{tmp_path}/landing").awaitTermination()
+        # Without its commit, the batch looks as if the job had died after writing it.
+        for commit in (tmp_path / "streams" / job.name / "commits").glob(f"*{number}*"):
+            commit.unlink()
+        job.watch(f"{tmp_path}/landing").awaitTermination()
+    assert [(row.request_id, row[2:]) for row in sorted(job.table.read().collect())] == expected
     assert job.rejected.read().collect() == [(*BROKEN, "malformed", None)]
 
 

@@ -49,10 +49,5 @@ def valid_requests(parsed: DataFrame) -> DataFrame:
     return parsed.where(f"status = '{VALID}'").drop("payload", "status", "bad_feature")
 
 
-def invalid_requests(parsed: DataFrame) -> DataFrame:
-    """The requests that cannot be scored, with their payload and its fault."""
-    return parsed.where(f"status <> '{VALID}'").drop(*FEATURES)
-
-
 def _first_feature(condition: str) -> str:
     return "CASE " + " ".join(f"WHEN {condition.format(name)} THEN '{name}'" for name in FEATURES) + " END"

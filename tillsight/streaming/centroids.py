@@ -10,7 +10,7 @@ from tillsight.operators.kmeans import Centroids, measure_assignments
 from tillsight.operators.model import Model
 from tillsight.runtime import small_table
 from tillsight.schema import DOUBLE, DOUBLES, LONG, struct
-from tillsight.streaming.job import StreamJob
+from tillsight.streaming.job import BatchwiseJob
 
 HALF_LIFE = 100_000
 SAVED_WEIGHT = 100.0
@@ -18,7 +18,7 @@ SAVED_WEIGHT = 100.0
 _STATE = struct(cluster_id=LONG, centroid=DOUBLES, weight=DOUBLE, point_count=LONG, drift=DOUBLE)
 
 
-class CentroidTracking(StreamJob):
+class CentroidTracking(BatchwiseJob):
     """Streaming k-means with exponential forgetting; ids, and so the segments' names, stay the same.
 
     Each batch moves a centroid to the weighted mean of where it was and of its new points. The table

@@ -18,10 +18,10 @@ from tillsight.operators.model import Model
 from tillsight.schema import CUSTOMERS, DOUBLE, FLAG, INVOICE_LINES, LONG, struct
 from tillsight.sources.customer_history import CustomerHistory
 from tillsight.sources.model_store import UNNAMED_MODEL
-from tillsight.streaming.job import StreamJob
+from tillsight.streaming.job import BatchwiseJob
 
 
-class _HistoryJob(StreamJob):
+class _HistoryJob(BatchwiseJob):
     """Extends the history by each batch, and stores what follows from it for the batch's customers."""
 
     input_schema = INVOICE_LINES

@@ -12,10 +12,10 @@ from tillsight.operators.cleaning import clean_lines
 from tillsight.runtime import checkpoint, run_together, small_table
 from tillsight.schema import INVOICE_LINES, TEXT, struct
 from tillsight.sources import exports, files
-from tillsight.streaming.job import StreamJob
+from tillsight.streaming.job import BatchwiseJob
 
 
-class ExportCleaning(StreamJob):
+class ExportCleaning(BatchwiseJob):
     """Appends the clean lines of a stream of export text to ``arrived_lines``, and the unreadable ones aside.
 
     Keys ascend from batch to batch, so they record the order of arrival.

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillsight.sources.model_store import load_model
@@ -16,18 +16,18 @@ from tillsight.sources.workspace import Workspace
 FILES_PER_BATCH = 1000
 
 
-class StreamJob(ABC):
-    """A stream that keeps ``table`` current.
+class Readable(Protocol):
+    def read(self) -> DataFrame: ...
 
-    Batches are written to versioned tables under their batch number. Spark repeats a batch that was
-    cut short; writes that had finished are then skipped, and the others start from the same state.
-    """
+
+class StreamJob(ABC):
+    """A stream that keeps ``table`` current, and resumes from its checkpoint."""
 
     name: str
     input_schema: StructType
     model_pieces: tuple[str, ...] = ()
     output_mode = "append"
-    table: VersionedTable
+    table: Readable
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark, self.workspace = spark, Workspace(spark, output)
@@ -48,14 +48,14 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def process(self, batch: DataFrame, number: int) -> None:
-        """Store one batch of the prepared stream."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the prepared stream goes."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run on any stream every ``interval``, such as "1 minute", or without one until what has arrived is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self.process).start(checkpointLocation=f"{self.workspace.root}/streams/{self.name}")
+        return self.sink(writer).start(checkpointLocation=f"{self.workspace.root}/streams/{self.name}")
 
     def watch(
         self, source: str, interval: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
@@ -63,3 +63,20 @@ class StreamJob(ABC):
         """:meth:`start` on a landing folder. The limit keeps batches bounded while a backlog is worked off."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self.start(self.read(self.spark.readStream.options(**limit), source), interval)
+
+
+class BatchwiseJob(StreamJob):
+    """A job whose batches need more than Spark's file sink offers: upserts, or reads of what is stored.
+
+    Batches are written to versioned tables under their batch number. Spark repeats a batch that was
+    cut short; writes that had finished are then skipped, and the others start from the same state.
+    """
+
+    table: VersionedTable
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.process)
+
+    @abstractmethod
+    def process(self, batch: DataFrame, number: int) -> None:
+        """Store one batch of the prepared stream."""

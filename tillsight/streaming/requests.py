@@ -3,27 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, StructType
 
 from tillsight.operators.model import Model
-from tillsight.runtime import cached, run_together
+from tillsight.runtime import small_table
 from tillsight.schema import DOUBLE, FEATURES, FLAG, LONG, SCORE_REQUESTS, TEXT, TIME, struct
+from tillsight.sources import files
 from tillsight.sources.model_store import UNNAMED_MODEL, WHOLE_MODEL
-from tillsight.sources.requests import invalid_requests, parse_requests, valid_requests
-from tillsight.streaming.job import StreamJob
+from tillsight.sources.requests import VALID, parse_requests, valid_requests
+from tillsight.streaming.job import BatchwiseJob, StreamJob
 
 _ANSWER = struct(
     request_id=LONG, sent_at=TIME, assigned_cluster=LONG, is_anomaly=FLAG, anomaly_score=DOUBLE, profile_meaning=TEXT
 )
+_REJECTION = struct(SCORE_REQUESTS, status=TEXT, bad_feature=TEXT)
+
+
+@dataclass(frozen=True)
+class _Outcome:
+    """One partition of the table ``responses``."""
+
+    spark: SparkSession
+    path: str
+    outcome: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        if not files.exists(self.spark, self.path):
+            return small_table(self.spark, [], self.schema)
+        responses = self.spark.read.schema(struct(self.schema, outcome=TEXT)).parquet(self.path)
+        return responses.where(F.col("outcome") == self.outcome).drop("outcome")
 
 
 class RequestScoring(StreamJob):
-    """Appends an answer to every valid delivery to ``answers``, and sets invalid ones aside. It keeps no state."""
+    """Appends every delivery to ``responses``: a valid one with its answer, an invalid one with its payload.
+
+    It keeps no state, and Spark's file sink makes the appends exactly-once. The two outcomes are partitions.
+    """
 
     name = "request_scoring"
     input_schema = SCORE_REQUESTS
@@ -32,23 +55,20 @@ class RequestScoring(StreamJob):
     def __init__(self, spark: SparkSession, output: str, model: Model) -> None:
         super().__init__(spark, output)
         self.model = model
-        self.table = self.workspace.versioned("answers", schema=_ANSWER)
-        faults = struct(SCORE_REQUESTS, status=TEXT, bad_feature=TEXT)
-        self.rejected = self.workspace.versioned("rejected_requests", schema=faults)
+        self.table = _Outcome(spark, self.workspace.table_path("responses"), "answered", _ANSWER)
+        self.rejected = _Outcome(spark, self.table.path, "rejected", _REJECTION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_requests(stream)
+        responses, is_valid = self.model.predict(parse_requests(stream), *_REJECTION.names), F.col("status") == VALID
+        answer = {name: F.when(is_valid, F.col(name)) for name in _ANSWER.names if name not in _REJECTION.names}
+        outcome = F.when(is_valid, self.table.outcome).otherwise(self.rejected.outcome)
+        return responses.withColumns(answer | {"payload": F.when(~is_valid, F.col("payload")), "outcome": outcome})
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as parsed:
-            run_together(
-                self.spark,
-                lambda: self.table.add(self.model.predict(valid_requests(parsed), "request_id", "sent_at"), number),
-                lambda: self.rejected.add(invalid_requests(parsed), number),
-            )
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", self.table.path).partitionBy("outcome")
 
 
-class _AggregatingJob(StreamJob):
+class _AggregatingJob(BatchwiseJob):
     """Aggregates in Spark's state store and upserts the rows that changed, so a batch costs what it brings."""
 
     input_schema = SCORE_REQUESTS
