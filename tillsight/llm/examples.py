@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.text import column, text_of
+from tillsight.operators.sampling import sample_exact
+from tillsight.runtime import checkpoint_counted
 
 
 def in_fold(fold: int, folds: int, key: str = "doc_id") -> Column:
@@ -26,7 +28,8 @@ def labelled_examples(
     marked = labels.select(example_id, column(label).cast("int").alias("label")).where("label IN (0, 1)")
     agreed = marked.groupBy("example_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     present = agreed.where("label = highest").drop("highest").join(docs.select(example_id).distinct(), "example_id")
-    drawn = present.orderBy(F.xxhash64("example_id"), "example_id").limit(max_examples)
+    present, count = checkpoint_counted(present)
+    drawn = sample_exact(present, "example_id", max_examples, row_count=count)
     texts = docs.select(example_id, column(text).alias("text")).join(F.broadcast(drawn), "example_id")
     examples = texts.groupBy("example_id", "label").agg(F.min(text_of("text")).alias("text"))
     return examples.select("text", "label", "example_id")
