@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.text import column
+from tillsight.functions.sql_text import quoted
 
 TABLE_SLOTS = 65_537
 # The bound on the table, and so on the broadcast. It leaves 100 slots each to 10,000 shards.
@@ -51,7 +51,7 @@ def assign_shards(docs: DataFrame, names: Sequence[str], slots: int = TABLE_SLOT
     owners = F.from_json(F.lit(json.dumps(fill_table(names, slots))), "array<int>")
     name = F.get(F.from_json(F.lit(json.dumps(list(names))), "array<string>"), "owner")
     table = docs.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "owner"))
-    slotted = docs.withColumn("slot", F.pmod(F.xxhash64(column(key)), F.lit(slots)).cast("int")).drop("shard")
+    slotted = docs.withColumn("slot", F.pmod(F.xxhash64(quoted(key)), F.lit(slots)).cast("int")).drop("shard")
     owned = F.broadcast(table.select("slot", name.alias("shard"))).alias("owned")
     return slotted.alias("placed").join(owned, F.expr("placed.slot = owned.slot")).select("placed.*", "owned.shard")
 
