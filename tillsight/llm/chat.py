@@ -92,7 +92,8 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCTION_TEMP
     ``position`` counts a conversation's rows from 0, by turn with a null one last, then by role and
     text. ``segments`` lists the row's markers and escaped text, each with its ``loss`` flag; end to
     end they are the transcript. ``problem`` is null if the machine accepts the turn, or else the first
-    of ``unknown_role``, ``unnumbered``, ``repeated_number``, ``out_of_order`` and ``unfinished``.
+    of ``unknown_role``, ``unnumbered``, ``repeated_number``, ``out_of_order`` and ``unfinished``. The
+    result is partitioned by ``conv_id`` and ``section``; ``is_split`` marks conversations with several sections.
 
     A turn with a problem is formatted all the same, and the machine goes on from its role. A null
     role or text is empty, and rows without a ``conv_id`` form one conversation.
@@ -129,7 +130,8 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCTION_TEMP
     segments = F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in parts))
     segments = F.filter(segments, lambda segment: segment["text"] != "")
     styled = _in_order(turns).withColumn("style", style)
-    return styled.select("conv_id", "position", "turn", problem.alias("problem"), segments.alias("segments"))
+    result = problem.alias("problem"), segments.alias("segments")
+    return styled.select("conv_id", "position", "turn", *result, "section", "is_split")
 
 
 def conversation_verdicts(formatted: DataFrame) -> DataFrame:
@@ -158,9 +160,7 @@ def read_turns(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE)
     unmarked = F.when(F.col("position") == 0, between(transcript, template.begin, "")).otherwise(transcript)
     spelled = formatted.withColumn("transcript", F.array_join("segments.text", "")).withColumn("marked", unmarked)
     return spelled.withColumn("spoken", turn).select(
-        "conv_id",
-        "position",
-        "problem",
+        *formatted.drop("segments").columns,
         "transcript",
         "spoken.role",
         template.unescape(F.col("spoken.text")).alias("text"),
@@ -173,10 +173,12 @@ def transcript_digests(formatted: DataFrame, template: Template = INSTRUCTION_TE
 
     ``turns_sha256`` covers role and text of every turn, each followed by a line break; ``loss_sha256``
     covers the learned text. SHA-256 cannot be split, so a conversation streams through one task,
-    which holds one batch of it at a time.
+    which holds one batch of it at a time. Only split conversations need another shuffle for that.
     """
     turns = read_turns(formatted, template).select(
         F.col("conv_id").cast("long"),
+        "section",
+        "is_split",
         "position",
         F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("spoken"),
         "loss_text",
@@ -193,12 +195,15 @@ def transcript_digests(formatted: DataFrame, template: Template = INSTRUCTION_TE
     numbers, digests = ("conv_id", "n_turns", *_SIZES), ("turns_sha256", "loss_sha256")
     layout = pa.schema([(name, pa.int64()) for name in numbers] + [(name, pa.string()) for name in digests])
     schema = ", ".join([f"{name} long" for name in numbers] + [f"{name} string" for name in digests])
-    digested = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(digest, schema)
+    whole = turns.repartition("conv_id", "section").where("NOT is_split")
+    split = turns.where("is_split").repartition("conv_id")
+    ordered = (part.sortWithinPartitions("conv_id", "position") for part in (whole, split))
+    digested = DataFrame.union(*(part.mapInArrow(digest, schema) for part in ordered))
     return digested.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", *_SIZES[1:])
 
 
 def _in_order(turns: DataFrame) -> DataFrame:
-    """The turns with ``position``, ``previous_role``, ``previous_turn`` and ``is_last``.
+    """The turns with ``position``, ``previous_role``, ``previous_turn``, ``is_last`` and ``is_split``.
 
     Where a conversation has several sections, each gets a header row that hands over the state and
     the count from the section before. Headers come from an aggregate that does not read the texts.
@@ -227,6 +232,7 @@ def _in_order(turns: DataFrame) -> DataFrame:
         "previous_role": F.lag("role").over(by_turn),
         "previous_turn": F.lag("turn").over(by_turn),
         "is_last": F.lead("role").over(by_turn).isNull() & ~F.coalesce(continues, F.lit(False)),
+        "is_split": before.isNotNull(),
     }
     return rows.unionByName(headers, allowMissingColumns=True).withColumns(context).where("before IS NULL")
 
