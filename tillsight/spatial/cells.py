@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tillsight.functions.batches import Block, map_blocks
 from tillsight.functions.sql_text import double_array, quoted
 from tillsight.operators.sampling import sample_exact
-from tillsight.runtime import checkpoint, small_table
+from tillsight.runtime import checkpoint_measured, small_table
 from tillsight.schema import DOUBLES, FLAG, INT, LONG, coordinates, struct
 from tillsight.session import Limits
 from tillsight.spatial.kdtree import Enters, KdTree
@@ -37,6 +37,8 @@ MAX_SAMPLE = 2**21
 SAMPLE_PER_CELL = 64
 MIN_CELL_POINTS = 200
 VISITORS_PER_BLOCK = 50_000
+# Crowds are measured in passing, by noting this many out of each task's worth of visitors.
+SIGHTINGS_PER_LANE = 16
 
 CellWork = Callable[[Block, Iterator[Block]], Iterable[Block]]
 
@@ -121,14 +123,17 @@ class Cells:
 
         Each of those *lanes* gets a copy of the residents, told apart by ``lane``, which counts from 0.
         """
-        spark, placed = placed.sparkSession, checkpoint(placed)
-        sizes = Block.from_arrow(placed.groupBy("cell").agg(F.count_if("visiting").alias("visitors")).toArrow())
-        lanes = 1 + sizes.visitors // Limits.of(spark).cell_points
-        layout = zip(sizes.cell, lanes, np.cumsum(lanes) - lanes, strict=True)
-        sized = placed.join(F.broadcast(small_table(spark, layout, "cell int, lanes int, first int")), "cell")
-        lane = F.expr("explode(if(visiting, array(int(pmod(hash(id), lanes))), sequence(0, lanes - 1)))")
-        addressed = sized.withColumn("lane", lane).withColumn("cell", F.expr("first + lane")).drop("lanes", "first")
-        return apply_in_cells(addressed, max(1, int(lanes.sum())), work, schema)
+        spark = placed.sparkSession
+        is_sighted = f"visiting AND pmod(hash(id, cell), {Limits.of(spark).cell_points}) < {SIGHTINGS_PER_LANE}"
+        placed, seen = checkpoint_measured(placed, cells=F.expr(f"collect_list(if({is_sighted}, cell, null))"))
+        extra = np.bincount(np.array(seen["cells"], int), minlength=self.count) // SIGHTINGS_PER_LANE
+        crowded = np.flatnonzero(extra)
+        layout = zip(crowded, extra[crowded], self.count + (np.cumsum(extra) - extra)[crowded], strict=True)
+        sized = placed.join(F.broadcast(small_table(spark, layout, "cell int, extra int, first int")), "cell", "left")
+        lane = F.expr("explode(if(visiting, array(int(pmod(hash(id), extra + 1))), sequence(0, extra)))")
+        laned = sized.fillna(0, "extra").withColumn("lane", lane)
+        addressed = laned.withColumn("cell", F.expr("if(lane = 0, cell, first + lane - 1)")).drop("extra", "first")
+        return apply_in_cells(addressed, self.count + int(extra.sum()), work, schema)
 
 
 def apply_in_cells(rows: DataFrame, cell_count: int, work: CellWork, schema: StructType) -> DataFrame:
