@@ -17,6 +17,9 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark():
     # A zone with daylight saving time shows up any use of the session zone on zone-less timestamps.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
+    # The tests run many small jobs, on which the optimising compiler costs more than it saves.
+    settings["spark.driver.extraJavaOptions"] = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    settings |= {"spark.driver.memory": "4g", "spark.sql.artifact.isolation.enabled": "false"}
     # Every task gets a second attempt, as it would on a cluster.
     session = session_builder("tests").master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
