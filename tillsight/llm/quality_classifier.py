@@ -24,6 +24,8 @@ from tillsight.runtime import checkpoint_measured, share
 CLASSES = 2
 # The parameters are averaged in this many slices, so that no task holds every share's whole model.
 PARAMETER_SLICES = 64
+# The features of a text take about a hundred times its size, so they are made for little text at a time.
+CHUNK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class QualityModel:
         def score(texts: pa.Array) -> dict:
             return {"score": _softmax(Subwords(texts, bits).average(projected.value) + bias)[:, 1]}
 
-        return with_fields(docs, per_text(score, "score double", text_of(text)))
+        return with_fields(docs, per_text(score, "score double", text_of(text), size=CHUNK_BYTES))
 
 
 def fit_quality_model(
@@ -89,7 +91,7 @@ def fit_quality_model(
 
     def learn(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("example_id")
-        texts = text_chunks(rows["text"].combine_chunks())
+        texts = text_chunks(rows["text"].combine_chunks(), CHUNK_BYTES)
         bags = [bag for _, chunk in texts for bag in Subwords(chunk, training.bucket_bits).bags()]
         model = descend(bags, rows["label"].to_numpy(), training)
         slices = np.array_split(np.concatenate([model.vectors.ravel(), model.output.ravel()]), PARAMETER_SLICES)

@@ -48,7 +48,7 @@ class Subwords:
         texts, buckets = np.divmod(keys, 2**self.bits)
         cuts = np.searchsorted(texts, np.arange(1, len(self.sizes)))
         shares = (counts / self.sizes[texts]).astype(np.float32)
-        return list(zip(np.split(buckets, cuts), np.split(shares, cuts), strict=True))
+        return list(zip(np.split(buckets.astype(np.int32), cuts), np.split(shares, cuts), strict=True))
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (64 - self.bits)).astype(np.int32)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.functions.sql_text import quoted
-from tillsight.llm.arrays import bounds_of, bytes_of, chunks, cut_bytes, expand
+from tillsight.llm.arrays import CHUNK_BYTES, bounds_of, bytes_of, chunks, cut_bytes, expand
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -82,13 +82,15 @@ def with_fields(table: DataFrame, record: Column) -> DataFrame:
     return held.drop(*held.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
-def per_text(work: Callable[..., Columns], schema: str, text: Column, *others: Column) -> Column:
-    """A struct column computed by ``work``, which gets a few megabytes of texts at a time and their ``others``."""
+def per_text(
+    work: Callable[..., Columns], schema: str, text: Column, *others: Column, size: int = CHUNK_BYTES
+) -> Column:
+    """A struct column computed by ``work``, which gets about ``size`` bytes of texts at a time and their ``others``."""
     kind = StructType.fromDDL(schema)
     layout = to_arrow_schema(kind)
 
     def run(*columns: pa.Array) -> pa.Array:
-        return pa.concat_batches([_batch(work(*chunk), layout) for chunk in _chunked(columns)]).to_struct_array()
+        return pa.concat_batches([_batch(work(*chunk), layout) for chunk in _chunked(columns, size)]).to_struct_array()
 
     return F.arrow_udf(run, kind)(text, *others)
 
@@ -100,24 +102,24 @@ def map_texts(table: DataFrame, work: Callable[..., Columns], schema: str) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunked(batch.columns):
+            for chunk in _chunked(batch.columns, CHUNK_BYTES):
                 yield _batch(work(*chunk), layout)
 
     return table.mapInArrow(run, kind)
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts, or of binaries, of a few megabytes each: their rows and their values."""
+def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """Runs of whole texts, or of binaries, of about ``size`` bytes each: their rows and their values."""
     data, bounds = bytes_of(texts)
     kind = pa.binary() if texts.type in (pa.binary(), pa.large_binary()) else pa.string()
-    for rows in chunks(bounds):
+    for rows in chunks(bounds, size):
         cuts = bounds[rows.start : rows.stop + 1]
         yield rows, cut_bytes(data[cuts[0] : cuts[-1]], cuts - cuts[0], kind)
 
 
-def _chunked(columns: list[pa.Array] | tuple[pa.Array, ...]) -> Iterator[tuple[pa.Array, ...]]:
+def _chunked(columns: Sequence[pa.Array], size: int) -> Iterator[tuple[pa.Array, ...]]:
     texts, *others = columns
-    for rows, chunk in text_chunks(texts):
+    for rows, chunk in text_chunks(texts, size):
         yield chunk, *(other[rows] for other in others)
 
 
