@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsight.operators import profiling
 from tillsight.operators.scaling import fit_scaler, fit_scaler_with_moments
