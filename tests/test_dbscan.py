@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force
 from tests.samples import clumps, lattice, points_table
 from tillsight.operators.components import connected_components
-from tillsight.operators.dbscan import dbscan, noise_summary
+from tillsight.operators.dbscan import dbscan, dbscan_approx, noise_summary
 from tillsight.runtime import small_table
 from tillsight.spatial import cells
 
@@ -45,6 +45,18 @@ def test_many_cells_with_scouts(spark, set_limits, vectors, radius):
     assert_exact_clusters(spark, vectors, radius, 6)
 
 
+def test_slack_across_many_cells_lies_between_the_two_radii(spark, set_limits):
+    set_limits(cell_points=90)
+    vectors = clumps(900)
+    result = dbscan_approx(points_table(spark, vectors), "point_id", 0.5, 6).toArrow().sort_by("point_id")
+    labels, core = result["cluster_id"].to_numpy(), result["point_role"].to_numpy() == "core"
+    tight, loose = (brute_force.distance_matrix(vectors) <= radius for radius in (0.5, 0.55))
+    together = labels[:, None] == labels
+    assert core[tight.sum(axis=1) >= 6].all() and not core[loose.sum(axis=1) < 6].any()
+    assert together[tight & core & core[:, None]].all() and (labels[(tight & core).any(axis=1)] >= 0).all()
+    assert (brute_force.flood(loose & together, core) == labels).all()
+
+
 def test_a_chain_through_sharded_cells(spark, set_limits, monkeypatch):
     monkeypatch.setattr(cells, "MAX_DEPTH", 1)
     set_limits(cell_points=100)

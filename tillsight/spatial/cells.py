@@ -22,8 +22,9 @@ from pyspark.sql.types import StructType
 
 from tillsight.functions.batches import Block, map_blocks
 from tillsight.functions.sql_text import double_array, quoted
+from tillsight.operators.joins import Lookup
 from tillsight.operators.sampling import sample_exact
-from tillsight.runtime import checkpoint_measured, small_table
+from tillsight.runtime import checkpoint, checkpoint_measured, small_table
 from tillsight.schema import DOUBLES, FLAG, INT, LONG, coordinates, struct
 from tillsight.session import Limits
 from tillsight.spatial.kdtree import Enters, KdTree
@@ -54,6 +55,16 @@ def distinct_positions(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")).select(*POINT.names)
 
 
+def spread_to_copies(sites: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Undo :func:`distinct_positions`: the ``id`` of every point, with the columns that its site has gained.
+
+    A site without copies is its own point, so only the shared positions are joined.
+    """
+    sites = checkpoint(sites.withColumn("vector", F.expr("if(weight > 1, vector, null)")))
+    shared = Lookup(sites.where("weight > 1").drop("id"), "vector", matches="weight")
+    return shared.attach(vectors, "id").unionByName(sites.where("weight = 1").drop("weight")).drop("vector")
+
+
 def same_position() -> WindowSpec:
     """A window over the copies of a ``vector``. The leading hash spares the sort most comparisons of arrays."""
     return Window.partitionBy(F.xxhash64("vector"), "vector")
