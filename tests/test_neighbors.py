@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.samples import clumps, column, lattice, points_table
 from tillsight.functions.batches import Block
-from tillsight.operators.lof import local_outlier_factors
+from tillsight.operators.lof import estimate_outlier_factors, local_outlier_factors
 from tillsight.operators.neighbors import nearest_neighbors
 from tillsight.spatial import cells
 from tillsight.spatial.index import PointIndex, euclidean_cost
+from tillsight.spatial.regions import MAX_COPIES, Regions
 
 
 def assert_exact_neighbors(spark, vectors, k):
@@ -77,5 +78,33 @@ def test_outlier_factors_beside_a_pile_of_copies(spark, set_limits):
     assert list(column(result, "anomaly_label") == -1) == list(expected > np.quantile(expected, 0.99))
 
 
-def test_a_lone_point_has_no_outlier_factor(spark):
-    assert local_outlier_factors(points_table(spark, [3.0]), "point_id").collect() == [(0, None, 1)]
+@pytest.mark.parametrize("factors", [local_outlier_factors, estimate_outlier_factors])
+def test_a_lone_point_has_no_outlier_factor(spark, factors):
+    assert factors(points_table(spark, [3.0]), "point_id").collect() == [(0, None, 1)]
+    assert factors(points_table(spark, np.zeros((0, 2))), "point_id").collect() == []
+
+
+@pytest.mark.parametrize("vectors", [np.eye(3), np.ones((30, 2)), clumps(400, seed=2)], ids=len)
+def test_estimates_are_exact_within_one_leaf(spark, vectors):
+    estimates = column(estimate_outlier_factors(points_table(spark, vectors), "point_id"), "lof")
+    np.testing.assert_allclose(estimates, brute_force.outlier_factors(vectors), rtol=1e-9)
+
+
+def test_estimates_from_several_regions_are_close_and_repeatable(spark, set_limits):
+    set_limits(cell_points=1000, broadcast_bytes=0)
+    vectors = clumps(6000, seed=4)
+    points = points_table(spark, vectors)
+    tables = points, points.repartition(5)
+    estimates, again = (column(estimate_outlier_factors(table, "point_id"), "lof") for table in tables)
+    assert np.mean(np.abs(estimates / brute_force.outlier_factors(vectors) - 1) <= 0.05) >= 0.98
+    assert (estimates == again).all() and (estimates == estimates[brute_force.first_equal_row(vectors)]).all()
+
+
+def test_regions_divide_a_crowd_that_holds_a_third_of_the_points(spark, set_limits):
+    set_limits(cell_points=1000)
+    vectors = np.random.default_rng(0).normal(size=(60_000, 3))
+    vectors[:20_000] *= 1e-3
+    sites = cells.as_vectors(points_table(spark, vectors), "point_id").selectExpr("*", "1L AS weight")
+    placed = Block.from_arrow(Regions.fit(sites, len(vectors)).place(sites, overlap=0.3).toArrow())
+    assert sorted(placed.id[placed.at_home]) == list(range(len(vectors)))
+    assert np.bincount(placed.id).max() <= MAX_COPIES and np.bincount(placed.cell).max() < 8000

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.display import anomaly_status
 from tillsight.operators import anomalies, neighbors
 from tillsight.operators.forest import fit_forest
-from tillsight.operators.lof import ESTIMATE_STRETCH, local_outlier_factors
+from tillsight.operators.lof import estimate_outlier_factors, local_outlier_factors
 from tillsight.operators.model import Model
 from tillsight.operators.profiling import score_distribution
 from tillsight.operators.thresholds import estimated_threshold, exact_threshold, flag_below
@@ -136,8 +136,8 @@ LOCAL_OUTLIER_FACTOR_SQL = statement(
 
 
 def local_outlier_factor_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated factors for every feature record, from a neighbour search that skips the unlikely cells."""
-    return local_outlier_factors(modelled_records(spark, data_dir), "record_id", stretch=ESTIMATE_STRETCH)
+    """Estimated factors for every feature record, each from the records of its own region of the space."""
+    return estimate_outlier_factors(modelled_records(spark, data_dir), "record_id")
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
