@@ -60,6 +60,16 @@ def test_the_tree_finds_exactly_the_close_pairs(leaf_size, width, reach):
     np.testing.assert_array_equal(np.unique(found, axis=1), np.unique(expected, axis=1))
 
 
+def test_a_deep_tree_finds_planted_pairs_wherever_their_bits_differ():
+    random = Random(2)
+    originals = [random.getrandbits(64) for _ in range(20_000)]
+    twins = [value ^ sum(1 << bit for bit in random.sample(range(64), 4)) for value in originals]
+    points = np.array(originals + twins, np.uint64)
+    visits = VantageTree(points, 48, field_width(len(points), 48)).overlaps(points, 4)
+    first, second = np.sort(np.hstack(list(close_pairs(points, points, visits, 4))), axis=0)
+    assert len(np.unique(first[second - first == len(originals)])) == len(originals)
+
+
 def test_triangle_bounds_prune_most_leaves():
     points = np.unique(np.random.default_rng(0).integers(0, 2**64, 30_000, np.uint64))
     tree = VantageTree(points, 12, field_width(len(points), 12))

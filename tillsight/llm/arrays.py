@@ -13,11 +13,13 @@ import xxhash
 HASH_SEED = 42
 # Text that is worked on at once. It keeps a task's temporary arrays within tens of megabytes.
 CHUNK_BYTES = 2**21
+# 2^64 over the golden ratio, the usual multiplier for scattering integers.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(values: np.ndarray, seed: int | np.ndarray = 0) -> np.ndarray:
     """SplitMix64: a one-to-one scramble of 64-bit integers, different for every seed."""
-    values = values.astype(np.uint64) + (np.atleast_1d(seed).astype(np.uint64) + 1) * np.uint64(0x9E3779B97F4A7C15)
+    values = values.astype(np.uint64) + (np.atleast_1d(seed).astype(np.uint64) + 1) * GOLDEN_RATIO
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import bytes_of, chunks
+from tillsight.llm.arrays import GOLDEN_RATIO, bytes_of, chunks
 from tillsight.llm.vantage_tree import BITS, VantageTree, field_width
 from tillsight.operators.components import unite
 from tillsight.runtime import share
@@ -32,6 +32,9 @@ MAX_SHARDS = 2**15
 # Queries that are compared with a leaf at once, and links that gather before they are merged.
 BLOCK_QUERIES = 512
 BLOCK_LINKS = 2**18
+# All bits, then the even and the odd ones: one difference fewer than there are parts leaves some part equal.
+SCREEN_PARTS = ((2**BITS - 1,), (0x5555555555555555, 0xAAAAAAAAAAAAAAAA))
+SCREEN_BITS = 15
 
 
 def spanning_links(fingerprints: DataFrame, count: int, max_distance: int) -> DataFrame:
@@ -116,8 +119,9 @@ class _Shard:
 def close_pairs(queries: np.ndarray, points: np.ndarray, visits: Iterable[tuple], reach: int) -> Iterator[np.ndarray]:
     """Blocks of (query rows, point rows) that differ in at most ``reach`` bits, from comparing the ``visits``."""
     found, size = [], 0
-    for leaf, rows, *_ in visits:
+    for leaf, rows, spent, *_ in visits:
         members = points.take(leaf.rows)
+        rows = _screen(queries, rows, reach - spent, members, leaf.used)
         for start in range(0, len(rows), BLOCK_QUERIES):
             block = rows[start : start + BLOCK_QUERIES]
             hits = np.flatnonzero(np.bitwise_count(members[:, None] ^ queries.take(block)) <= reach)
@@ -129,3 +133,25 @@ def close_pairs(queries: np.ndarray, points: np.ndarray, visits: Iterable[tuple]
                 found, size = [], 0
     if found:
         yield np.hstack(found)
+
+
+def _screen(queries: np.ndarray, rows: np.ndarray, spare: np.ndarray, members: np.ndarray, used: int) -> np.ndarray:
+    """Those ``rows`` that may be close to a leaf's ``members``, with ``spare`` differences outside the ``used`` bits.
+
+    In a deep tree the triangle bounds leave most visitors one difference or none. Such a visitor
+    equals a close member on half of the other bits or on all, which a small hash table can rule out.
+    """
+
+    def slots(values: np.ndarray, part: int) -> np.ndarray:
+        return ((values & np.uint64(part & ~used)) * GOLDEN_RATIO >> BITS - SCREEN_BITS).view(np.int64)
+
+    kept = [rows.compress(spare >= len(SCREEN_PARTS))]
+    for differences, parts in enumerate(SCREEN_PARTS):
+        chosen = rows.compress(spare == differences)
+        values, passes = queries.take(chosen), np.zeros(len(chosen), bool)
+        for part in parts:
+            present = np.zeros(2**SCREEN_BITS, bool)
+            present[slots(members, part)] = True
+            passes |= present.take(slots(values, part))
+        kept.append(chosen.compress(passes))
+    return np.concatenate(kept)
