@@ -50,11 +50,12 @@ class Regions:
         needed = math.ceil(count / max(MIN_REGION_POINTS, Limits.of(spark).cell_points / MAX_COPIES))
         wanted = min(max(needed, min(spark.sparkContext.defaultParallelism, count // MIN_REGION_POINTS)), MAX_REGIONS)
         drawn = Block.from_arrow(sample_exact(sites, "id", wanted, row_count=count).toArrow()).vector
-        # Single precision hides the order in which Spark added the points up.
-        mean = F.array(*(F.avg(F.col("vector")[axis]).cast("float") for axis in range(drawn.shape[1])))
+        mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(drawn.shape[1])))
         groups = cls(drawn).place(sites).groupBy("cell").agg(mean.alias("vector"), F.count("*").alias("size"))
         kept = Block.from_arrow(groups.where(F.col("size") >= count / wanted / 8).toArrow().sort_by("cell"))
-        return cls(kept.vector.astype(float))
+        # Rounding hides the order in which Spark added the points up.
+        fractions, exponents = np.frexp(kept.vector)
+        return cls(np.ldexp(fractions.round(11), exponents))
 
     def __len__(self) -> int:
         return len(self.centres)
@@ -72,7 +73,8 @@ class Regions:
             distance, cell = index.nearest(block.with_columns(id=-1), copies, unlimited, euclidean_cost)
             centres, own = index.points.vector[cell], distance[:, :1]
             apart = np.linalg.norm(centres - centres[:, :1], axis=2)
-            rows, ranks = np.nonzero(distance**2 - own**2 <= 2 * apart * overlap * own)
+            crosses = distance**2 - own**2 <= 2 * apart * overlap * own
+            rows, ranks = np.nonzero(crosses | (np.arange(copies) == 0))
             yield block[rows].with_columns(cell=cell[rows, ranks], at_home=ranks == 0, visiting=False)
 
         return map_blocks(sites, locate, _COPY)
