@@ -24,7 +24,6 @@ from tillsight.operators.features import (
     customer_days,
     customer_facts,
 )
-from tillsight.operators.joins import Lookup
 from tillsight.operators.ranking import range_slices
 from tillsight.runtime import checkpoint
 from tillsight.schema import DOUBLE, INVOICE_FIELDS, LONG, struct
@@ -43,17 +42,8 @@ _BEFORE_ALL = -(2**63)
 
 
 def new_facts(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """What clean ``lines`` with their line features add to ``history``.
-
-    The history is filtered by the facts of the lines, so what is joined is no larger than the lines.
-    """
-    fact = F.struct("customer_id", *FACT_COLUMNS).alias("fact")
-    facts = Lookup(customer_facts(lines).select("*", fact, F.lit(1).alias("once")), "fact", matches="once")
-    repeated = facts.attach(history.where(_IS_FIRST).select(fact), "fact").selectExpr("fact", "0 AS new")
-    counted = facts.table.join(repeated, "fact", "left").withColumns(
-        {total: F.coalesce("new", total) for total in DISTINCT_TOTALS}
-    )
-    return counted.where(f"{_IS_FIRST} OR lines > 0").select(*FACTS.names)
+    """What clean ``lines`` with their line features add to ``history``, the earlier facts of their customers."""
+    return customer_facts(lines, history.where(_IS_FIRST)).where(f"{_IS_FIRST} OR lines > 0").select(*FACTS.names)
 
 
 def add_running_features(lines: DataFrame, added: DataFrame, history: DataFrame) -> DataFrame:

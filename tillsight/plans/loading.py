@@ -41,7 +41,8 @@ class CurrentLines:
         self._update_customers()
         low, high = load.agg(F.min("txn_id"), F.max("txn_id")).first()
         known = self.lines.read().where(F.col("txn_id").between(low, high)).select("txn_id")
-        self.lines.add(load.join(known, "txn_id", "left_anti"))
+        # A load whose range of keys holds no stored line needs no shuffle.
+        self.lines.add(load if known.isEmpty() else load.join(known, "txn_id", "left_anti"))
         self._update_customers()
 
     def _update_customers(self) -> None:
