@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import HAND_CHECKED_LINES, at, lines_table, untidy_lines
@@ -89,3 +90,15 @@ def test_tied_products_are_ranked_by_code_point(spark):
     assert [row.description for row in sales.top_products().collect()] == ["", "Z", "b", "é"]
     assert sales.top_countries_by_lines().count() == 0
     assert estimate_entity_counts(lines_table(spark, rows)).collect() == [(4, 1, 1, 0)]
+
+
+def test_lines_meet_a_large_customer_table_in_bounded_parts_without_a_sort(spark, set_limits, capsys):
+    lines = clean_lines(lines_table(spark, untidy_lines(1000))).withColumn("till.no", F.array("txn_id"))
+    expected = sorted(add_features(lines).collect())
+    set_limits(broadcast_bytes=0, group_rows=60)
+    processed = add_features(lines)
+    processed.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert max(size for _, size in processed.groupBy(F.spark_partition_id()).count().collect()) <= 3 * 60
+    for found, line in zip(sorted(processed.collect()), expected, strict=True):
+        assert found.asDict() == line.asDict() | {"avg_purchase_value": pytest.approx(line.avg_purchase_value, 1e-12)}
