@@ -24,9 +24,11 @@ from tillsight.operators.features import (
     customer_days,
     customer_facts,
 )
+from tillsight.operators.joins import Parts
+from tillsight.operators.parcels import apply_to_parts, pack
 from tillsight.operators.ranking import range_slices
 from tillsight.runtime import checkpoint
-from tillsight.schema import DOUBLE, INVOICE_FIELDS, LONG, struct
+from tillsight.schema import CUSTOMER_FEATURES, DOUBLE, INVOICE_FIELDS, LONG, struct
 
 FACTS = struct(
     customer_id=LONG,
@@ -49,19 +51,86 @@ def new_facts(lines: DataFrame, history: DataFrame) -> DataFrame:
 def add_running_features(lines: DataFrame, added: DataFrame, history: DataFrame) -> DataFrame:
     """Give each line its customer's features as they stood on its arrival, in ``txn_id`` order.
 
-    Every feature is a ratio of running totals. To keep a large account from filling one window, the
-    lines are cut into slices of ``txn_id``; each slice starts from the totals of those before it.
+    Every feature is a ratio of running totals. A customer whose lines and history fit a task needs one
+    shuffle for them. Only the large accounts take the several shuffles that spread them over many tasks.
 
     Args:
         lines: clean lines with their line features, all later than ``history``.
         added: their :func:`new_facts`.
     """
+    parts = _parts_by_customer(lines, history)
+    if not parts.is_worth_packing:
+        return _running_in_slices(lines, added, history)
+    large = F.broadcast(parts.hot_keys)
+    running = _running_in_parts(*(table.join(large, "customer_id", "left_anti") for table in (lines, history)), parts)
+    if not parts.hot_keys.isEmpty():
+        of_large = (table.join(large, "customer_id", "left_semi") for table in (lines, added, history))
+        running = running.unionByName(_running_in_slices(*of_large))
+    return running.select(*lines.columns, *CUSTOMER_FEATURES)
+
+
+def _parts_by_customer(lines: DataFrame, history: DataFrame) -> Parts:
+    return Parts.of(lines.select("customer_id").union(history.select("customer_id")), "customer_id")
+
+
+def _as_steps(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({total: F.expr(term) for total, term in LINE_TOTALS.items()} | {"is_line": F.lit(True)})
+
+
+def _running_in_parts(lines: DataFrame, history: DataFrame, parts: Parts) -> DataFrame:
+    """Running features of customers who each lie within one of the ``parts``."""
+    steps = _stack(_as_steps(lines), history.select("customer_id", *FACT_COLUMNS, *LINE_TOTALS))
+    schema = struct(lines.schema, **{total: FACTS[total].dataType for total in TOTALS}, gap_days=LONG)
+    running = apply_to_parts(parts.count, _replay, schema, pack(parts.assign(steps, "customer_id")))
+    return running.selectExpr(*lines.columns, *FEATURES_FROM_TOTALS)
+
+
+def _replay(steps: pa.Table) -> pa.Table:
+    """The lines with their running totals, from all lines and earlier facts of some customers."""
+    # Earlier facts have no txn_id, and so come before their customer's lines.
+    steps = steps.sort_by([("customer_id", "ascending"), ("txn_id", "ascending")], null_placement="at_start")
+    customer, turn = steps["customer_id"].to_numpy(), np.arange(len(steps))
+    changes = {total: steps[total].fill_null(0).to_numpy() for total in LINE_TOTALS}
+    for total, name in DISTINCT_TOTALS.items():
+        values = pa.table({"customer": customer, "value": steps[name], "turn": turn}).drop_null()
+        firsts = values.group_by(["customer", "value"], use_threads=False).aggregate([("turn", "min")])
+        changes[total] = np.bincount(firsts["turn_min"].to_numpy(), minlength=len(steps))
+
+    changes["gap_days"] = np.zeros(len(steps), np.int64)
+    moments = Block(customer_id=customer, txn_id=turn, invoice_date=steps["invoice_date"].to_numpy())
+    if len(moments := moments[changes["moments"] > 0].with_columns(slice=0)):
+        gaps = Block.from_arrow(_split_gaps(moments[np.lexsort((moments.invoice_date, moments.customer_id))]))
+        changes["gap_days"][gaps.txn_id] = gaps.gap_days
+
+    lines, turn = steps.filter(steps["is_line"]), turn[steps["is_line"].is_valid().to_numpy()]
+    txn_id, starts = lines["txn_id"].to_numpy(), np.flatnonzero(customer[1:] != customer[:-1]) + 1
+    # Lines that share a txn_id arrive together, so all take the totals after the last of them.
+    is_last = np.append((txn_id[1:] != txn_id[:-1]) | (customer[turn[1:]] != customer[turn[:-1]]), True)[: len(turn)]
+    turn = turn[is_last][np.cumsum(is_last) - is_last]
+    totals = {total: _running_sums(amounts, starts)[turn] for total, amounts in changes.items()}
+    return pa.table(dict(zip(lines.column_names, lines.columns, strict=True)) | totals)
+
+
+def _running_sums(amounts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums that begin anew at each of ``starts``. Fractions are added run by run, so that none rounds another."""
+    if amounts.dtype.kind == "f":
+        return np.concatenate([run.cumsum() for run in np.split(amounts, starts)])
+    sums = amounts.cumsum()
+    return sums - np.repeat(np.append(0, sums[starts - 1]), np.diff(starts, prepend=0, append=len(sums)))
+
+
+def _running_in_slices(lines: DataFrame, added: DataFrame, history: DataFrame) -> DataFrame:
+    """Running features of accounts of any size.
+
+    To keep an account from filling one window, the lines are cut into slices of ``txn_id``; each
+    slice starts from the totals of those before it.
+    """
     sliced, last_slice = range_slices(lines, "txn_id")
     past = checkpoint(customer_days(history).withColumn("slice", F.lit(-1)))
     firsts = added.where(_IS_FIRST).withColumnRenamed("first_txn", "txn_id")
     firsts = checkpoint(firsts.join(sliced.select("txn_id", "slice"), "txn_id"))
     steps = _stack(
-        sliced.withColumns({total: F.expr(term) for total, term in LINE_TOTALS.items()} | {"is_line": F.lit(True)}),
+        _as_steps(sliced),
         firsts.select("customer_id", "txn_id", "slice", *DISTINCT_TOTALS),
         checkpoint(_gap_changes(firsts.where("moments = 1"), past, last_slice)),
     )
