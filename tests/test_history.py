@@ -32,3 +32,12 @@ def test_only_large_accounts_are_cut_into_slices(load, set_limits, monkeypatch):
     set_limits(group_rows=60)
     assert_same_rows(history.add_running_features(*load), expected)
     assert sliced == {1}
+
+
+def test_new_facts_of_a_large_load_need_no_hash_table_that_could_spill(load, set_limits, capsys):
+    lines, expected, earlier = load
+    set_limits(group_rows=60)
+    added = history.new_facts(lines, earlier)
+    added.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert_same_rows(added, expected)

@@ -45,7 +45,8 @@ _BEFORE_ALL = -(2**63)
 
 def new_facts(lines: DataFrame, history: DataFrame) -> DataFrame:
     """What clean ``lines`` with their line features add to ``history``, the earlier facts of their customers."""
-    return customer_facts(lines, history.where(_IS_FIRST)).where(f"{_IS_FIRST} OR lines > 0").select(*FACTS.names)
+    facts = customer_facts(lines, history.where(_IS_FIRST), _parts_by_customer(lines, history))
+    return facts.where(f"{_IS_FIRST} OR lines > 0").select(*FACTS.names)
 
 
 def add_running_features(lines: DataFrame, added: DataFrame, history: DataFrame) -> DataFrame:

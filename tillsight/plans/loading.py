@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import clean_lines
-from tillsight.operators.features import add_line_features, features_from_facts
-from tillsight.operators.joins import Lookup
+from tillsight.operators.features import add_line_features, features_from_facts, join_features
 from tillsight.plans.preparation import read_lines
 from tillsight.schema import CUSTOMERS, INVOICE_LINES, LONG, struct
 from tillsight.sources.customer_history import CustomerHistory
@@ -33,8 +32,7 @@ class CurrentLines:
     def read(self) -> DataFrame:
         """Every line of the finished loads, with its own features and its customer's current ones."""
         end = self.customers.last_version() + 1
-        customers = Lookup(self.customers.read(before=end), "customer_id", matches="lines")
-        return customers.attach(add_line_features(self.lines.read(before=end)), "txn_id")
+        return join_features(self.lines.read(before=end), self.customers.read(before=end))
 
     def insert(self, load: DataFrame) -> None:
         """Add the clean lines whose key is new, after finishing a load that was cut short."""

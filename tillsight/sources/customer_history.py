@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.history import FACTS, new_facts
-from tillsight.operators.joins import Lookup
+from tillsight.operators.joins import Lookup, Parts
 from tillsight.runtime import checkpoint
 from tillsight.schema import INT, struct
 from tillsight.sources.versioned import VersionedTable
@@ -26,11 +26,15 @@ class CustomerHistory:
         """The facts that the customers of ``lines`` had before that version; the scan skips other buckets."""
         customers = Lookup(lines.groupBy("customer_id").count(), "customer_id", matches="count")
         (buckets,) = customers.table.agg(F.collect_set(F.expr(_BUCKET))).first()
-        nearby = self.table.read(before).where(f"bucket IN ({', '.join(map(str, buckets or [-1]))})")
-        return customers.attach(nearby.drop("bucket"), "first_txn")
+        is_near = "true" if len(buckets) == BUCKETS else f"bucket IN ({', '.join(map(str, buckets or [-1]))})"
+        nearby = self.table.read(before).where(is_near).drop("bucket")
+        # A scan with a broadcast filter costs less to repeat than to store.
+        if customers.is_small:
+            return customers.attach(nearby, "first_txn")
+        return checkpoint(customers.attach_packed(nearby, "first_txn", Parts.of(nearby, "customer_id")))
 
     def extend(self, lines: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
         """Store what clean ``lines`` with their line features add. Returns that, and their customers' earlier facts."""
-        earlier = checkpoint(self.facts_of(lines, version))
+        earlier = self.facts_of(lines, version)
         self.table.add(new_facts(lines, earlier).withColumn("bucket", F.expr(_BUCKET)), version)
         return self.table.added_by(version).drop("bucket"), earlier
