@@ -108,3 +108,23 @@ def test_regions_divide_a_crowd_that_holds_a_third_of_the_points(spark, set_limi
     placed = Block.from_arrow(Regions.fit(sites, len(vectors)).place(sites, overlap=0.3).toArrow())
     assert sorted(placed.id[placed.at_home]) == list(range(len(vectors)))
     assert np.bincount(placed.id).max() <= MAX_COPIES and np.bincount(placed.cell).max() < 8000
+
+
+def test_exact_factors_store_no_visitor_and_join_no_edges(spark, monkeypatch):
+    frame, vectors = type(spark.range(1)), np.random.default_rng(0).normal(size=(900, 6))
+    store, join, stored, joined = cells.Cells.store, frame.join, [], []
+
+    def storing(division, placed):
+        stored.append(store(division, placed))
+        return stored[-1]
+
+    def joining(left, right, *how):
+        joined.append(left)
+        return join(left, right, *how)
+
+    monkeypatch.setattr(cells.Cells, "store", storing)
+    monkeypatch.setattr(frame, "join", joining)
+    factors = column(local_outlier_factors(points_table(spark, vectors), "point_id"), "lof")
+    np.testing.assert_allclose(factors, brute_force.outlier_factors(vectors), rtol=1e-9)
+    assert stored[0][0].where("array_size(vector) > 0").count() == len(vectors)
+    assert max(table.count() for table in joined) <= 4 * len(vectors)
