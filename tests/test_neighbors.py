@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.samples import clumps, column, lattice, points_table
 from tillsight.functions.batches import Block
+from tillsight.operators import neighbors
 from tillsight.operators.lof import estimate_outlier_factors, local_outlier_factors
 from tillsight.operators.neighbors import nearest_neighbors
 from tillsight.spatial import cells
@@ -128,3 +129,20 @@ def test_exact_factors_store_no_visitor_and_join_no_edges(spark, monkeypatch):
     np.testing.assert_allclose(factors, brute_force.outlier_factors(vectors), rtol=1e-9)
     assert stored[0][0].where("array_size(vector) > 0").count() == len(vectors)
     assert max(table.count() for table in joined) <= 4 * len(vectors)
+
+
+def test_a_large_cell_is_searched_and_returned_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "QUERIES_AT_ONCE", 100)
+    apply_in_cells = cells.apply_in_cells
+
+    def checking(rows, count, work, schema):
+        def checked(residents, visitors):
+            for block in work(residents, visitors):
+                if len(block) > 100:
+                    raise MemoryError("a portion is too large")
+                yield block
+
+        return apply_in_cells(rows, count, checked, schema)
+
+    monkeypatch.setattr(cells, "apply_in_cells", checking)
+    assert_exact_neighbors(spark, clumps(900), 20)
