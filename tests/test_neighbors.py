@@ -116,8 +116,9 @@ def test_exact_factors_store_no_visitor_and_join_no_edges(spark, monkeypatch):
     store, join, stored, joined = cells.Cells.store, frame.join, [], []
 
     def storing(division, placed):
-        stored.append(store(division, placed))
-        return stored[-1]
+        rows, lanes = store(division, placed)
+        stored.append(rows.where("array_size(vector) > 0").count())
+        return rows, lanes
 
     def joining(left, right, *how):
         joined.append(left)
@@ -127,7 +128,7 @@ def test_exact_factors_store_no_visitor_and_join_no_edges(spark, monkeypatch):
     monkeypatch.setattr(frame, "join", joining)
     factors = column(local_outlier_factors(points_table(spark, vectors), "point_id"), "lof")
     np.testing.assert_allclose(factors, brute_force.outlier_factors(vectors), rtol=1e-9)
-    assert stored[0][0].where("array_size(vector) > 0").count() == len(vectors)
+    assert stored == [len(vectors)]
     assert max(table.count() for table in joined) <= 4 * len(vectors)
 
 
