@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.samples import clumps, column, lattice, points_table
 from tillsight.functions.batches import Block
-from tillsight.operators import neighbors
+from tillsight.operators import lof, neighbors
 from tillsight.operators.lof import estimate_outlier_factors, local_outlier_factors
 from tillsight.operators.neighbors import nearest_neighbors
 from tillsight.spatial import cells
@@ -147,3 +147,18 @@ def test_a_large_cell_is_searched_and_returned_in_portions(spark, monkeypatch):
 
     monkeypatch.setattr(cells, "apply_in_cells", checking)
     assert_exact_neighbors(spark, clumps(900), 20)
+
+
+def test_a_large_region_is_searched_once_in_portions_that_change_no_estimate(monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(3000, 6))
+    sites = Block(id=np.arange(3000), vector=vectors, at_home=vectors[:, 0] > 0).with_columns(weight=1)
+    whole, nearest, portions = lof._factors_at_home(sites, 20).lof, PointIndex.nearest, []
+
+    def noting(index, queries, *how):
+        portions.append(index.tree.locate(queries))
+        return nearest(index, queries, *how)
+
+    monkeypatch.setattr(PointIndex, "nearest", noting)
+    monkeypatch.setattr(lof, "QUERIES_AT_ONCE", 500)
+    assert (lof._factors_at_home(sites, 20).lof == whole).all()
+    assert max(map(len, portions)) <= 500 and (np.diff(np.concatenate(portions)) >= 0).all()
