@@ -102,3 +102,12 @@ def test_lines_meet_a_large_customer_table_in_bounded_parts_without_a_sort(spark
     assert max(size for _, size in processed.groupBy(F.spark_partition_id()).count().collect()) <= 3 * 60
     for found, line in zip(sorted(processed.collect()), expected, strict=True):
         assert found.asDict() == line.asDict() | {"avg_purchase_value": pytest.approx(line.avg_purchase_value, 1e-12)}
+
+
+def test_some_lines_get_the_features_of_their_customers_whole_history(spark, set_limits):
+    lines = clean_lines(lines_table(spark, untidy_lines()))
+    whole = add_features(lines)
+    set_limits(broadcast_bytes=0, group_rows=40)
+    some = lines.where("txn_id % 5 = 0").select("txn_id", "customer_id", "quantity", "unit_price", "invoice_date")
+    found = add_features(some, history=lines)
+    assert_same_rows(found, whole.where("txn_id % 5 = 0").select(*found.columns))

@@ -15,6 +15,7 @@ from tests.samples import clumps, column, lines_table, points_table, untidy_line
 from tillsight import cli
 from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.features import add_features
+from tillsight.operators.joins import Lookup
 from tillsight.plans.clustering import (
     run_cluster_count_search,
     run_clustering,
@@ -255,3 +256,17 @@ def test_compared_cluster_counts_follow_from_the_written_labels(spark, tmp_path)
         labels = column(written.where(f"cluster_count = {count}"), "cluster_id")
         measures = (brute_force.within_ss, brute_force.davies_bouldin, brute_force.calinski_harabasz)
         assert indices == pytest.approx([measure(vectors, labels) for measure in measures])
+
+
+def test_a_backtest_moves_each_line_to_its_customer_once_and_held_out_ones_without_text(spark, tmp_path, monkeypatch):
+    lines, attach, moved = lines_table(spark, untidy_lines()), Lookup.attach_packed, []
+
+    def noting(lookup, rows, *how):
+        moved.append(rows)
+        return attach(lookup, rows, *how)
+
+    monkeypatch.setattr(Lookup, "attach_packed", noting)
+    periods = dict(run_backtest(spark, lines, str(tmp_path), "2024-04-01").groupBy("period").count().collect())
+    assert sum(periods.values()) == clean_lines(lines).count()
+    sizes = sorted(("description" in rows.columns, rows.count()) for rows in moved)
+    assert sizes == [(False, periods["holdout"]), (True, periods["train"])]
