@@ -162,3 +162,26 @@ def test_a_large_region_is_searched_once_in_portions_that_change_no_estimate(mon
     monkeypatch.setattr(lof, "QUERIES_AT_ONCE", 500)
     assert (lof._factors_at_home(sites, 20).lof == whole).all()
     assert max(map(len, portions)) <= 500 and (np.diff(np.concatenate(portions)) >= 0).all()
+
+
+def test_lists_found_at_home_are_stored_without_their_distances(spark, monkeypatch):
+    store, stored, vectors = cells.Cells.store, [], np.random.default_rng(0).normal(size=(900, 6))
+
+    def storing(division, placed):
+        rows, lanes = store(division, placed)
+        sizes = (f"array_size({name})" for name, kind in rows.dtypes if kind == "array<double>")
+        stored.append(rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0])
+        return rows, lanes
+
+    monkeypatch.setattr(cells.Cells, "store", storing)
+    assert_exact_neighbors(spark, vectors, 20)
+    assert stored == [vectors.size]
+
+
+def test_a_pile_of_copies_is_named_and_thinned_before_it_is_shuffled(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbors, "checkpoint_counted", lambda table: (table, table.count()))
+    vectors = cells.as_vectors(points_table(spark, [5, 7, 7, 5, 7, 7, 9]), "point_id")
+    eligible, _ = neighbors.eligible_neighbors(vectors, 2)
+    eligible.explain()
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in capsys.readouterr().out.splitlines())
+    assert dict(eligible.select("id", "site").collect()) == {0: 0, 1: 1, 2: 1, 3: 0, 4: 1, 6: 6}
