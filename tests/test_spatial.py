@@ -8,10 +8,11 @@ import pytest
 from tests.samples import clumps, lattice
 from tillsight.functions.batches import Block
 from tillsight.operators.ward import ward_cost
-from tillsight.spatial import index
+from tillsight.spatial import index, partners
 from tillsight.spatial.cells import Cells
 from tillsight.spatial.index import PointIndex, squared_distances
 from tillsight.spatial.kdtree import KdTree
+from tillsight.spatial.partners import PartnerIndex
 
 
 def weighted(vectors: np.ndarray, heaviest: int) -> Block:
@@ -52,3 +53,32 @@ def test_only_a_crowded_cell_is_copied_when_there_are_cells_for_all_cores(spark,
     crowd = spark.range(1000).selectExpr("-1 - id", "0")
     _, extra = cells.store(usual.union(crowd).selectExpr("*", "true AS visiting"))
     assert extra[0] >= 10 and not extra[1:].any()
+
+
+@pytest.mark.parametrize(
+    "vectors",
+    [clumps(1500), lattice(1500), 1e-6 * clumps(1500)[:, :3] + lattice(1500) // 3],
+    ids=["clumps", "lattice", "tight clumps"],
+)
+@pytest.mark.parametrize(("heaviest", "scale"), [(1, 1e-40), (10**9, 1.0), (50, 1e40)])
+def test_partner_search_is_exact_at_any_scale(vectors, heaviest, scale, monkeypatch):
+    monkeypatch.setattr(partners, "LEAF_CLUSTERS", 24)
+    points = weighted(vectors * scale, heaviest)
+    members, visitors = points[:1001], points[1001:]
+    squared = squared_distances(points.vector[:, None], members.vector)
+    costs = np.sqrt(ward_cost(squared, points.weight[:, None], members.weight))
+    costs[members.id, members.id] = np.inf
+
+    rows = np.arange(0, len(members), 2)
+    least, found = PartnerIndex(members).for_members(rows)
+    assert (least == costs[rows].min(axis=1)).all() and (found == costs[rows].argmin(axis=1)).all()
+
+    expected = costs[visitors.id].min(axis=1)
+    limit = np.choose(visitors.id % 3, [np.inf, expected, np.nextafter(expected, 0)])
+    least, found = PartnerIndex(members).for_visitors(visitors, limit)
+    assert (least == np.where(expected <= limit, expected, np.inf)).all()
+    assert (found == costs[visitors.id].argmin(axis=1))[expected <= limit].all()
+
+
+def test_a_cluster_alone_in_its_cell_finds_no_partner():
+    assert PartnerIndex(weighted(np.ones((1, 3)), 1)).for_members(np.array([0]))[0] == [np.inf]
