@@ -12,6 +12,7 @@ from tillsight.spatial import index, partners
 from tillsight.spatial.cells import Cells
 from tillsight.spatial.index import PointIndex, squared_distances
 from tillsight.spatial.kdtree import KdTree
+from tillsight.spatial.nearest import NeighborIndex
 from tillsight.spatial.partners import PartnerIndex
 
 
@@ -82,3 +83,43 @@ def test_partner_search_is_exact_at_any_scale(vectors, heaviest, scale, monkeypa
 
 def test_a_cluster_alone_in_its_cell_finds_no_partner():
     assert PartnerIndex(weighted(np.ones((1, 3)), 1)).for_members(np.array([0]))[0] == [np.inf]
+
+
+@pytest.mark.parametrize(
+    "vectors",
+    [
+        clumps(1500),
+        lattice(1500),
+        1e-6 * clumps(1500)[:, :3] + lattice(1500) // 3,
+        np.vstack([np.full((1, 4), 1e30), clumps(1499)]),
+    ],
+    ids=["clumps", "lattice", "tight clumps", "remote point"],
+)
+@pytest.mark.parametrize(("k", "scale"), [(1, 1e-40), (5, 1.0), (20, 1e40)])
+def test_neighbor_search_is_exact_at_any_scale(vectors, k, scale, monkeypatch):
+    monkeypatch.setattr(partners, "LEAF_CLUSTERS", 40)
+    points = weighted(vectors * scale, 1)
+    members, visitors = points[:1001], points[1001:]
+    apart = np.sqrt(squared_distances(points.vector[:, None], members.vector))
+    apart[members.id, members.id] = np.inf
+    limit = np.where(points.id % 3 | (points.id < len(members)), np.inf, np.sort(apart)[:, k // 2])
+    apart[apart > limit[:, None]] = np.inf
+
+    search = NeighborIndex(members, k)
+    answers = search.for_members(members.id), search.for_visitors(visitors, limit[visitors.id])
+    distances, found = map(np.vstack, zip(*answers, strict=True))
+    assert (distances == np.sort(apart)[:, :k]).all()
+    assert (found == np.argsort(apart, kind="stable")[:, :k])[np.isfinite(distances)].all()
+    assert sorted(search.rows_by_leaf()) == list(members.id)
+
+
+def test_a_query_is_not_worked_through_in_double_precision_for_every_leaf(monkeypatch):
+    points, einsum, worked = weighted(np.random.default_rng(0).normal(size=(6000, 10)), 1), np.einsum, []
+
+    def counting(formula, left, right, **options):
+        worked.append(left.size * (left.dtype == np.float64))
+        return einsum(formula, left, right, **options)
+
+    monkeypatch.setattr(np, "einsum", counting)
+    PartnerIndex(points).for_members(points.id)
+    assert 0 < sum(worked) < 5 * points.vector.size
