@@ -9,10 +9,11 @@ import pytest
 
 from tests import brute_force
 from tests.samples import clumps, lattice, points_table
+from tillsight.functions.batches import Block
 from tillsight.operators.components import connected_components
-from tillsight.operators.dbscan import dbscan, dbscan_approx, noise_summary
+from tillsight.operators.dbscan import Reach, _link_sets, dbscan, dbscan_approx, noise_summary
 from tillsight.runtime import small_table
-from tillsight.spatial import cells
+from tillsight.spatial import cells, index
 
 
 def assert_exact_clusters(spark, vectors, radius, min_points):
@@ -84,3 +85,18 @@ def test_components_of_a_graph_too_large_for_one_task(spark, set_limits):
     expected = brute_force.flood(near | near.T, np.ones(400, dtype=bool))
     components = connected_components(small_table(spark, edges, "a long, b long"))
     assert sorted(components.collect()) == list(enumerate(expected))
+
+
+def test_a_stray_core_in_a_leaf_does_not_make_linked_cores_meet_again(monkeypatch):
+    vectors, factors, pairs = np.random.default_rng(0).random((8192, 3)) * [0.7, 0.7, 0], index.distance_factors, []
+    vectors[1::64, 2] = 1.5
+
+    def counting(left, right, slack):
+        pairs.append(len(left) * len(right))
+        return factors(left, right, slack)
+
+    monkeypatch.setattr(index, "distance_factors", counting)
+    cores = Block(id=np.arange(len(vectors)), vector=vectors)
+    parent = _link_sets(index.PointIndex(cores), cores.id, cores, cores.id, Reach(1.0, 1.0))
+    assert (parent == (vectors[:, 2] > 0)).all()
+    assert 0 < sum(pairs) < len(cores) ** 2 / 2
